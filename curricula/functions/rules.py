@@ -86,3 +86,15 @@ CBS_CREDIT_MARKS = ["(15 ects)", "(7.5 ects)", "(7.5)"]
 
 # University 6 label cells whose next value cell is description text.
 CBS_TEXT_LABELS = ["course content, structure and pedagogical approach", "learning objectives"]
+
+# University 2 course pages live at this prefix followed by the course code.
+DTU_COURSE_URL_PREFIX = "https://kurser.dtu.example/course/"
+
+# University 6 inline course blocks: nodes skipped, and the node that ends a block.
+CBS_INLINE_SKIP = "Learning Objectives"
+CBS_INLINE_STOP = "ECTS"
+CBS_INLINE_DROPPED = ["electives"]
+
+# University 4 link that names a program's specialisations.
+KU_SPECIALISATION_TEXT = "Specialisations"
+KU_SPECIALISATION_URL_MARK = "specialisation"

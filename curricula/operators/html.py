@@ -73,18 +73,20 @@ class Step:
 class Selector:
     """A descendant chain of steps; the last one matches the emitted element.
 
-    ``nodes`` asks for the element's text-node list as well as its text.
+    ``nodes`` asks for the element's text-node list as well as its text; ``scope``
+    names the step whose matching ancestors are reported in ``scopes``.
     """
     steps: tuple[Step, ...]
     nodes: bool = False
+    scope: int = 0
     scoped: bool = field(default=False)
 
     def __post_init__(self):
         object.__setattr__(self, "scoped", len(self.steps) > 1)
 
 
-def select(*steps: Step, nodes: bool = False) -> Selector:
-    return Selector(tuple(steps), nodes=nodes)
+def select(*steps: Step, nodes: bool = False, scope: int = 0) -> Selector:
+    return Selector(tuple(steps), nodes=nodes, scope=scope)
 
 
 class _Open:
@@ -116,7 +118,7 @@ class _PageParser(HTMLParser):
                 for anc in reversed(self.stack):
                     if i >= 0 and steps[i].matches(anc.tag, anc.attrs):
                         i -= 1
-                    if steps[0].matches(anc.tag, anc.attrs):
+                    if steps[sel.scope].matches(anc.tag, anc.attrs):
                         scopes.append(anc.start)
                 if i >= 0:
                     continue
