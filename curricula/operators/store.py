@@ -276,3 +276,19 @@ def replace_partitions(catalog: str, table: str, df: DataFrame) -> None:
     (staged.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("university_id").parquet(table_dir(catalog, table)))
     _remove_own(spark, path)
+
+
+def merge_programs(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Merge a program snapshot: one row per ``(program, university_id)``; the new grade
+    wins when it has one; stored programs keep their ``seq``, new ones follow in
+    ``pos`` order. Programs no longer listed stay."""
+    key = ["program", "university_id"]
+    j = (new.select(*key, F.col("grade").alias("new_grade"), "pos")
+         .join(old.select(*key, F.col("grade").alias("old_grade"), "seq"), key, "full"))
+    kept = j.where(F.col("seq").isNotNull())
+    top = old.groupBy("university_id").agg(F.max("seq").alias("top"))
+    w = Window.partitionBy("university_id").orderBy("pos", "program")
+    fresh = (j.where(F.col("seq").isNull()).join(top, "university_id", "left")
+             .withColumn("seq", F.coalesce("top", F.lit(0)) + F.row_number().over(w)).drop("top"))
+    return kept.unionByName(fresh).select(*key, F.coalesce("new_grade", "old_grade").alias("grade"),
+                                          F.col("seq").cast("long"))
