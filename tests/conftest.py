@@ -25,6 +25,7 @@ def spark():
                .config("spark.driver.memory", "4g")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="curricula-ckpt-"))
                .getOrCreate())
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
@@ -43,12 +44,14 @@ def duck(root: str):
     return con
 
 
-def rows_equal(df, con, sql, order_cols=None):
-    """Compare a Spark result with a DuckDB statement as multisets of rows."""
-    cols = df.columns
-    got = [tuple(r) for r in df.collect()]
-    want = [tuple(r) for r in con.sql(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall()]
+def _key(r):
+    return tuple((x is None, str(x)) for x in r)
+
 
-    def norm(rows):
-        return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
-    return norm(got), norm(want)
+def same_rows(df, con, sql):
+    """Spark rows and DuckDB rows of ``sql`` (same column names) as sorted lists."""
+    cols = df.columns
+    got = sorted((tuple(r) for r in df.collect()), key=_key)
+    quoted = ", ".join(f'"{c}"' for c in cols)
+    want = sorted((tuple(r) for r in con.sql(f"SELECT {quoted} FROM ({sql})").fetchall()), key=_key)
+    return got, want
