@@ -30,7 +30,9 @@ from urllib.parse import urljoin
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from curricula.schemas import ELEMENTS
+from pyspark.sql import functions as F
+
+from curricula.schemas import ELEMENTS, PAGE_MARK
 
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
                        "param", "source", "track", "wbr"})
@@ -221,8 +223,17 @@ def _parse_batches(selectors: list[tuple[str, Selector]]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows: list[dict] = []
-            for page_id, url, html in zip(batch["page_id"], batch["url"], batch["html"]):
-                rows.extend(parse_page(int(page_id), url, html, selectors))
+            for page_id, url, variant, fetched, html in zip(batch["page_id"], batch["url"], batch["variant"],
+                                                            batch["fetched_at"], batch["html"]):
+                if html is None:
+                    continue
+                ident = {"url": url, "variant": None if pd.isna(variant) else int(variant), "fetched_at": fetched}
+                rows.append({"page_id": int(page_id), "selector": PAGE_MARK, "start": -1, "stop": -1, "tag": None,
+                             "attrs": None, "abs_href": None, "text": None, "nodes": None, "scopes": None,
+                             **ident})
+                for row in parse_page(int(page_id), url, html, selectors):
+                    row.update(ident)
+                    rows.append(row)
             yield pd.DataFrame(rows, columns=_COLUMNS)
     return run
 
@@ -248,6 +259,10 @@ def ship_package(spark: SparkSession) -> None:
 def extract_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
     """Rows of every element of ``pages`` that matches a named selector.
 
+    Each parsed page also yields one marker row (selector ``PAGE_MARK``) with its
+    URL, variant and fetch time, so later steps know every page that was read, also
+    those where nothing matched, without reading the bodies again.
+
     ``pages`` needs ``page_id``, ``url`` and ``html``; filter and prune it first, as
     filters do not pass through the Python stage. When the input arrives in fewer
     tasks than the cluster has cores (a small file is one task), it is spread out
@@ -256,7 +271,11 @@ def extract_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> Dat
     """
     spark = pages.sparkSession
     ship_package(spark)
-    todo = pages.select("page_id", "url", "html")
+    cols = set(pages.columns)
+    todo = pages.select("page_id", "url",
+                        F.col("variant") if "variant" in cols else F.lit(0).alias("variant"),
+                        F.col("fetched_at") if "fetched_at" in cols else F.lit(None).cast("timestamp").alias("fetched_at"),
+                        "html")
     parallelism = spark.sparkContext.defaultParallelism
     if todo.rdd.getNumPartitions() < parallelism:
         todo = todo.repartition(parallelism)

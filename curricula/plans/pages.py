@@ -3,8 +3,8 @@
 Every job narrows ``site_pages`` by university and URL before anything else (the
 filters reach the Parquet scan), parses only the successful fetches with the
 selectors it needs, and keeps the elements of the latest fetch per URL and variant
-with a semi-join on narrow ids, so page bodies are never shuffled. The rest is
-native DataFrame work on element rows.
+with a window over the narrow element rows, so page bodies are read once and never
+shuffled. The rest is native DataFrame work on element rows.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from curricula.functions import text as T
 from curricula.operators import dedupe as D
 from curricula.operators import extract as X
 from curricula.operators.html import Selector, Step, extract_elements, select
-from curricula.sources.tables import latest_fetch_ids, read_table, successful_fetches
+from curricula.schemas import PAGE_MARK
+from curricula.sources.tables import latest_fetch_ids, read_table
 
 # Selectors of the site layouts.
 LINK = select(Step("a", attrs=(("href", None),)))
@@ -96,12 +97,21 @@ def page_index(spark: SparkSession, root: str) -> DataFrame:
 def parse(fetches: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
     """Element rows of the latest good fetch of each URL and variant among ``fetches``.
 
-    All good fetches are parsed where they are read, then the elements of the
-    superseded ones are dropped by a semi-join on the narrow winning ids.
+    Every fetch with status 200 is parsed where it is read (a NULL body yields
+    nothing, not even its marker row). Elements of superseded fetches are then
+    dropped by a window over the narrow element rows per URL and variant, so page
+    bodies are read once and never shuffled. Marker rows of the kept fetches stay,
+    for ``pages_of``.
     """
-    elements = extract_elements(successful_fetches(fetches), selectors)
-    winners = latest_fetch_ids(fetches).select("page_id")
-    return elements.join(winners, "page_id", "left_semi")
+    elements = extract_elements(fetches.where(F.col("status") == 200), selectors)
+    key = F.struct("fetched_at", "page_id")
+    w = Window.partitionBy("url", "variant")
+    return elements.withColumn("_best", F.max(key).over(w)).where(key == F.col("_best")).drop("_best")
+
+
+def pages_of(elements: DataFrame) -> DataFrame:
+    """``(page_id, url, variant)`` of every page ``parse`` kept."""
+    return elements.where(F.col("selector") == PAGE_MARK).select("page_id", "url", "variant")
 
 
 def latest_of(fetches: DataFrame) -> DataFrame:
@@ -126,7 +136,7 @@ def extract_elements_job(spark: SparkSession, root: str) -> DataFrame:
     fetches = site_fetches(spark, root)
     selectors = {"link": LINK, "cell": select(Step("td")), "strong": select(Step("strong")),
                  "heading": select(Step("h2"))}
-    return parse(fetches, selectors).drop("nodes")
+    return parse(fetches, selectors).where(F.col("selector") != PAGE_MARK).drop("nodes")
 
 
 def links_of(fetches: DataFrame) -> DataFrame:
@@ -143,14 +153,26 @@ def extract_links(spark: SparkSession, root: str) -> DataFrame:
 # University 4 (course containers, program structure, fallback hop)
 
 
+def _first(selector: str, value: Column) -> Column:
+    """Per page: ``value`` of the first ``selector`` element in document order, in one pass."""
+    sel = F.col("selector") == selector
+    return F.min_by(F.when(sel, value), F.when(sel, F.col("start")))
+
+
+def _page_url() -> Column:
+    return F.max(F.when(F.col("selector") == PAGE_MARK, F.col("url")))
+
+
 def ku_container_text(elements: DataFrame) -> DataFrame:
-    """``(page_id, description)``: nodes of the first content then the first description
-    container, each followed by a space; NULL when either is missing."""
-    content = X.per_page_first(elements.where(F.col("selector") == "content"), "content",
-                               X.joined_nodes(F.col("nodes")), "c")
-    desc = X.per_page_first(elements.where(F.col("selector") == "description"), "description",
-                            X.joined_nodes(F.col("nodes")), "d")
-    return content.join(desc, "page_id").select("page_id", F.concat("c", "d").alias("description"))
+    """``(page_id, url, description)`` of every parsed page: nodes of the first content
+    then the first description container, each followed by a space; NULL when either
+    is missing. One aggregation over the page's element rows."""
+    joined = X.joined_nodes(F.col("nodes"))
+    return (elements.groupBy("page_id")
+            .agg(_page_url().alias("url"), _first("content", joined).alias("c"),
+                 _first("description", joined).alias("d"))
+            .where(F.col("url").isNotNull())
+            .select("page_id", "url", F.concat("c", "d").alias("description")))
 
 
 KU_CONTAINERS = {"content": KU_CONTENT, "description": KU_DESCRIPTION}
@@ -159,8 +181,7 @@ KU_CONTAINERS = {"content": KU_CONTENT, "description": KU_DESCRIPTION}
 def container_text(spark: SparkSession, root: str) -> DataFrame:
     """University 4 course pages with their container text (NULL if a container is missing)."""
     fetches = site_fetches(spark, root, 4, _url_has(KU_COURSE_PAGE))
-    texts = ku_container_text(parse(fetches, KU_CONTAINERS))
-    return latest_of(fetches).join(texts, "page_id", "left").select("page_id", "url", "description")
+    return ku_container_text(parse(fetches, KU_CONTAINERS))
 
 
 def ku_structure_fetches(spark: SparkSession, root: str) -> DataFrame:
@@ -169,11 +190,12 @@ def ku_structure_fetches(spark: SparkSession, root: str) -> DataFrame:
 
 def has_specialisations(spark: SparkSession, root: str) -> DataFrame:
     """Whether each University 4 programme-structure page points to specialisations."""
-    fetches = ku_structure_fetches(spark, root)
-    hit = (F.col("text") == R.KU_SPECIALISATION_TEXT) | F.col("abs_href").contains(R.KU_SPECIALISATION_URL_MARK)
-    flags = links_of(fetches).groupBy("page_id").agg(F.bool_or(F.coalesce(hit, F.lit(False))).alias("flag"))
-    return (latest_of(fetches).join(flags, "page_id", "left")
-            .select("page_id", F.coalesce("flag", F.lit(False)).alias("flag")))
+    els = parse(ku_structure_fetches(spark, root), {"link": LINK})
+    text = T.collapse_spaces(F.col("text"))
+    hit = (F.col("selector") == "link") & ((text == R.KU_SPECIALISATION_TEXT)
+                                           | F.col("abs_href").contains(R.KU_SPECIALISATION_URL_MARK))
+    return (els.groupBy("page_id").agg(F.bool_or(F.coalesce(hit, F.lit(False))).alias("flag"))
+            .select("page_id", "flag"))
 
 
 def course_links(links: DataFrame) -> DataFrame:
@@ -227,18 +249,24 @@ def flag_failures(spark: SparkSession, root: str) -> DataFrame:
 def fallback_description(spark: SparkSession, root: str) -> DataFrame:
     """University 4 course text, with one hop through the page's last list link if needed."""
     fetches = site_fetches(spark, root, 4, _url_has(KU_COURSE_PAGE))
-    elements = parse(fetches, {**KU_CONTAINERS, "fallback": KU_LIST_LINK}).cache()
-    own = latest_of(fetches).join(ku_container_text(elements), "page_id", "left")
-    last_links = (X.of(elements, "fallback").groupBy("page_id")
-                  .agg(F.max_by("abs_href", "start").alias("hop_url")))
-    missing = own.where(F.col("description").isNull()).select("page_id").join(last_links, "page_id")
+    elements = parse(fetches, {**KU_CONTAINERS, "fallback": KU_LIST_LINK})
+    sel = F.col("selector")
+    joined = X.joined_nodes(F.col("nodes"))
+    own = (elements.groupBy("page_id")
+           .agg(_page_url().alias("url"), _first("content", joined).alias("c"),
+                _first("description", joined).alias("d"),
+                F.max_by(F.when(sel == "fallback", F.col("abs_href")), F.when(sel == "fallback", F.col("start")))
+                .alias("hop_url"))
+           .where(F.col("url").isNotNull())
+           .select("page_id", F.concat("c", "d").alias("description"), "hop_url"))
+    missing = own.where(F.col("description").isNull() & F.col("hop_url").isNotNull()).select("page_id", "hop_url")
     hops = attach_targets(missing, page_index(spark, root), "hop_url").where(F.col("target_page_id").isNotNull())
     target_pages = read_table(spark, root, "site_pages").join(
         hops.select(F.col("target_page_id").alias("page_id")).distinct(), "page_id", "left_semi")
     target_texts = ku_container_text(extract_elements(target_pages, KU_CONTAINERS))
     hopped = hops.join(target_texts.withColumnRenamed("page_id", "target_page_id")
                        .withColumnRenamed("description", "hop_description"), "target_page_id", "left")
-    return (own.join(hopped.select("page_id", "target_page_id", "hop_description"), "page_id", "left")
+    return (own.drop("hop_url").join(hopped.select("page_id", "target_page_id", "hop_description"), "page_id", "left")
             .select("page_id", F.coalesce("description", "hop_description").alias("description"),
                     F.when(F.col("description").isNull(), F.col("target_page_id")).alias("via_page_id")))
 
@@ -261,18 +289,24 @@ def derive_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dtu_course_sections(elements: DataFrame) -> DataFrame:
-    """``(page_id, course, description)`` of University 2 course pages' elements."""
-    title = X.per_page_first(elements, "title", T.dtu_course_title(F.col("text")), "course")
-    box = X.first_of(elements, "box", 2).select(
-        "page_id", X.section_text(F.col("nodes"), R.DTU_KEEP_HEADINGS, R.DTU_STOP_HEADINGS, " ").alias("description"))
-    return title.join(box, "page_id", "full")
+    """``(page_id, course, description)`` of every parsed University 2 course page, in one
+    aggregation: the first title, and the kept sections of the second box."""
+    boxes = F.array_sort(F.collect_list(F.when(F.col("selector") == "box", F.struct("start", "nodes"))))
+    second = F.get(boxes, 1)["nodes"]
+    return (elements.groupBy("page_id")
+            .agg(_page_url().alias("url"), _first("title", T.dtu_course_title(F.col("text"))).alias("course"),
+                 second.alias("nodes"))
+            .where(F.col("url").isNotNull())
+            .select("page_id", "course",
+                    F.when(F.col("nodes").isNotNull(),
+                           X.section_text(F.col("nodes"), R.DTU_KEEP_HEADINGS, R.DTU_STOP_HEADINGS, " "))
+                    .alias("description")))
 
 
 def section_text(spark: SparkSession, root: str) -> DataFrame:
     """University 2 course pages: title and the text of the kept sections."""
     fetches = site_fetches(spark, root, 2, _url_has(DTU_COURSE_PAGE))
-    sections = dtu_course_sections(parse(fetches, {"title": DTU_TITLE, "box": DTU_BOX}))
-    return latest_of(fetches).join(sections, "page_id", "left").select("page_id", "course", "description")
+    return dtu_course_sections(parse(fetches, {"title": DTU_TITLE, "box": DTU_BOX}))
 
 
 def dtu_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -333,12 +367,17 @@ def labelled_text(spark: SparkSession, root: str) -> DataFrame:
     """University 6 course pages: the value after each wanted label, joined."""
     fetches = site_fetches(spark, root, 6, _url_has(CBS_CATALOGUE_HOST))
     elements = parse(fetches, {"label": CBS_LABEL, "value": CBS_VALUE})
-    pairs = X.next_value_text(elements, "label", "value")
-    wanted = pairs.where(T.normalize_label(F.col("text"), "space", False).isin(R.CBS_TEXT_LABELS)
-                         & F.col("next_value").isNotNull())
-    texts = X.ordered_join(wanted, ["page_id"], "start", "next_value")
-    return (latest_of(fetches).join(texts, "page_id", "left")
-            .select("page_id", F.coalesce("next_value", F.lit("")).alias("description")))
+    sel = F.col("selector")
+    w = (Window.partitionBy("page_id").orderBy(F.col("start").desc())
+         .rowsBetween(Window.unboundedPreceding, -1))
+    rows = elements.withColumn("next_value", F.last(F.when(sel == "value", F.col("text")), ignorenulls=True).over(w))
+    wanted = ((sel == "label") & T.normalize_label(F.col("text"), "space", False).isin(R.CBS_TEXT_LABELS)
+              & F.col("next_value").isNotNull())
+    parts = F.array_sort(F.collect_list(F.when(wanted, F.struct("start", "next_value"))))
+    return (rows.groupBy("page_id").agg(_page_url().alias("url"), parts.alias("parts"))
+            .where(F.col("url").isNotNull())
+            .select("page_id", F.array_join(F.transform("parts", lambda x: F.concat(x["next_value"], F.lit(" "))), "")
+                    .alias("description")))
 
 
 def inline_course_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -355,7 +394,8 @@ def program_from_url(spark: SparkSession, root: str) -> DataFrame:
     fetches = site_fetches(spark, root, 6, _url_has(CBS_LISTING))
     elements = parse(fetches, {"bachelor": CBS_BACHELOR_LINK, "master": CBS_MASTER_LINK})
     w = Window.partitionBy("page_id").orderBy("start")
-    links = elements.select("page_id", "start", F.col("attrs")["href"].alias("href")).dropDuplicates(
+    links = (elements.where(F.col("selector").isin("bachelor", "master"))
+             .select("page_id", "start", F.col("attrs")["href"].alias("href"))).dropDuplicates(
         ["page_id", "start"])
     return links.select("page_id", (F.row_number().over(w) - 1).cast("int").alias("pos"), "href",
                         T.program_from_url(F.col("href")).alias("name"))
@@ -377,15 +417,14 @@ def route_layout(spark: SparkSession, root: str) -> DataFrame:
     url = F.col("url")
     fetches = site_fetches(spark, root, 5, url.contains(SDU_PROGRAM_PAGE) & ~url.endswith(SDU_COURSES_SUFFIX)
                            & ~url.contains("page="))
-    labels = (X.of(parse(fetches, {"menu": SDU_MENU_LINK}), "menu")
-              .select("page_id", T.py_strip(F.lower("text")).alias("label"))
-              .groupBy("page_id").agg(F.collect_set("label").alias("labels")))
+    els = parse(fetches, {"menu": SDU_MENU_LINK})
+    labels = els.groupBy("page_id").agg(F.collect_set(
+        F.when(F.col("selector") == "menu", T.py_strip(F.lower("text")))).alias("labels"))
     layout = None
     for name in R.SDU_LAYOUTS:
         cond = F.array_contains("labels", name)
         layout = F.when(cond, F.lit(name)) if layout is None else layout.when(cond, F.lit(name))
-    return (latest_of(fetches).join(labels, "page_id", "left")
-            .select("page_id", F.coalesce(layout, F.lit("none")).alias("layout")))
+    return labels.select("page_id", F.coalesce(layout, F.lit("none")).alias("layout"))
 
 
 def union_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -394,7 +433,7 @@ def union_listings(spark: SparkSession, root: str) -> DataFrame:
     elements = parse(fetches, {"link": LINK, "listed": SDU_LIST_LINK})
     links = X.links(elements)
     listed = X.of(elements, "listed").select("page_id", "start")
-    index = latest_of(fetches).select(
+    index = pages_of(elements).select(
         "page_id", F.regexp_extract("url", "page=([0-9]+)", 1).cast("bigint").alias("page_index"))
     return (links.join(listed, ["page_id", "start"], "left_semi").join(index, "page_id")
             .select(F.array(F.col("page_index"), F.col("pos").cast("bigint")).alias("pos"),
@@ -428,7 +467,7 @@ def strip_annotations(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_both_seen(spark: SparkSession, root: str) -> DataFrame:
     """University 3 study-diagram links of each program, all options together."""
     fetches = site_fetches(spark, root, 3, F.col("url").endswith(AU_DIAGRAM_SUFFIX))
-    links = X.numbered(parse(fetches, {"link": AU_DIAGRAM_LINK}), "link").join(latest_of(fetches), "page_id")
+    links = X.numbered(parse(fetches, {"link": AU_DIAGRAM_LINK}), "link")
     named = links.select("url", "variant", "pos", F.lower("text").alias("name"), F.col("attrs")["href"].alias("href"))
     blocked = F.col("name").isin(R.AU_DIAGRAM_DROPPED)
     for needle in R.AU_DIAGRAM_DROPPED_CONTAINING:
@@ -437,37 +476,45 @@ def dedupe_both_seen(spark: SparkSession, root: str) -> DataFrame:
     return D.dedupe_both_seen(kept, ["url"], ["variant", "pos"], "name", "href")
 
 
-def au_search_results(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Result blocks of University 3 course searches (``page_id, pos, label, key, link``) and the pages."""
-    fetches = site_fetches(spark, root, 3, _url_has(AU_SEARCH))
-    elements = parse(fetches, {"result": AU_RESULT, "item": AU_RESULT_ITEM, "a": AU_RESULT_LINK}).cache()
-    results = X.numbered(elements, "result").select("page_id", "pos", F.col("start").alias("scope"))
+def au_search_results(spark: SparkSession, root: str) -> DataFrame:
+    """Result blocks of University 3 course searches, one pass over the parsed rows.
 
-    def nth_inside(sel: str, n: int, value: Column, name: str) -> DataFrame:
-        inner = X.of(elements, sel).select("page_id", "start", value.alias("v"), F.explode("scopes").alias("scope"))
-        w = Window.partitionBy("page_id", "scope").orderBy("start")
-        return (inner.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == n)
-                .select("page_id", "scope", F.col("v").alias(name)))
-    labels = nth_inside("item", 3, F.col("text"), "label")
-    links = nth_inside("a", 1, F.col("attrs")["href"], "link")
-    out = (results.join(labels, ["page_id", "scope"], "left").join(links, ["page_id", "scope"], "left")
-           .withColumn("key", T.period_key(F.col("label"))))
-    return out, latest_of(fetches)
+    Returns ``(page_id, pos, label, key, link)`` per result block (``pos`` its order
+    in the page; ``label`` the text of its third list item; ``link`` the target of its
+    first anchor) plus one row per page with ``pos`` NULL, so pages without results
+    are kept.
+    """
+    fetches = site_fetches(spark, root, 3, _url_has(AU_SEARCH))
+    elements = parse(fetches, {"result": AU_RESULT, "item": AU_RESULT_ITEM, "a": AU_RESULT_LINK})
+    sel = F.col("selector")
+    scope = (F.when(sel == PAGE_MARK, F.array(F.lit(-1))).when(sel == "result", F.array(F.col("start")))
+             .otherwise(F.col("scopes")))
+    rows = elements.select("page_id", "selector", "start", "text", F.col("attrs")["href"].alias("href"),
+                           F.explode(scope).alias("scope"))
+    items = F.array_sort(F.collect_list(F.when(sel == "item", F.struct("start", "text"))))
+    groups = rows.groupBy("page_id", "scope").agg(
+        F.bool_or(sel == "result").alias("is_result"), F.get(items, 2)["text"].alias("label"),
+        F.min_by(F.when(sel == "a", F.col("href")), F.when(sel == "a", F.col("start"))).alias("link"))
+    kept = groups.where(F.col("is_result") | (F.col("scope") == -1))
+    w = Window.partitionBy("page_id", "is_result").orderBy("scope")
+    return kept.select("page_id", F.when(F.col("is_result"), (F.row_number().over(w) - 1).cast("int")).alias("pos"),
+                       "label", T.period_key(F.col("label")).alias("key"), "link")
 
 
 def period_key(spark: SparkSession, root: str) -> DataFrame:
     """University 3 search results' season labels as sortable period keys."""
-    results, _ = au_search_results(spark, root)
-    return results.where(F.col("label").isNotNull()).select("page_id", "pos", "label", "key")
+    results = au_search_results(spark, root)
+    return results.where(F.col("pos").isNotNull() & F.col("label").isNotNull()).select("page_id", "pos", "label", "key")
 
 
 def newest_card(spark: SparkSession, root: str) -> DataFrame:
     """For each University 3 search page, the link of the newest result."""
-    results, pages = au_search_results(spark, root)
-    best = (results.where(F.col("key").isNotNull()).groupBy("page_id")
-            .agg(F.min_by(F.struct("link", "key"), F.struct(-F.col("key"), F.col("pos"))).alias("best")))
-    return (pages.join(best, "page_id", "left")
-            .select("page_id", F.col("best.link").alias("link"), F.col("best.key").alias("period")))
+    results = au_search_results(spark, root)
+    has_key = F.col("pos").isNotNull() & F.col("key").isNotNull()
+    best = results.groupBy("page_id").agg(
+        F.min_by(F.when(has_key, F.struct("link", "key")), F.when(has_key, F.struct(-F.col("key"), F.col("pos"))))
+        .alias("best"))
+    return best.select("page_id", F.col("best.link").alias("link"), F.col("best.key").alias("period"))
 
 
 # ---------------------------------------------------------------------------
@@ -511,7 +558,7 @@ def zip_card_fields(spark: SparkSession, root: str) -> DataFrame:
     elements = parse(fetches, ITU_CARD_FIELDS)
     cards = X.zip_fields(elements, {"title": F.col("text"), "language": F.col("text"),
                                     "programme": F.col("text"), "link": F.col("attrs")["href"]})
-    period = latest_of(fetches).select(
+    period = pages_of(elements).select(
         "page_id", F.regexp_extract("url", "period=([0-9]+)", 1).try_cast("int").alias("period"))
     return cards.join(period, "page_id").select("page_id", "period", "card_pos", "title", "language",
                                                 "programme", "link")
@@ -548,10 +595,10 @@ def keep_known_programs(spark: SparkSession, root: str) -> DataFrame:
 def itu_course_texts(spark: SparkSession, root: str) -> DataFrame:
     """``(url, description)`` of University 1 course pages: kept sections, no separator, stripped."""
     fetches = site_fetches(spark, root, 1, _url_has("/course/"))
-    texts = X.per_page_first(parse(fetches, {"text": ITU_TEXT}), "text",
-                             T.py_strip(X.section_text(F.col("nodes"), R.ITU_KEEP_HEADINGS,
-                                                       R.ITU_STOP_HEADINGS, "")), "description")
-    return latest_of(fetches).join(texts, "page_id").select("url", "variant", "description")
+    els = parse(fetches, {"text": ITU_TEXT})
+    texts = X.per_page_first(els, "text", T.py_strip(X.section_text(F.col("nodes"), R.ITU_KEEP_HEADINGS,
+                                                                     R.ITU_STOP_HEADINGS, "")), "description")
+    return pages_of(els).join(texts, "page_id").select("url", "variant", "description")
 
 
 def latest_period_course(spark: SparkSession, root: str) -> DataFrame:
@@ -571,8 +618,9 @@ def latest_period_course(spark: SparkSession, root: str) -> DataFrame:
 def augment_curriculum(spark: SparkSession, root: str) -> DataFrame:
     """A University 1 program's stored courses plus catalogued courses listed on its page."""
     fetches = itu_program_fetches(spark, root)
-    cells = curriculum_names(X.emphasized_cells(parse(fetches, {"strong": ITU_STRONG}), "strong"))
-    pages = latest_of(fetches).select("page_id", F.regexp_extract("url", "([^/]*)/?$", 1).alias("slug"))
+    els = parse(fetches, {"strong": ITU_STRONG})
+    cells = curriculum_names(X.emphasized_cells(els, "strong"))
+    pages = pages_of(els).select("page_id", F.regexp_extract("url", "([^/]*)/?$", 1).alias("slug"))
     programs = (read_table(spark, root, "programs_info").where(F.col("university_id") == 1)
                 .select("program", T.slug(F.col("program")).alias("slug")).distinct())
     page_program = pages.join(programs, "slug").select("page_id", "program")

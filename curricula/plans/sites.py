@@ -87,7 +87,7 @@ def itu_bundle(spark: SparkSession, root: str) -> Bundle:
     first_links = (X.of(els, "a").select("page_id", F.explode("scopes").alias("scope"), "start",
                                          F.col("attrs")["href"].alias("href"))
                    .groupBy("page_id", "scope").agg(F.min_by("href", "start").alias("href")))
-    index = P.latest_of(fetches).select("page_id", _page_index_of(F.col("url")).alias("page_index"))
+    index = P.pages_of(els).select("page_id", _page_index_of(F.col("url")).alias("page_index"))
     progs = blocks.join(first_links, ["page_id", "scope"], "left").join(index, "page_id")
     url = F.concat(F.lit(ITU_HOST), F.col("href"))
     grade = T.grade_from_url(F.lower(url), ITU_GRADE_MARKERS)
@@ -171,10 +171,11 @@ def au_course_text(spark: SparkSession, root: str) -> DataFrame:
 def au_bundle(spark: SparkSession, root: str) -> Bundle:
     listed = P.strip_annotations(spark, root)
     fetches = P.site_fetches(spark, root, 3, F.col("url").contains(P.AU_LISTING))
-    links = X.inside_first(P.parse(fetches, {"block": P.AU_PROGRAM_BLOCK, "link": P.AU_PROGRAM_LINK}), "block", "link")
+    au_els = P.parse(fetches, {"block": P.AU_PROGRAM_BLOCK, "link": P.AU_PROGRAM_LINK})
+    links = X.inside_first(au_els, "block", "link")
     w = Window.partitionBy("page_id").orderBy("start")
     hrefs = links.select("page_id", (F.row_number().over(w) - 1).cast("int").alias("pos"), "abs_href")
-    index = P.latest_of(fetches).select("page_id", _page_index_of(F.col("url")).alias("page_index"))
+    index = P.pages_of(au_els).select("page_id", _page_index_of(F.col("url")).alias("page_index"))
     progs = (listed.join(hrefs, ["page_id", "pos"]).join(index, "page_id")
              .where(~F.col("raw").contains("(only in danish)"))
              .select(F.col("name").alias("program"), F.lit("msc").alias("grade"), "abs_href",
@@ -188,9 +189,7 @@ def au_bundle(spark: SparkSession, root: str) -> Bundle:
                                  F.concat("ppos", _pos(F.col("variant"), F.col("pos"))).alias("pos"))
     bridge = bridge_rows.select(*BRIDGE_COLS)
     searches = _follow(bridge_rows.where(~F.col("href").contains("electivegroups")), spark, root, "href")
-    results, _ = P.au_search_results(spark, root)
-    newest = (results.where(F.col("key").isNotNull()).groupBy("page_id")
-              .agg(F.min_by("link", F.struct(-F.col("key"), F.col("pos"))).alias("link"))
+    newest = (P.newest_card(spark, root).where(F.col("link").isNotNull()).select("page_id", "link")
               .withColumnRenamed("page_id", "target_page_id"))
     found = _follow(searches.join(newest, "target_page_id").drop("target_page_id"), spark, root, "link")
     texts = au_course_text(spark, root).withColumnRenamed("page_id", "target_page_id")
@@ -234,7 +233,7 @@ def sdu_course_text(spark: SparkSession, root: str) -> DataFrame:
     pairs = X.next_value_text(els, "label", "block")
     wanted = pairs.where(T.py_strip(F.lower("text")).isin(R.SDU_TEXT_LABELS) & F.col("next_value").isNotNull())
     joined = X.ordered_join(wanted, ["page_id"], "start", "next_value", suffix="")
-    return P.latest_of(fetches).join(joined, "page_id", "left").select(
+    return P.pages_of(els).join(joined, "page_id", "left").select(
         "page_id", F.coalesce("next_value", F.lit("")).alias("description"))
 
 
@@ -272,9 +271,10 @@ def sdu_bundle(spark: SparkSession, root: str) -> Bundle:
 def cbs_bundle(spark: SparkSession, root: str) -> Bundle:
     fetches = P.site_fetches(spark, root, 6, F.col("url").contains(P.CBS_LISTING))
     els = P.parse(fetches, {"bachelor": P.CBS_BACHELOR_LINK, "master": P.CBS_MASTER_LINK})
-    index = P.latest_of(fetches).select("page_id", _page_index_of(F.col("url")).alias("page_index"))
+    index = P.pages_of(els).select("page_id", _page_index_of(F.col("url")).alias("page_index"))
     w = Window.partitionBy("page_id", "selector").orderBy("start")
-    links = (els.select("page_id", "selector", F.col("attrs")["href"].alias("href"),
+    links = (els.where(F.col("selector").isin("bachelor", "master"))
+             .select("page_id", "selector", F.col("attrs")["href"].alias("href"),
                         (F.row_number().over(w) - 1).alias("pos"))
              .withColumn("list", F.when(F.col("selector") == "bachelor", 0).otherwise(1))
              .withColumn("name", T.program_from_url(F.col("href"))).join(index, "page_id"))

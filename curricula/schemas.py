@@ -77,9 +77,14 @@ NODE = T.StructType([
 # One row per HTML element that matched a named selector. ``start``/``stop`` are the
 # pre-order numbers of the element and of its last descendant, so containment is a
 # range test; ``scopes`` holds the starts of the enclosing elements that matched the
-# selector's first step.
+# selector's scope step. Every parsed page also gets one marker row (selector
+# ``PAGE_MARK``, start -1) carrying its fetch identity.
+PAGE_MARK = "__page__"
 ELEMENTS = T.StructType([
     T.StructField("page_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("variant", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampType()),
     T.StructField("selector", T.StringType()),
     T.StructField("start", T.IntegerType()),
     T.StructField("stop", T.IntegerType()),

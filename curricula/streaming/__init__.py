@@ -1,0 +1 @@
+"""Incremental jobs over arriving rows (summary requests as they are submitted)."""
