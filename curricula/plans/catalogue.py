@@ -36,9 +36,27 @@ def list_courses(spark: SparkSession, root: str) -> DataFrame:
     return browse.list_courses(_t(spark, root, "programs_courses"), list_programs(spark, root))
 
 
-def resolved_requests(spark: SparkSession, root: str) -> DataFrame:
-    programs = list_programs(spark, root)
-    counts = browse.course_counts(_t(spark, root, "programs_courses"), programs)
+def requested_bridge(spark: SparkSession, root: str, programs: DataFrame) -> DataFrame:
+    """Bridge rows of the programs some request names (by ordinal, also from the end).
+
+    The requested programs are a small set, so the semi-join is planned as a
+    broadcast and later numbering and counting see only these programs' rows.
+    """
+    req = _t(spark, root, "summary_requests").select("university_id", "program_ordinal")
+    n = programs.groupBy("university_id").agg(F.count(F.lit(1)).alias("n"))
+    p = F.col("program_ordinal")
+    idx = req.join(n, "university_id").select(
+        "university_id", F.when(p < 0, p + F.col("n")).otherwise(p).cast("int").alias("ordinal"))
+    wanted = (idx.join(programs.select("university_id", "ordinal", "program"), ["university_id", "ordinal"])
+              .select("university_id", "program").distinct())
+    return _t(spark, root, "programs_courses").join(wanted, ["university_id", "program"], "left_semi")
+
+
+def resolved_requests(spark: SparkSession, root: str, programs: DataFrame | None = None,
+                      bridge: DataFrame | None = None) -> DataFrame:
+    programs = programs if programs is not None else list_programs(spark, root)
+    bridge = bridge if bridge is not None else requested_bridge(spark, root, programs)
+    counts = browse.course_counts(bridge, programs)
     return browse.resolve_requests(_t(spark, root, "summary_requests"), _t(spark, root, "university_info"),
                                    programs, counts)
 
@@ -54,9 +72,18 @@ def concat_descriptions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_courses(spark: SparkSession, root: str) -> DataFrame:
-    """The requested courses of every valid request, in request order, with their texts."""
-    return browse.select_courses(resolved_requests(spark, root), list_courses(spark, root),
-                                 concat_descriptions(spark, root))
+    """The requested courses of every valid request, in request order, with their texts.
+
+    Only the requested programs' bridge rows are numbered, and only their courses'
+    descriptions are joined.
+    """
+    programs = list_programs(spark, root)
+    bridge = requested_bridge(spark, root, programs)
+    numbered = browse.list_courses(bridge, programs)
+    courses = _t(spark, root, "courses_info").join(
+        bridge.select("university_id", "course").distinct(), ["university_id", "course"], "left_semi")
+    return browse.select_courses(resolved_requests(spark, root, programs, bridge), numbered,
+                                 browse.concat_descriptions(courses))
 
 
 def count_courses(spark: SparkSession, root: str) -> DataFrame:
