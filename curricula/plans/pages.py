@@ -20,6 +20,7 @@ from curricula.operators import dedupe as D
 from curricula.operators import extract as X
 from curricula.operators.html import Selector, Step, extract_elements, select
 from curricula.schemas import PAGE_MARK
+from curricula.session import shared_dir
 from curricula.sources.tables import latest_fetch_ids, read_table
 
 # Selectors of the site layouts.
@@ -89,9 +90,24 @@ def site_fetches(spark: SparkSession, root: str, university_id: int | None = Non
     return pages
 
 
+_INDEXES: dict[tuple[str, str], DataFrame] = {}
+
+
 def page_index(spark: SparkSession, root: str) -> DataFrame:
-    """``(url, variant, page_id)`` of the latest good fetch of every stored URL; no bodies."""
-    return latest_fetch_ids(read_table(spark, root, "site_pages"))
+    """``(url, variant, page_id)`` of the latest good fetch of every stored URL.
+
+    Link hops join to this narrow index. Deciding which fetches are good reads the
+    page bodies' NULL flags, so the index is built once per application and table
+    folder and checkpointed to the shared folder; every later hop reads the
+    checkpoint. The stored crawl is taken as fixed while an application runs.
+    """
+    key = (spark.sparkContext.applicationId, root)
+    index = _INDEXES.get(key)
+    if index is None:
+        shared_dir(spark)
+        index = latest_fetch_ids(read_table(spark, root, "site_pages")).checkpoint()
+        _INDEXES[key] = index
+    return index
 
 
 def parse(fetches: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
