@@ -36,6 +36,13 @@ DTU_STOP_HEADINGS = ["Remarks", "CourseLiterature", "Last updated"]
 AU_PROGRAM_TAGS = ["(en)", "(da/en)", "(erasmus mundus)", "(herning)", "(eur-organic)", "(imabee)",
                    "(double-degree)", "(double degree)", "(msc in engineering)", ", msc", ", cand.merc."]
 
+# University 3 programs left out of the catalogue, compared with the cleaned name, and the
+# marker of programs taught only in Danish, tested on the lower-cased name.
+AU_BLOCKED_PROGRAMS = ["public policy", "visual anthropology",
+                       "international master of biodiversity ecology and evolution",
+                       "economics and business administration"]
+AU_DANISH_ONLY = "(only in danish)"
+
 # University 3 study-diagram link names dropped before deduplication, exact and by substring.
 AU_DIAGRAM_DROPPED = ["tlv", "profile", "master's thesis", "specialisation", "elective courses"]
 AU_DIAGRAM_DROPPED_CONTAINING = ["master's thesis"]
@@ -84,6 +91,20 @@ CBS_URL_WORD_RULES = [("master", "msc"), ("-", " "), (" in ", " ")]
 # University 6 credit marks deleted from course names after lower-casing.
 CBS_CREDIT_MARKS = ["(15 ects)", "(7.5 ects)", "(7.5)"]
 
+# University 6 regulation-table course names that are placeholders, not courses. The
+# last two entries are kept apart here; written without a comma between them they would
+# fuse into one name that blocks neither.
+CBS_PLACEHOLDER_COURSES = ["", "elective 1", "elective 2", "master's thesis", "master's thesis defence",
+                           "master’s thesis", "electives / exchange / academic internship (30 ects)"]
+
+# University 6 programs whose courses are inline blocks on the program page (read after
+# every other program), and the one program whose own page holds its course table.
+CBS_INLINE_PROGRAMS = ["bsc business language and culture", "bsc business administration and digital management",
+                       "bsc business administration and service management",
+                       "bsc business administration and sociology", "bsc international business",
+                       "bsc international business and politics", "bsc international shipping and trade"]
+CBS_DIRECT_TABLE_PROGRAM = "bsc business asian language and culture international business asia"
+
 # University 6 label cells whose next value cell is description text.
 CBS_TEXT_LABELS = ["course content, structure and pedagogical approach", "learning objectives"]
 

@@ -379,10 +379,9 @@ def grade_from_url(spark: SparkSession, root: str) -> DataFrame:
 # University 6 (listings, label/value course pages, inline blocks)
 
 
-def labelled_text(spark: SparkSession, root: str) -> DataFrame:
-    """University 6 course pages: the value after each wanted label, joined."""
-    fetches = site_fetches(spark, root, 6, _url_has(CBS_CATALOGUE_HOST))
-    elements = parse(fetches, {"label": CBS_LABEL, "value": CBS_VALUE})
+def cbs_label_text(elements: DataFrame) -> DataFrame:
+    """``(page_id, description)`` of every parsed page: the value after each wanted label,
+    each followed by a space; ``''`` when no label matches."""
     sel = F.col("selector")
     w = (Window.partitionBy("page_id").orderBy(F.col("start").desc())
          .rowsBetween(Window.unboundedPreceding, -1))
@@ -396,15 +395,28 @@ def labelled_text(spark: SparkSession, root: str) -> DataFrame:
                     .alias("description")))
 
 
-def inline_course_blocks(spark: SparkSession, root: str) -> DataFrame:
-    """University 6 inline course blocks: name from the first node, text up to the credit note."""
-    fetches = site_fetches(spark, root, 6)
-    blocks = X.numbered(parse(fetches, {"block": CBS_BLOCK}), "block")
+CBS_LABELS = {"label": CBS_LABEL, "value": CBS_VALUE}
+
+
+def labelled_text(spark: SparkSession, root: str) -> DataFrame:
+    """University 6 course pages: the value after each wanted label, joined."""
+    fetches = site_fetches(spark, root, 6, _url_has(CBS_CATALOGUE_HOST))
+    return cbs_label_text(parse(fetches, CBS_LABELS))
+
+
+def cbs_inline_blocks(elements: DataFrame, selector: str = "block") -> DataFrame:
+    """``(page_id, pos, course, description)`` of each inline course block, ``electives`` dropped."""
+    blocks = X.numbered(elements, selector)
     named = blocks.select("page_id", "pos", T.cbs_course_name(F.get(F.col("nodes"), 0)["text"]).alias("course"),
                           X.inline_blocks(F.col("nodes"), R.CBS_INLINE_SKIP, R.CBS_INLINE_STOP).alias("description"))
     return named.where(~F.coalesce(F.col("course").isin(R.CBS_INLINE_DROPPED), F.lit(False)))
 
 
+def inline_course_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """University 6 inline course blocks: name from the first node, text up to the credit note."""
+    return cbs_inline_blocks(parse(site_fetches(spark, root, 6), {"block": CBS_BLOCK}))
+
+
 def program_from_url(spark: SparkSession, root: str) -> DataFrame:
     """University 6 program names derived from the listing links' URL slugs."""
     fetches = site_fetches(spark, root, 6, _url_has(CBS_LISTING))

@@ -37,7 +37,7 @@ AU_TEXT = select(Step("div", classes=("au_coursecatalog_middle",)), nodes=True)
 SDU_LABEL = select(Step("h2", classes=("base-hover-class",)))
 SDU_BLOCK = select(Step("div"), nodes=True)
 CBS_GRADUATE_LINK = select(Step("div", classes=("field-cbs-graduate-body",)), Step("p"), Step("a"))
-CBS_RULES_HOST = "studieordninger.cbs"
+CBS_RULES_HOST = "rules.cbs.example"
 CBS_RULES_LINK = select(Step("tbody"), Step("td"), Step("a"))
 CBS_PROGRAM_PAGE = "/en/study/x/"
 
@@ -177,7 +177,7 @@ def au_bundle(spark: SparkSession, root: str) -> Bundle:
     hrefs = links.select("page_id", (F.row_number().over(w) - 1).cast("int").alias("pos"), "abs_href")
     index = P.pages_of(au_els).select("page_id", _page_index_of(F.col("url")).alias("page_index"))
     progs = (listed.join(hrefs, ["page_id", "pos"]).join(index, "page_id")
-             .where(~F.col("raw").contains("(only in danish)"))
+             .where(~F.col("name").isin(R.AU_BLOCKED_PROGRAMS) & ~F.col("name").contains(R.AU_DANISH_ONLY))
              .select(F.col("name").alias("program"), F.lit("msc").alias("grade"), "abs_href",
                      _pos(F.col("page_index"), F.col("pos")).alias("pos")))
     progs = D.dedupe_first(progs, [], ["abs_href"], ["pos"])
@@ -283,26 +283,52 @@ def cbs_bundle(spark: SparkSession, root: str) -> Bundle:
                             _pos(F.col("list"), F.col("page_index"), F.col("pos")).alias("pos"))
     programs = progs.select(*PROGRAM_COLS)
     page_program = _slug_pages(spark, root, 6, CBS_PROGRAM_PAGE).join(
-        progs.select("program", T.slug(F.col("program")).alias("slug"), F.col("pos").alias("ppos")), "slug")
+        progs.select("program", T.slug(F.col("program")).alias("slug"), F.col("pos").alias("ppos")), "slug"
+    ).drop("slug")
     prog_fetches = P.site_fetches(spark, root, 6, F.col("url").contains(CBS_PROGRAM_PAGE))
-    hops = (X.of(P.parse(prog_fetches, {"rules": CBS_GRADUATE_LINK}), "rules")
+    prog_els = P.parse(prog_fetches, {"rules": CBS_GRADUATE_LINK, "course": CBS_RULES_LINK, "block": P.CBS_BLOCK})
+    inline = F.col("program").isin(R.CBS_INLINE_PROGRAMS)
+
+    # Course tables: on the first regulations page a program links to, else on the
+    # program page itself (always so for the one direct-table program).
+    hops = (X.of(prog_els, "rules").where(F.col("abs_href").contains(CBS_RULES_HOST))
             .groupBy("page_id").agg(F.min_by("abs_href", "start").alias("rules_url"))
             .withColumnRenamed("page_id", "target_page_id"))
-    rules_pages = _follow(page_program.join(hops, "target_page_id").drop("target_page_id"), spark, root, "rules_url")
-    rules_fetches = P.site_fetches(spark, root, 6, ~F.col("url").contains(CBS_PROGRAM_PAGE)
-                                   & ~F.col("url").contains(P.CBS_LISTING))
-    course_links = (X.numbered(P.parse(rules_fetches, {"course": CBS_RULES_LINK}), "course")
+    tabled = (page_program.where(~inline).join(hops, "target_page_id", "left")
+              .withColumn("rules_url", F.when(F.col("program") != R.CBS_DIRECT_TABLE_PROGRAM, F.col("rules_url"))))
+    table_pages = tabled.where(F.col("rules_url").isNull()).drop("rules_url").unionByName(
+        _follow(tabled.where(F.col("rules_url").isNotNull()).drop("target_page_id"), spark, root, "rules_url")
+        .drop("rules_url"))
+    rules_fetches = P.site_fetches(spark, root, 6, F.col("url").contains(CBS_RULES_HOST))
+    table_els = P.parse(rules_fetches, {"course": CBS_RULES_LINK}).unionByName(X.of(prog_els, "course"))
+    course_links = (X.numbered(table_els, "course")
                     .select(F.col("page_id").alias("target_page_id"), "pos",
                             T.cbs_course_name(F.col("text")).alias("course"), "abs_href"))
-    bridge_rows = (rules_pages.join(course_links, "target_page_id")
-                   .where(F.col("course") != "")
+    bridge_rows = (table_pages.join(course_links, "target_page_id")
+                   .where(~F.col("course").isin(R.CBS_PLACEHOLDER_COURSES))
                    .select("program", "course", "abs_href", "ppos", "pos"))
     bridge_rows = D.dedupe_first(bridge_rows, ["program"], ["course"], ["pos"]).select(
         "program", "course", "abs_href", F.concat("ppos", F.array(F.col("pos").cast("bigint"))).alias("pos"))
-    bridge = bridge_rows.select(*BRIDGE_COLS)
-    texts = P.labelled_text(spark, root).withColumnRenamed("page_id", "target_page_id")
-    attempts = (_follow(bridge_rows, spark, root, "abs_href").join(texts, "target_page_id", "left")
-                .select("course", "program", "description", "pos"))
+
+    # Inline programs come after all others: every block is a bridge row, and its text
+    # is the course's description unless an earlier program gave one.
+    after_all = F.array(F.lit(1 << 40).cast("bigint"))
+    inline_rows = (page_program.where(inline)
+                   .join(P.cbs_inline_blocks(prog_els).withColumnRenamed("page_id", "target_page_id"),
+                         "target_page_id")
+                   .select("program", "course", "description",
+                           F.concat(after_all, "ppos", F.array(F.col("pos").cast("bigint"))).alias("pos")))
+    bridge = bridge_rows.select(*BRIDGE_COLS).unionByName(inline_rows.select(*BRIDGE_COLS))
+
+    # Course pages on the University 4 host are read with its containers, others by label.
+    course_fetches = P.site_fetches(spark, root, 6, ~F.col("url").contains(CBS_PROGRAM_PAGE)
+                                    & ~F.col("url").contains(P.CBS_LISTING) & ~F.col("url").contains(CBS_RULES_HOST))
+    on_ku = F.col("url").contains(R.KU_COURSE_HOST_MARK)
+    texts = P.cbs_label_text(P.parse(course_fetches.where(~on_ku), P.CBS_LABELS)).unionByName(
+        P.ku_container_text(P.parse(course_fetches.where(on_ku), P.KU_CONTAINERS)).select("page_id", "description"))
+    attempts = (_follow(bridge_rows, spark, root, "abs_href")
+                .join(texts.withColumnRenamed("page_id", "target_page_id"), "target_page_id", "left")
+                .select(*COURSE_COLS).unionByName(inline_rows.select(*COURSE_COLS)))
     return {"programs": programs, "bridge": bridge, "courses": first_success(attempts)}
 
 

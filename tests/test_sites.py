@@ -95,6 +95,89 @@ def test_dtu_site(spark, scratch):
     assert courses == srt([("mechanics", "bsc physics", ""), ("optics", "bsc physics", "Light ")])
 
 
+# A made-up University 3 listing: a blocked program, a Danish-only one, a URL reused by
+# a later program, and a second block that is not read.
+AU_SITE = [
+    (3, "https://kandidat.au.example/education/master?page=0",
+     '<div class="csc-frame au_collapsible">'
+     '<a href="https://kandidat.au.example/pp/">Public Policy (EN)</a>'
+     '<a href="https://kandidat.au.example/bio/">Biology (Only in Danish)</a>'
+     '<a href="https://kandidat.au.example/pp/">Chemistry</a>'
+     '<a href="https://kandidat.au.example/phy/">Physics, MSc</a>'
+     '<a href="https://kandidat.au.example/phy/">Physics Again</a></div>'
+     '<div class="csc-frame au_collapsible"><a href="https://kandidat.au.example/x/">Second Block</a></div>'),
+]
+
+
+def test_au_programs_skip_blocked_names(spark, scratch):
+    root = write_site(spark, scratch, AU_SITE)
+    b = sites.au_bundle(spark, root)
+    # The blocked program does not take its URL, so the next program with it is kept.
+    assert rows(b["programs"], ["program", "grade"]) == [("chemistry", "msc"), ("physics", "msc")]
+
+
+CBS = "https://www.cbs.example/en/study"
+# A made-up University 6 site: an inline-block program, the direct-table program, a
+# program that hops to its regulations, one without a regulations link, and a course
+# page on the University 4 host.
+CBS_SITE = [
+    (6, f"{CBS}?page=0",
+     f'<div id="acc-0-9"><a href="{CBS}/bachelor/bsc-international-business">IB</a>'
+     f'<a href="{CBS}/bachelor/bsc-business-asian-language-and-culture-international-business-asia">Asia</a>'
+     f'<a href="{CBS}/bachelor/bsc-data">Data</a><a href="{CBS}/bachelor/bsc-law">Law</a></div>'),
+    (6, f"{CBS}/x/bsc-international-business",
+     '<div class="course-description">Finance (7.5 ECTS)<p>Learning Objectives</p><p>Money.</p><p>5 ECTS</p>'
+     '<p>late</p></div><div class="course-description">Electives<p>x</p></div>'
+     '<div class="course-description">Statistics<p>Numbers.</p></div>'),
+    (6, f"{CBS}/x/bsc-business-asian-language-and-culture-international-business-asia",
+     '<div class="field-cbs-graduate-body"><p><a href="https://rules.cbs.example/asia/">Rules</a></p></div>'
+     '<table><tbody><tr><td><a href="https://catalogue.cbs.example/c/korean">Korean (15 ECTS)</a></td></tr>'
+     '</tbody></table>'),
+    (6, f"{CBS}/x/bsc-data",
+     '<div class="field-cbs-graduate-body"><p><a href="https://www.cbs.example/other">Other</a></p>'
+     '<p><a href="https://rules.cbs.example/data/">Rules</a></p></div>'),
+    (6, f"{CBS}/x/bsc-law",
+     '<div class="field-cbs-graduate-body"><p><a href="https://www.cbs.example/about">About</a></p></div>'
+     '<table><tbody><tr><td><a href="https://kurser.ku.example/course/lx">Legal Method</a></td></tr>'
+     '</tbody></table>'),
+    (6, "https://rules.cbs.example/data/",
+     '<table><tbody><tr><td><a href="https://catalogue.cbs.example/c/stat">Statistics</a></td>'
+     '<td><a href="https://catalogue.cbs.example/c/x">Elective 1</a></td>'
+     '<td><a href="https://catalogue.cbs.example/c/t">Master\u2019s thesis</a></td>'
+     '<td><a href="https://catalogue.cbs.example/c/stat2">Statistics</a></td>'
+     '<td><a href="https://catalogue.cbs.example/c/e">Electives / Exchange / Academic Internship (30 ECTS)</a></td>'
+     '</tr></tbody></table>'),
+    (6, "https://rules.cbs.example/asia/",
+     '<table><tbody><tr><td><a href="https://catalogue.cbs.example/c/wrong">Wrong</a></td></tr></tbody></table>'),
+    (6, "https://catalogue.cbs.example/c/stat",
+     '<table><tbody><tr><td class="label">Learning objectives</td><td class="value">Infer.</td></tr>'
+     '</tbody></table>'),
+    (6, "https://catalogue.cbs.example/c/korean",
+     '<table><tbody><tr><td class="label">Course content, structure and pedagogical approach</td>'
+     '<td class="value">Hangul.</td></tr></tbody></table>'),
+    (6, "https://kurser.ku.example/course/lx",
+     '<div id="course-content">Law</div><div id="course-description">Cases.</div>'),
+]
+
+
+def test_cbs_site_layouts(spark, scratch):
+    root = write_site(spark, scratch, CBS_SITE)
+    b = sites.cbs_bundle(spark, root)
+    asia = "bsc business asian language and culture international business asia"
+    assert rows(b["programs"], ["program", "grade"]) == srt(
+        [(asia, "bsc"), ("bsc data", "bsc"), ("bsc international business", "bsc"), ("bsc law", "bsc")])
+    assert rows(b["bridge"], ["program", "course"]) == srt(
+        [(asia, "korean"), ("bsc data", "statistics"), ("bsc international business", "finance"),
+         ("bsc international business", "statistics"), ("bsc law", "legal method")])
+    # Statistics keeps the description of the regulation-table program read before the inline ones.
+    assert rows(b["courses"], ["course", "program", "description"]) == srt(
+        [("finance", "bsc international business", "Money. "), ("korean", asia, "Hangul. "),
+         ("legal method", "bsc law", "Law Cases. "), ("statistics", "bsc data", "Infer. ")])
+    out = sites.export_tables(b, 6, sites.DROP_NULLS[6])
+    last = out["programs_courses"].orderBy(F.col("seq").desc()).first()
+    assert (last["program"], last["course"]) == ("bsc international business", "statistics")
+
+
 def snapshot(spark, catalog):
     return {t: sorted((tuple(r) for r in store.read_catalog(spark, catalog, t).collect()), key=str)
             for t in CATALOG_TABLES}
