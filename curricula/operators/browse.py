@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curricula.operators.numbering import number_rows
+
 
 def list_universities(universities: DataFrame, ids: Iterable[int] | None = None) -> DataFrame:
     """All registered ``(id, university)`` rows, or those whose id is in ``ids``."""
@@ -25,13 +27,13 @@ def list_programs(programs: DataFrame, universities: DataFrame) -> DataFrame:
     """Each registered university's programs numbered 0, 1, 2... by ``(seq, program)``.
 
     Programs of unregistered university ids are dropped. The registry is a small
-    dimension; adaptive execution broadcasts it when its measured size allows.
+    dimension; adaptive execution broadcasts it when its measured size allows. A
+    university's programs are numbered across all tasks (``number_rows``).
     """
     registered = universities.select(F.col("id").alias("university_id"), "university")
-    w = Window.partitionBy("university_id").orderBy("seq", "program")
-    return (programs.join(registered, "university_id")
-            .select("university_id", "university",
-                    (F.row_number().over(w) - 1).cast("int").alias("ordinal"),
+    joined = programs.select("university_id", "program", "grade", "seq").join(registered, "university_id")
+    return (number_rows(joined, ["university_id"], ["seq", "program", "grade"], "ordinal", first=0)
+            .select("university_id", "university", F.col("ordinal").cast("int").alias("ordinal"),
                     "program", "grade"))
 
 

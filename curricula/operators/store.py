@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curricula.operators.numbering import number_rows
 from curricula.schemas import CATALOG_TABLES, TABLES
 from curricula.session import shared_dir
 from curricula.sources.tables import read_table
@@ -202,10 +203,10 @@ def merge_courses(new: DataFrame, old: DataFrame) -> DataFrame:
     kept = j.where(F.col("seq").isNotNull())
     fresh = j.where(F.col("seq").isNull())
     top = old.groupBy("university_id").agg(F.max("seq").alias("top"))
-    w = Window.partitionBy("university_id").orderBy("pos", "course", "program")
-    fresh = (fresh.join(top, "university_id", "left")
-             .withColumn("seq", F.coalesce("top", F.lit(0)) + F.row_number().over(w))
-             .drop("top"))
+    fresh = (number_rows(fresh.join(top, "university_id", "left"), ["university_id"],
+                         ["pos", "course", "program", "new_description"], "_k")
+             .withColumn("seq", F.coalesce("top", F.lit(0)) + F.col("_k"))
+             .drop("top", "_k"))
     both = kept.unionByName(fresh)
     same = F.col("new_description").isNull() | (F.col("new_description") == F.col("old_description"))
     return both.select(*key, F.coalesce("new_description", "old_description").alias("description"),
@@ -248,9 +249,9 @@ def expand_bridge(counts: DataFrame, old: DataFrame, new: DataFrame | None = Non
         extra = extra.withColumn("pos", F.lit(0))
     extra = extra.select(*key, "pos", F.explode(F.sequence(F.lit(1), F.col("missing"))).alias("k"))
     top = old.groupBy("university_id").agg(F.max("seq").alias("top"))
-    w = Window.partitionBy("university_id").orderBy("pos", "program", "course", "k")
-    extra = (extra.join(top, "university_id", "left")
-             .select(*key, (F.coalesce("top", F.lit(0)) + F.row_number().over(w)).cast("long").alias("seq")))
+    extra = (number_rows(extra.join(top, "university_id", "left"), ["university_id"],
+                         ["pos", "program", "course", "k"], "_k")
+             .select(*key, (F.coalesce("top", F.lit(0)) + F.col("_k")).cast("long").alias("seq")))
     return kept.unionByName(extra)
 
 
@@ -287,8 +288,8 @@ def merge_programs(new: DataFrame, old: DataFrame) -> DataFrame:
          .join(old.select(*key, F.col("grade").alias("old_grade"), "seq"), key, "full"))
     kept = j.where(F.col("seq").isNotNull())
     top = old.groupBy("university_id").agg(F.max("seq").alias("top"))
-    w = Window.partitionBy("university_id").orderBy("pos", "program")
-    fresh = (j.where(F.col("seq").isNull()).join(top, "university_id", "left")
-             .withColumn("seq", F.coalesce("top", F.lit(0)) + F.row_number().over(w)).drop("top"))
+    fresh = (number_rows(j.where(F.col("seq").isNull()).join(top, "university_id", "left"), ["university_id"],
+                         ["pos", "program", "new_grade"], "_k")
+             .withColumn("seq", F.coalesce("top", F.lit(0)) + F.col("_k")).drop("top", "_k"))
     return kept.unionByName(fresh).select(*key, F.coalesce("new_grade", "old_grade").alias("grade"),
                                           F.col("seq").cast("long"))

@@ -23,6 +23,7 @@ from curricula.functions import text as T
 from curricula.operators import dedupe as D
 from curricula.operators import extract as X
 from curricula.operators.html import Step, select
+from curricula.operators.numbering import number_rows
 from curricula.plans import pages as P
 
 Bundle = dict[str, DataFrame]
@@ -364,8 +365,8 @@ def export_tables(bundle: Bundle, university_id: int, drop_nulls: tuple[str, ...
         if name in drop_nulls:
             df = df.dropna(subset=[c for c in cols if c != "pos"])
         df = df.dropna(subset=required)
-        w = Window.partitionBy("university_id").orderBy("pos", *[c for c in cols if c != "pos"])
-        df = df.withColumn("university_id", uid).withColumn("seq", F.row_number().over(w).cast("bigint"))
+        df = number_rows(df.withColumn("university_id", uid), ["university_id"],
+                         ["pos", *[c for c in cols if c != "pos"]], "seq")
         if name == "courses":
             df = df.withColumn("short_des", F.lit(None).cast("string"))
         out[table] = df.drop("pos")
