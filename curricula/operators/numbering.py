@@ -11,7 +11,7 @@ from curricula.session import shared_dir
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str,
-                first: int = 1) -> DataFrame:
+                first: int = 1, materialize: bool = False) -> DataFrame:
     """``df`` with ``name`` = ``first``, ``first + 1``, ... within each ``by`` group, in ``order``.
 
     The result equals ``row_number() + first - 1`` over
@@ -31,11 +31,17 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     ``by`` must be a coarse key such as the university. The table of pieces then
     has at most one row per partition plus one per group, whatever the number of
     rows, and it is broadcast to the numbering.
+
+    The range partitioner samples its input before shuffling it, which runs the
+    input's plan twice; ``materialize`` checkpoints ``df`` first, for inputs whose
+    plan is costly (such as rows extracted from pages).
     """
     spark = df.sparkSession
     shared_dir(spark)
     keys = [F.col(c) for c in by] + [F.col(c) if isinstance(c, str) else c for c in order]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if materialize:
+        df = df.checkpoint()
     ranged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id())

@@ -348,41 +348,58 @@ DROP_NULLS: dict[int, tuple[str, ...]] = {
 }
 
 
-def export_tables(bundle: Bundle, university_id: int, drop_nulls: tuple[str, ...] = ()) -> Bundle:
-    """Staged frames as the three catalogue tables of one university.
+# Staged frame -> (stored table, staging columns, columns a stored row cannot lack).
+EXPORT_SPECS = {"programs": ("programs_info", PROGRAM_COLS, ["program"]),
+                "bridge": ("programs_courses", BRIDGE_COLS, ["program", "course"]),
+                "courses": ("courses_info", COURSE_COLS, ["course", "program", "description"])}
+EXPORT_COLS = ["program", "course", "grade", "description"]
+CATALOG_COLS = ["table_name", "university_id", *EXPORT_COLS, "seq"]
+
+
+def stage_exports(bundle: Bundle, university_id: int, drop_nulls: tuple[str, ...] = ()) -> DataFrame:
+    """A site's staged rows of all three tables in one frame, ``table_name`` telling them apart.
 
-    Helper columns are dropped, NULL rows removed where the site does, the id added
-    and ``seq`` numbered in visit order (``pos``). Rows with a NULL key column are
-    never exported, since the stored tables cannot hold them.
+    Helper columns are dropped, NULL rows removed where the site does, and rows
+    with a NULL key column too, since the stored tables cannot hold them.
     """
-    uid = F.lit(university_id).cast("bigint")
-    specs = {"programs": ("programs_info", PROGRAM_COLS, ["program"]),
-             "bridge": ("programs_courses", BRIDGE_COLS, ["program", "course"]),
-             "courses": ("courses_info", COURSE_COLS, ["course", "program", "description"])}
-    out = {}
-    for name, (table, cols, required) in specs.items():
+    out = None
+    for name, (table, cols, required) in EXPORT_SPECS.items():
         df = bundle[name].select(*cols)
         if name in drop_nulls:
             df = df.dropna(subset=[c for c in cols if c != "pos"])
-        df = df.dropna(subset=required)
-        df = number_rows(df.withColumn("university_id", uid), ["university_id"],
-                         ["pos", *[c for c in cols if c != "pos"]], "seq")
+        df = df.dropna(subset=required).select(
+            F.lit(table).alias("table_name"), F.lit(university_id).cast("bigint").alias("university_id"),
+            *[(F.col(c) if c in cols else F.lit(None).cast("string")).alias(c) for c in EXPORT_COLS], "pos")
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def number_exports(staged: DataFrame) -> DataFrame:
+    """Staged rows with ``seq``: visit order (``pos``) within each table and university.
+
+    All tables and universities are numbered by one job, so the site recipes run
+    once and share their parsed pages.
+    """
+    return number_rows(staged, ["table_name", "university_id"], ["pos", *EXPORT_COLS], "seq",
+                       materialize=True).select(*CATALOG_COLS)
+
+
+def export_tables(bundle: Bundle, university_id: int, drop_nulls: tuple[str, ...] = ()) -> Bundle:
+    """Staged frames as the three catalogue tables of one university, ``seq`` in visit order."""
+    numbered = number_exports(stage_exports(bundle, university_id, drop_nulls))
+    out = {}
+    for name, (table, cols, _) in EXPORT_SPECS.items():
+        df = numbered.where(F.col("table_name") == table).select(
+            *[c for c in cols if c != "pos"], "university_id", "seq")
         if name == "courses":
             df = df.withColumn("short_des", F.lit(None).cast("string"))
-        out[table] = df.drop("pos")
+        out[table] = df
     return out
 
 
 def site_catalog(spark: SparkSession, root: str, university_id: int) -> DataFrame:
     """One site's exported tables in one frame, ``table_name`` telling them apart."""
-    tables = export_tables(SITES[university_id](spark, root), university_id, DROP_NULLS[university_id])
-    cols = ["table_name", "university_id", "program", "course", "grade", "description", "seq"]
-    out = None
-    for name, df in tables.items():
-        part = df.select(F.lit(name).alias("table_name"),
-                         *[(F.col(c) if c in df.columns else F.lit(None).cast("string")).alias(c) for c in cols[1:]])
-        out = part if out is None else out.unionByName(part)
-    return out
+    return number_exports(stage_exports(SITES[university_id](spark, root), university_id, DROP_NULLS[university_id]))
 
 
 def itu_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -417,8 +434,8 @@ def cbs_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def export_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Exported tables of every site with a recipe, one frame."""
-    out = None
+    staged = None
     for uid in SITES:
-        part = site_catalog(spark, root, uid)
-        out = part if out is None else out.unionByName(part)
-    return out
+        part = stage_exports(SITES[uid](spark, root), uid, DROP_NULLS[uid])
+        staged = part if staged is None else staged.unionByName(part)
+    return number_exports(staged)
