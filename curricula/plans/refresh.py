@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curricula.operators import store
 from curricula.plans import sites
+from curricula.sources.tables import read_table
 
 
 def refresh_university(spark: SparkSession, root: str, catalog: str, university_id: int) -> DataFrame:
@@ -61,3 +62,98 @@ def refresh_catalog(spark: SparkSession, root: str, ids: Iterable[int] | None =
         out = part if out is None else out.unionByName(part)
     return out if out is not None else spark.createDataFrame(
         [], "table_name string, university_id bigint, n_before bigint, n_after bigint")
+
+
+def _site_universities(spark: SparkSession, root: str) -> DataFrame:
+    """``(university_id, university)`` of the registered universities with a site recipe."""
+    return (read_table(spark, root, "university_info").where(F.col("id").isin(list(sites.SITES)))
+            .select(F.col("id").alias("university_id"), "university"))
+
+
+def _per_table(universities: DataFrame) -> DataFrame:
+    """One row per university and catalogue table."""
+    return universities.withColumn("table_name", F.explode(F.array(*[F.lit(t) for t in store.CATALOG_TABLES])))
+
+
+def _stored(spark: SparkSession, root: str, table: str, universities: DataFrame) -> DataFrame:
+    return read_table(spark, root, table).join(universities.select("university_id"), "university_id", "left_semi")
+
+
+def site_catalog_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered university with a recipe and per table: rows the recipe extracts
+    from the stored pages next to the rows stored now.
+
+    ``(university_id, university, table_name, n_extracted, n_stored)``; a table that
+    one side lacks counts 0 there. Both sides are counted before they meet, so the
+    join holds one row per university and table.
+    """
+    universities = _site_universities(spark, root)
+    extracted = (sites.export_tables_job(spark, root).join(universities.select("university_id"), "university_id",
+                                                           "left_semi")
+                 .groupBy("university_id", "table_name").agg(F.count(F.lit(1)).alias("n_extracted")))
+    stored = None
+    for table in store.CATALOG_TABLES:
+        part = (_stored(spark, root, table, universities).groupBy("university_id")
+                .agg(F.count(F.lit(1)).alias("n_stored")).withColumn("table_name", F.lit(table)))
+        stored = part if stored is None else stored.unionByName(part)
+    return (_per_table(universities)
+            .join(extracted, ["university_id", "table_name"], "left")
+            .join(stored, ["university_id", "table_name"], "left")
+            .select("university_id", "university", "table_name",
+                    F.coalesce("n_extracted", F.lit(0)).alias("n_extracted"),
+                    F.coalesce("n_stored", F.lit(0)).alias("n_stored")))
+
+
+def refresh_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What refreshing every site would change, computed without writing.
+
+    Per registered university with a recipe and per table, against the stored rows:
+    ``n_added`` rows the merge would add (new keys; for the bridge, occurrences above
+    the stored count), ``n_changed`` stored rows whose value the new snapshot
+    replaces (course text; program grade), and ``n_cleared`` stored summaries a
+    changed text would clear. Stored rows are never removed by a refresh, so there
+    is no removal count. Copies of a stored key count once, as the merge keeps one.
+    """
+    universities = _site_universities(spark, root)
+    exported = sites.export_tables_job(spark, root).join(universities.select("university_id"), "university_id",
+                                                         "left_semi")
+
+    def new(table: str) -> DataFrame:
+        return exported.where(F.col("table_name") == table)
+
+    def count_where(cond: Column) -> Column:
+        return F.count_if(F.coalesce(cond, F.lit(False)))
+
+    ckey = ["course", "program", "university_id"]
+    c_old = (_stored(spark, root, "courses_info", universities).groupBy(*ckey)
+             .agg(F.first("description").alias("old"), F.first("short_des").alias("short_des")))
+    c_new = new("courses_info").select(*ckey, F.col("description").alias("text"))
+    changed = F.col("old").isNotNull() & F.col("text").isNotNull() & (F.col("text") != F.col("old"))
+    courses = (c_new.join(c_old, ckey, "full").groupBy("university_id")
+               .agg(count_where(F.col("old").isNull()).alias("n_added"), count_where(changed).alias("n_changed"),
+                    count_where(changed & F.col("short_des").isNotNull()).alias("n_cleared"))
+               .withColumn("table_name", F.lit("courses_info")))
+
+    pkey = ["program", "university_id"]
+    p_old = (_stored(spark, root, "programs_info", universities).groupBy(*pkey)
+             .agg(F.first("grade").alias("old_grade")))
+    p_new = new("programs_info").groupBy(*pkey).agg(F.max("grade").alias("new_grade"), F.lit(True).alias("listed"))
+    regraded = F.col("listed") & F.col("new_grade").isNotNull() & ~F.col("new_grade").eqNullSafe(F.col("old_grade"))
+    programs = (p_new.join(p_old.withColumn("stored", F.lit(True)), pkey, "full").groupBy("university_id")
+                .agg(count_where(F.col("stored").isNull()).alias("n_added"),
+                     count_where(regraded & F.col("stored")).alias("n_changed"), F.lit(0).alias("n_cleared"))
+                .withColumn("table_name", F.lit("programs_info")))
+
+    merged = store.merge_bridge(new("programs_courses").select("program", "course", "university_id"),
+                                _stored(spark, root, "programs_courses", universities))
+    have = store.bridge_counts(_stored(spark, root, "programs_courses", universities))
+    bridge = (merged.join(have, ["program", "course", "university_id"], "left")
+              .groupBy("university_id")
+              .agg(F.sum(F.col("n_rows") - F.coalesce("n", F.lit(0))).alias("n_added"),
+                   F.lit(0).alias("n_changed"), F.lit(0).alias("n_cleared"))
+              .withColumn("table_name", F.lit("programs_courses")))
+
+    changes = courses.unionByName(programs).unionByName(bridge)
+    return (_per_table(universities).join(changes, ["university_id", "table_name"], "left")
+            .select("university_id", "university", "table_name",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["n_added", "n_changed", "n_cleared"]]))
