@@ -8,7 +8,7 @@ multiply) and written back one university partition at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,28 +18,53 @@ from curricula.plans import sites
 from curricula.sources.tables import read_table
 
 
-def refresh_university(spark: SparkSession, root: str, catalog: str, university_id: int) -> DataFrame:
-    """Rebuild, merge and replace one university's partitions; returns per-table counts."""
-    exported = sites.export_tables(sites.SITES[university_id](spark, root), university_id,
-                                   sites.DROP_NULLS[university_id])
+def exported_sites(spark: SparkSession, root: str, university_ids: Sequence[int]) -> DataFrame:
+    """The chosen sites' exported rows of all three tables in one frame, numbered by one job."""
+    return sites.number_exports(sites.staged_sites(spark, root, university_ids), materialize=False)
+
+
+def _table_counts(spark: SparkSession, catalog: str, ids: list[int], name: str) -> DataFrame:
+    """``(table_name, university_id, name)``: stored rows per chosen university and table."""
+    out = None
+    for table in store.CATALOG_TABLES:
+        part = (store.read_catalog(spark, catalog, table).where(F.col("university_id").isin(ids))
+                .groupBy("university_id").agg(F.count(F.lit(1)).alias(name))
+                .withColumn("table_name", F.lit(table)))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def refresh_universities(spark: SparkSession, root: str, catalog: str, university_ids: Sequence[int]) -> DataFrame:
+    """Rebuild, merge and replace the partitions of the given universities.
+
+    All universities go through one extraction, one merge per table and one
+    partition-replacing write per table; the merges key and number per university,
+    so universities never mix. Returns ``(table_name, university_id, n_before,
+    n_after)`` with a row per university and table.
+    """
+    ids = [int(i) for i in university_ids]
+    exported = exported_sites(spark, root, ids)
+
+    def new(table: str) -> DataFrame:
+        return exported.where(F.col("table_name") == table).withColumnRenamed("seq", "pos")
+
     def old(table: str) -> DataFrame:
-        return store.read_catalog(spark, catalog, table).where(F.col("university_id") == university_id)
+        return store.read_catalog(spark, catalog, table).where(F.col("university_id").isin(ids))
 
-    new_programs = exported["programs_info"].withColumnRenamed("seq", "pos")
-    new_courses = exported["courses_info"].withColumnRenamed("seq", "pos")
-    new_bridge = exported["programs_courses"].withColumnRenamed("seq", "pos")
+    # One row per chosen university and table; read before the partitions change.
+    before_rows = _table_counts(spark, catalog, ids, "n_before").collect()
     merged = {
-        "programs_info": store.merge_programs(new_programs, old("programs_info")),
-        "courses_info": store.merge_courses(new_courses, old("courses_info")),
-        "programs_courses": store.expand_bridge(store.merge_bridge(new_bridge, old("programs_courses")),
-                                                old("programs_courses"), new_bridge),
+        "programs_info": store.merge_programs(new("programs_info"), old("programs_info")),
+        "courses_info": store.merge_courses(new("courses_info"), old("courses_info")),
+        "programs_courses": store.expand_bridge(store.merge_bridge(new("programs_courses"), old("programs_courses")),
+                                                old("programs_courses"), new("programs_courses")),
     }
-    counts = []
     for table, df in merged.items():
-        before = old(table).count()
-        store.replace_university(catalog, table, university_id, df)
-        after = old(table).count()
-        counts.append((table, university_id, before, after))
+        store.replace_partitions(catalog, table, df)
+    after_rows = _table_counts(spark, catalog, ids, "n_after").collect()
+    before = {(r["table_name"], r["university_id"]): r["n_before"] for r in before_rows}
+    after = {(r["table_name"], r["university_id"]): r["n_after"] for r in after_rows}
+    counts = [(t, u, before.get((t, u), 0), after.get((t, u), 0)) for u in ids for t in store.CATALOG_TABLES]
     return spark.createDataFrame(counts, "table_name string, university_id bigint, n_before bigint, n_after bigint")
 
 
@@ -55,13 +80,11 @@ def refresh_catalog(spark: SparkSession, root: str, ids: Iterable[int] | None =
     wanted = registered.where(F.col("id").isin(list(sites.SITES)))
     if ids is not None:
         wanted = wanted.where(F.col("id").isin([int(i) for i in ids]))
+    # At most one row per site recipe, so collecting the ids is bounded.
     chosen = sorted(r["id"] for r in wanted.collect())
-    out = None
-    for uid in chosen:
-        part = refresh_university(spark, root, catalog, uid)
-        out = part if out is None else out.unionByName(part)
-    return out if out is not None else spark.createDataFrame(
-        [], "table_name string, university_id bigint, n_before bigint, n_after bigint")
+    if not chosen:
+        return spark.createDataFrame([], "table_name string, university_id bigint, n_before bigint, n_after bigint")
+    return refresh_universities(spark, root, catalog, chosen)
 
 
 def _site_universities(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,8 @@ columns ``programs(program, grade, pos)``, ``bridge(program, course, pos)`` and
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from curricula.operators import extract as X
 from curricula.operators.html import Step, select
 from curricula.operators.numbering import number_rows
 from curricula.plans import pages as P
+from curricula.session import shared_dir
 
 Bundle = dict[str, DataFrame]
 
@@ -374,14 +376,36 @@ def stage_exports(bundle: Bundle, university_id: int, drop_nulls: tuple[str, ...
     return out
 
 
-def number_exports(staged: DataFrame) -> DataFrame:
+def number_exports(staged: DataFrame, materialize: bool = True) -> DataFrame:
     """Staged rows with ``seq``: visit order (``pos``) within each table and university.
 
-    All tables and universities are numbered by one job, so the site recipes run
-    once and share their parsed pages.
+    All tables and universities are numbered by one job. ``materialize`` writes
+    the staged rows once before numbering; pass False when ``staged`` is already a
+    cheap read of written rows.
     """
     return number_rows(staged, ["table_name", "university_id"], ["pos", *EXPORT_COLS], "seq",
-                       materialize=True).select(*CATALOG_COLS)
+                       materialize=materialize).select(*CATALOG_COLS)
+
+
+def staged_sites(spark: SparkSession, root: str, university_ids: Sequence[int]) -> DataFrame:
+    """The chosen sites' staged rows, each site run as its own job and written once.
+
+    A site's recipe is a plan of many joins over parsed pages; running each site
+    alone keeps each plan small. The rows go to a new folder under the shared
+    checkpoint folder and are read back as one table, so the numbering that
+    follows reads written rows instead of running every recipe again.
+    """
+    folder = f"{shared_dir(spark)}/staged-sites-{uuid.uuid4().hex}"
+    paths, schema = [], None
+    for uid in university_ids:
+        part = stage_exports(SITES[uid](spark, root), uid, DROP_NULLS[uid])
+        schema = part.schema
+        path = f"{folder}/site={int(uid)}"
+        part.write.parquet(path)
+        paths.append(path)
+    if not paths:
+        raise ValueError("no site chosen")
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def export_tables(bundle: Bundle, university_id: int, drop_nulls: tuple[str, ...] = ()) -> Bundle:
@@ -434,8 +458,4 @@ def cbs_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def export_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Exported tables of every site with a recipe, one frame."""
-    staged = None
-    for uid in SITES:
-        part = stage_exports(SITES[uid](spark, root), uid, DROP_NULLS[uid])
-        staged = part if staged is None else staged.unionByName(part)
-    return number_exports(staged)
+    return number_exports(staged_sites(spark, root, list(SITES)), materialize=False)
