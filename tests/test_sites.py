@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from conftest import duck
+
 from curricula.operators import store
 from curricula.plans import pages as P
 from curricula.plans import refresh, sites
@@ -222,3 +224,33 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_change_report_agrees_with_refresh(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    con = duck(root)
+    counts = {(r["university_id"], r["table_name"]): r for r in refresh.site_catalog_counts(spark, root).collect()}
+    assert {u for u, _ in counts} == {r[0] for r in con.sql(
+        f"SELECT id FROM university_info WHERE id IN {tuple(sites.SITES)}").fetchall()}
+    for t in CATALOG_TABLES:
+        stored = dict(con.sql(f"SELECT university_id, count(*) FROM {t} GROUP BY 1").fetchall())
+        for (uid, table), r in counts.items():
+            if table == t:
+                assert r["n_stored"] == stored.get(uid, 0)
+    extracted = {(r["university_id"], r["table_name"]): r["count"]
+                 for r in sites.export_tables_job(spark, root).groupBy("university_id", "table_name").count().collect()}
+    assert {k: r["n_extracted"] for k, r in counts.items() if r["n_extracted"]} == extracted
+
+    changes = {(r["university_id"], r["table_name"]): r for r in refresh.refresh_changes(spark, root).collect()}
+    catalog = store.new_catalog(spark, root, ("university_info",) + CATALOG_TABLES)
+    done = {(r["university_id"], r["table_name"]): r for r in refresh.refresh_catalog(spark, root, catalog=catalog).collect()}
+    assert set(done) == set(changes)
+    keys = {"programs_info": "program", "courses_info": "course, program"}
+    for (uid, t), r in done.items():
+        if t == "programs_courses":
+            # Stored bridge rows all stay; the refresh adds the extra occurrences.
+            assert r["n_after"] == r["n_before"] + changes[(uid, t)]["n_added"]
+        else:
+            # Copies of a stored key collapse to one row; new keys are added.
+            distinct = con.sql(f"SELECT count(DISTINCT ({keys[t]})) FROM {t} WHERE university_id = {uid}").fetchall()[0][0]
+            assert r["n_after"] == distinct + changes[(uid, t)]["n_added"]
