@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curricula.operators.numbering import number_rows
@@ -38,15 +38,19 @@ def list_programs(programs: DataFrame, universities: DataFrame) -> DataFrame:
 
 
 def list_courses(bridge: DataFrame, listed_programs: DataFrame) -> DataFrame:
-    """The bridge rows of every listed program numbered by ``(seq, course)``, repeats kept."""
+    """The bridge rows of every listed program numbered by ``(seq, course)``, repeats kept.
+
+    A program's rows are numbered across all tasks (``number_rows``), so one program
+    holding much of the bridge is not one task's work.
+    """
     progs = listed_programs.select("university_id", "program",
                                    F.col("ordinal").alias("program_ordinal"))
-    w = Window.partitionBy("university_id", "program").orderBy("seq", "course")
-    return (bridge.select("university_id", "program", "course", "seq")
-            .join(progs, ["university_id", "program"])
+    joined = (bridge.select("university_id", "program", "course", "seq")
+              .join(progs, ["university_id", "program"]))
+    return (number_rows(joined, ["university_id", "program"], ["seq", "course"], "course_ordinal", first=0,
+                        coarse=False)
             .select("university_id", "program_ordinal", "program",
-                    (F.row_number().over(w) - 1).cast("int").alias("course_ordinal"),
-                    "course"))
+                    F.col("course_ordinal").cast("int").alias("course_ordinal"), "course"))
 
 
 def course_counts(bridge: DataFrame, listed_programs: DataFrame) -> DataFrame:

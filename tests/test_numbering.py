@@ -21,13 +21,13 @@ def _rows():
     return out
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 7])
-def test_number_rows_matches_window(spark, partitions):
+@pytest.mark.parametrize("partitions,coarse", [(1, True), (3, True), (7, True), (3, False), (7, False)])
+def test_number_rows_matches_window(spark, partitions, coarse):
     df = spark.createDataFrame(_rows(), "g int, seq int, name string")
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
-        got = number_rows(df, ["g"], ["seq", "name"], "n", first=0)
+        got = number_rows(df, ["g"], ["seq", "name"], "n", first=0, coarse=coarse)
         got_rows = sorted(tuple(r) for r in got.select("g", "seq", "name", "n").fillna(-1).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
