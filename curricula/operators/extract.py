@@ -133,11 +133,12 @@ def emphasized_cells(elements: DataFrame, strong_sel: str) -> DataFrame:
     return firsts.select("page_id", (F.row_number().over(w) - 1).cast("int").alias("pos"), "text")
 
 
-def zip_fields(elements: DataFrame, fields: dict[str, Column]) -> DataFrame:
+def zip_fields(elements: DataFrame, fields: dict[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """Pair the i-th match of each field selector per page into one record (``card_pos``).
 
     ``fields`` maps a selector name to the value taken from it; a shorter list gives
-    NULL in the longer lists' positions.
+    NULL in the longer lists' positions. ``keep`` names columns that are constant
+    within a page and are carried into the records.
     """
     names = list(fields)
     w = Window.partitionBy("page_id", "selector").orderBy("start")
@@ -145,9 +146,9 @@ def zip_fields(elements: DataFrame, fields: dict[str, Column]) -> DataFrame:
     for name, col in fields.items():
         value = F.when(F.col("selector") == name, col) if value is None else value.when(F.col("selector") == name, col)
     rows = (elements.where(F.col("selector").isin(names))
-            .select("page_id", "selector", (F.row_number().over(w) - 1).cast("int").alias("card_pos"),
+            .select("page_id", *keep, "selector", (F.row_number().over(w) - 1).cast("int").alias("card_pos"),
                     value.alias("value")))
-    return rows.groupBy("page_id", "card_pos").agg(
+    return rows.groupBy("page_id", *keep, "card_pos").agg(
         *[F.max(F.when(F.col("selector") == n, F.col("value"))).alias(n) for n in names])
 
 

@@ -583,13 +583,13 @@ ITU_CARD_FIELDS = {"title": ITU_TITLE, "language": ITU_LANGUAGE, "programme": IT
 def zip_card_fields(spark: SparkSession, root: str) -> DataFrame:
     """University 1 catalogue pages: the i-th title, language, programme and link as one card."""
     fetches = site_fetches(spark, root, 1, _url_has(ITU_CATALOGUE))
-    elements = parse(fetches, ITU_CARD_FIELDS)
+    # Every element row carries its page's URL, so the period is read from the card
+    # rows themselves and the parsed pages feed a single branch (parsed once).
+    elements = parse(fetches, ITU_CARD_FIELDS).withColumn(
+        "period", F.regexp_extract("url", "period=([0-9]+)", 1).try_cast("int"))
     cards = X.zip_fields(elements, {"title": F.col("text"), "language": F.col("text"),
-                                    "programme": F.col("text"), "link": F.col("attrs")["href"]})
-    period = pages_of(elements).select(
-        "page_id", F.regexp_extract("url", "period=([0-9]+)", 1).try_cast("int").alias("period"))
-    return cards.join(period, "page_id").select("page_id", "period", "card_pos", "title", "language",
-                                                "programme", "link")
+                                    "programme": F.col("text"), "link": F.col("attrs")["href"]}, keep=("period",))
+    return cards.select("page_id", "period", "card_pos", "title", "language", "programme", "link")
 
 
 def not_danish(cards: DataFrame) -> DataFrame:
