@@ -86,12 +86,12 @@ def itu_bundle(spark: SparkSession, root: str) -> Bundle:
     fetches = P.site_fetches(spark, root, 1, F.col("url").contains(ITU_LISTING))
     els = P.parse(fetches, {"block": ITU_PROGRAM_BLOCK, "a": ITU_PROGRAM_BLOCK_LINK})
     blocks = X.numbered(els, "block").select("page_id", "pos", F.lower("text").alias("name"),
-                                             F.col("start").alias("scope"))
+                                             F.col("start").alias("scope"),
+                                             _page_index_of(F.col("url")).alias("page_index"))
     first_links = (X.of(els, "a").select("page_id", F.explode("scopes").alias("scope"), "start",
                                          F.col("attrs")["href"].alias("href"))
                    .groupBy("page_id", "scope").agg(F.min_by("href", "start").alias("href")))
-    index = P.pages_of(els).select("page_id", _page_index_of(F.col("url")).alias("page_index"))
-    progs = blocks.join(first_links, ["page_id", "scope"], "left").join(index, "page_id")
+    progs = blocks.join(first_links, ["page_id", "scope"], "left")
     url = F.concat(F.lit(ITU_HOST), F.col("href"))
     grade = T.grade_from_url(F.lower(url), ITU_GRADE_MARKERS)
     programs = progs.select(T.prefixed_program(grade, F.col("name")).alias("program"), grade.alias("grade"),
@@ -274,13 +274,12 @@ def sdu_bundle(spark: SparkSession, root: str) -> Bundle:
 def cbs_bundle(spark: SparkSession, root: str) -> Bundle:
     fetches = P.site_fetches(spark, root, 6, F.col("url").contains(P.CBS_LISTING))
     els = P.parse(fetches, {"bachelor": P.CBS_BACHELOR_LINK, "master": P.CBS_MASTER_LINK})
-    index = P.pages_of(els).select("page_id", _page_index_of(F.col("url")).alias("page_index"))
     w = Window.partitionBy("page_id", "selector").orderBy("start")
     links = (els.where(F.col("selector").isin("bachelor", "master"))
              .select("page_id", "selector", F.col("attrs")["href"].alias("href"),
-                        (F.row_number().over(w) - 1).alias("pos"))
+                     (F.row_number().over(w) - 1).alias("pos"), _page_index_of(F.col("url")).alias("page_index"))
              .withColumn("list", F.when(F.col("selector") == "bachelor", 0).otherwise(1))
-             .withColumn("name", T.program_from_url(F.col("href"))).join(index, "page_id"))
+             .withColumn("name", T.program_from_url(F.col("href"))))
     per_list = D.dedupe_first(links, ["list"], ["name"], ["page_index", "pos"])
     progs = per_list.select(F.col("name").alias("program"), T.grade_prefix(F.col("name")).alias("grade"),
                             _pos(F.col("list"), F.col("page_index"), F.col("pos")).alias("pos"))
