@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curricula.llm.tables import map_batches, read_documents
+from curricula.llm.tables import apart, map_batches, read_documents
 from curricula.llm.words import pieces
 
 # Bytes of text that a task's trie holds before it hands on its largest subtree.
@@ -159,13 +159,13 @@ def exact_groups(docs: DataFrame, limit: int = TRIE_BYTES) -> DataFrame:
     owners = (map_batches(dealt, _digest(limit), "sha256 binary, owner bigint, copies bigint")
               .groupBy("sha256").agg(F.min("owner").alias("keep_id"), F.sum("copies").alias("group_size")))
     rows = docs.select("doc_id", F.unhex(F.sha2(normalized(F.col("text")).cast("binary"), 256)).alias("sha256"))
-    return rows.join(owners, "sha256").select(
+    return rows.join(apart(owners, "sha256"), "sha256").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("sha256")).alias("text_sha256"))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text a row with a smaller id has too."""
+    """``docs`` without the rows whose text a row with a smaller id has too; rows without an id stay."""
     copies = exact_groups(docs).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

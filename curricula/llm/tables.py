@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curricula.operators.html import ship_package
 from curricula.sources.tables import table_path
@@ -25,3 +26,13 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     """``df.mapInArrow`` with this package importable on the Python workers."""
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
+
+
+def apart(grouped: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of an aggregate by ``keys`` anew before they are joined on those keys.
+
+    A join reuses the shuffle of an aggregate below it, and then all rows of a frequent
+    key on the other side meet in one task. With a shuffle of its own on both sides,
+    adaptive execution splits such a key over several tasks.
+    """
+    return grouped.repartition(F.xxhash64(*keys))
