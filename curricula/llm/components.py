@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curricula.llm.tables import apart
 from curricula.session import shared_dir
 
 
@@ -26,9 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        large = (both.join(apart(least, "a"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         least = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(least, "a")
+        small = large.join(apart(least, "a"), "a")
         links = (small.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                                 F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("l"))
                  .select("l.*").where("a <> b").distinct().checkpoint())

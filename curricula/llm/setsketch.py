@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curricula.llm.components import connected_components
-from curricula.llm.tables import map_batches, read_documents
+from curricula.llm.tables import apart, map_batches, read_documents
 from curricula.llm.words import grams, mix, pieces, split_words, within
 from curricula.operators.html import ship_package
 from curricula.session import shared_dir
@@ -219,7 +219,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = connected_components(links)
     whole = members.join(found, members.doc_id == found.node, "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))
-    return (sketches.drop("bands").join(whole, same, "left")
+    return (sketches.drop("bands").join(apart(whole, *same), same, "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
