@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curricula.llm.quality import read_labels
-from curricula.llm.tables import PAGES, read_documents
+from curricula.llm.tables import PAGES, apart, read_documents
 from curricula.session import shared_dir
 from curricula.sources.tables import table_path
 
@@ -128,7 +128,7 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     known = (docs.select("doc_id", opening.alias("opening")).where("opening <> ''")
              .join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
              .groupBy("opening").agg(F.min("quality").alias("good"), F.max("quality").alias("most")).where("good = most"))
-    return pages.select("page_id", title.alias("opening")).join(known, "opening").select("page_id", "good")
+    return pages.select("page_id", title.alias("opening")).join(apart(known, "opening"), "opening").select("page_id", "good")
 
 
 def judge_corpus_urls(spark: SparkSession, root: str) -> DataFrame:
