@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curricula.llm.tables import LABELS, map_batches, read_documents
-from curricula.llm.words import bytes_per_text, per_text, pieces, repeated_words, split_words, table_of, mix
+from curricula.llm.words import bytes_per_text, mix, per_text, pieces, repeated_words, split_words, table_of
 from curricula.session import shared_dir
 from curricula.sources.tables import table_path
 
@@ -42,8 +42,9 @@ def statistics(texts: pa.Array) -> np.ndarray:
     codes, n = words.codes(), words.counts
     sizes = words.ends - words.begins
     held = np.maximum(per_text(words, sizes), 1)
-    own = np.unique(np.stack([words.owner.astype(np.uint64), mix(codes)]), axis=1)[0] if len(codes) else codes
-    distinct = np.bincount(own.astype(np.int64), minlength=len(n))
+    owner = words.owner
+    seen = np.unique(codes + mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True)[1]
+    distinct = np.bincount(owner[seen], minlength=len(n))
     some = np.maximum(n, 1)
     share = [bytes_per_text(words, t) / held for t in (_PUNCTUATION, _SYMBOL, _UPPER, _DIGIT)]
     return np.stack([
