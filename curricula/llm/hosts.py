@@ -77,7 +77,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
     ``outcomes`` has one row per page: ``host`` and ``good`` (1, 0, or null if unknown).
     Hosts without a known outcome get the rate of their domain. ``upper_bound`` is the
-    95% point of the posterior, by a normal distribution of its log-odds.
+    95% point of the posterior, by a normal distribution of its mean and variance.
     """
     shared_dir(outcomes.sparkSession)
     hosts = _levels(outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))).checkpoint()
@@ -90,8 +90,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     strength = _strength(hosts)
     a = F.lit(strength) * F.col("above") + F.col("good")
     b = F.lit(strength) * (1 - F.col("above")) + F.col("n") - F.col("good")
-    bound = 1 / (1 + F.exp(-(F.log(a / b) + NORMAL_QUANTILE * F.sqrt(1 / a + 1 / b))))
-    return hosts.join(rated, "domain").select("host", (a / (a + b)).alias("good_rate"), bound.alias("upper_bound"))
+    rate = a / (a + b)
+    bound = F.least(rate + NORMAL_QUANTILE * F.sqrt(rate * (1 - rate) / (a + b + 1)), F.lit(1.0))
+    return hosts.join(rated, "domain").select("host", rate.alias("good_rate"), bound.alias("upper_bound"))
 
 
 def _shrunk(above: Column, strength: float) -> Column:
