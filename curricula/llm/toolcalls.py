@@ -111,5 +111,5 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, tuple[
         F.when(F.col("called"), argument_problems(F.col("name"), arguments, tools)).otherwise(F.array().cast("array<string>")).alias("problems"),
         F.to_json(F.struct(arguments.alias("arguments"), content.alias("content"), F.col("call_id").alias("id"), "name")).alias("json"))
     order = [F.col("level").asc_nulls_last(), F.coalesce("call_turn", "result_turn"), "at", "call_id"]
-    return number_rows(rows, ["conv_id"], order, "position", first=0, coarse=False).select(
+    return number_rows(rows, ["conv_id"], order, "position", first=0).select(
         "conv_id", "position", "call_id", "name", "call_turn", "result_turn", "status", "problems", "json")
