@@ -31,7 +31,7 @@ def py_rstrip(col: Column) -> Column:
 
 def collapse_spaces(col: Column) -> Column:
     """Turn every white-space run into one space and trim the ends."""
-    return F.trim(F.regexp_replace(col, "\\s+", " "))
+    return F.trim(F.regexp_replace(col, f"{_PY_SPACE}+", " "))
 
 
 def replace_all(col: Column, pairs: Sequence[tuple[str, str]]) -> Column:

@@ -47,8 +47,7 @@ def list_courses(bridge: DataFrame, listed_programs: DataFrame) -> DataFrame:
                                    F.col("ordinal").alias("program_ordinal"))
     joined = (bridge.select("university_id", "program", "course", "seq")
               .join(progs, ["university_id", "program"]))
-    return (number_rows(joined, ["university_id", "program"], ["seq", "course"], "course_ordinal", first=0,
-                        coarse=False)
+    return (number_rows(joined, ["university_id", "program"], ["seq", "course"], "course_ordinal", first=0)
             .select("university_id", "program_ordinal", "program",
                     F.col("course_ordinal").cast("int").alias("course_ordinal"), "course"))
 

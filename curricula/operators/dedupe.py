@@ -49,9 +49,3 @@ def dedupe_either_key(df: DataFrame, scope: Sequence[str], order: str, a: str, b
             F.when(fresh, F.concat(acc["kept"], F.array(x))).otherwise(acc["kept"]).alias("kept"))
     folded = df.groupBy(*scope).agg(F.aggregate(rows, init, step, lambda acc: acc["kept"]).alias("_kept"))
     return folded.select(*scope, F.inline("_kept")).select(*df.columns)
-
-
-def top_one(df: DataFrame, scope: Sequence[str], order: Sequence) -> DataFrame:
-    """The first row of each ``scope`` group in ``order`` (planned as a group limit)."""
-    w = Window.partitionBy(*scope).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

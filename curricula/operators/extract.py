@@ -154,12 +154,13 @@ def zip_fields(elements: DataFrame, fields: dict[str, Column], keep: Sequence[st
 
 def inline_blocks(nodes: Column, skip_marker: str, stop_marker: str) -> Column:
     """Text after a block's first node: skip nodes containing ``skip_marker``, stop at the
-    first containing ``stop_marker``; each kept node is followed by a space."""
+    first other one containing ``stop_marker``; each kept node is followed by a space."""
     init = F.struct(F.lit(False).alias("done"), F.lit("").alias("out"))
 
     def step(acc, x):
         t = x["text"]
-        stop = acc["done"] | t.contains(stop_marker)
-        out = F.when(~stop & ~t.contains(skip_marker), F.concat(acc["out"], t, F.lit(" "))).otherwise(acc["out"])
+        skip = t.contains(skip_marker)
+        stop = acc["done"] | (t.contains(stop_marker) & ~skip)
+        out = F.when(~stop & ~skip, F.concat(acc["out"], t, F.lit(" "))).otherwise(acc["out"])
         return F.struct(stop.alias("done"), out.alias("out"))
     return F.aggregate(F.slice(nodes, 2, 1 << 30), init, step, lambda acc: acc["out"])

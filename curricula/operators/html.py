@@ -98,6 +98,10 @@ class _Open:
         self.tag, self.attrs, self.start, self.records = tag, attrs, start, records
 
 
+# Element rows that a task holds before it hands them on.
+ROWS_PER_FRAME = 5_000
+
+
 class _PageParser(HTMLParser):
     def __init__(self, page_id: int, url: str | None, selectors: list[tuple[str, Selector]]):
         super().__init__(convert_charrefs=True)
@@ -105,6 +109,7 @@ class _PageParser(HTMLParser):
         self.stack: list[_Open] = []
         self.active: list[dict] = []
         self.count = 0
+        self.in_run = False  # the last thing read was character data
         self.rows: list[dict] = []
 
     def _match(self, tag: str, attrs: dict) -> list[dict]:
@@ -146,6 +151,7 @@ class _PageParser(HTMLParser):
         self.rows.append(record)
 
     def handle_starttag(self, tag, attrs):
+        self.in_run = False
         amap: dict[str, str | None] = {}
         for k, v in attrs:
             amap.setdefault(k, v)
@@ -164,6 +170,7 @@ class _PageParser(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        self.in_run = False
         for depth in range(len(self.stack) - 1, -1, -1):
             if self.stack[depth].tag == tag:
                 while len(self.stack) > depth:
@@ -181,13 +188,19 @@ class _PageParser(HTMLParser):
         if not self.active:
             return
         raw = bool(self.stack) and self.stack[-1].tag in RAW_TEXT_TAGS
+        # The parser hands over a run in parts at a bare "<"; they are one node.
+        same, self.in_run = self.in_run, True
         for r in self.active:
             if not raw:
                 r["_text"].append(data)
-            if r["_nodes"] is not None:
+            if r["_nodes"] and same:
+                kind, text = r["_nodes"][-1]
+                r["_nodes"][-1] = (kind, text + data)
+            elif r["_nodes"] is not None:
                 r["_nodes"].append(("script" if raw else "text", data))
 
     def handle_comment(self, data):
+        self.in_run = False
         for r in self.active:
             if r["_nodes"] is not None:
                 r["_nodes"].append(("comment", data))
@@ -234,6 +247,9 @@ def _parse_batches(selectors: list[tuple[str, Selector]]):
                 for row in parse_page(int(page_id), url, html, selectors):
                     row.update(ident)
                     rows.append(row)
+                if len(rows) >= ROWS_PER_FRAME:
+                    yield pd.DataFrame(rows, columns=_COLUMNS)
+                    rows = []
             yield pd.DataFrame(rows, columns=_COLUMNS)
     return run
 
@@ -264,10 +280,8 @@ def extract_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> Dat
     those where nothing matched, without reading the bodies again.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; filter and prune it first, as
-    filters do not pass through the Python stage. When the input arrives in fewer
-    tasks than the cluster has cores (a small file is one task), it is spread out
-    before parsing; large inputs are parsed where they are read, so the page bodies
-    never shuffle.
+    filters do not pass through the Python stage. Pages are parsed where they are
+    read, so their bodies never shuffle.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -276,7 +290,4 @@ def extract_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> Dat
                         F.col("variant") if "variant" in cols else F.lit(0).alias("variant"),
                         F.col("fetched_at") if "fetched_at" in cols else F.lit(None).cast("timestamp").alias("fetched_at"),
                         "html")
-    parallelism = spark.sparkContext.defaultParallelism
-    if todo.rdd.getNumPartitions() < parallelism:
-        todo = todo.repartition(parallelism)
     return todo.mapInPandas(_parse_batches(list(selectors.items())), ELEMENTS)

@@ -11,7 +11,7 @@ from curricula.session import shared_dir
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str,
-                first: int = 1, materialize: bool = False, coarse: bool = True) -> DataFrame:
+                first: int = 1, materialize: bool = False) -> DataFrame:
     """``df`` with ``name`` = ``first``, ``first + 1``, ... within each ``by`` group, in ``order``.
 
     The result equals ``row_number() + first - 1`` over
@@ -29,10 +29,8 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
        shift, and rows are numbered by position plus shift.
 
     The table of pieces has at most one row per partition plus one per group,
-    whatever the number of rows. With a coarse ``by`` such as the university that
-    bound is small and the table is broadcast to the numbering; with ``coarse``
-    False (``by`` such as a program) it is joined on its keys, and adaptive
-    execution broadcasts it only when its measured size allows.
+    whatever the number of rows; adaptive execution broadcasts it when its measured
+    size allows.
 
     The range partitioner samples its input before shuffling it, which runs the
     input's plan twice; ``materialize`` checkpoints ``df`` first, for inputs whose
@@ -57,6 +55,6 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     same_piece = F.col("_part") == F.col("_piece")
     for c, g in zip(by, groups):
         same_piece = same_piece & F.col(c).eqNullSafe(F.col(g))
-    return (ranged.join(F.broadcast(shifts) if coarse else shifts, same_piece)
+    return (ranged.join(shifts, same_piece)
             .withColumn(name, (F.col("_row") + F.col("_shift")).cast("bigint"))
             .drop("_part", "_row", "_piece", "_shift", *groups))

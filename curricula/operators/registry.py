@@ -36,8 +36,11 @@ def submitted_pairs(registrations: DataFrame) -> DataFrame:
     """
     parsed = registrations.select(
         "batch_id", "submitted_at",
-        F.when(F.col("payload").rlike(OBJECT_PATTERN), F.from_json("payload", "map<string,string>"))
-        .alias("m"))
+        F.when(F.col("payload").rlike(OBJECT_PATTERN),
+               F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"}))
+        .alias("objects"))
+    # A parser reads a payload's first object and ignores the rest; as a list, all of it must hold.
+    parsed = parsed.withColumn("m", F.when(F.size("objects") == 1, F.get("objects", 0)))
     entries = (parsed.where(F.col("m").isNotNull())
                .select("batch_id", "submitted_at", F.posexplode(F.map_entries("m")).alias("k", "e"))
                .select("batch_id", "submitted_at", "k", F.col("e.key").alias("key"), F.col("e.value").alias("name")))

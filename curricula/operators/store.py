@@ -10,9 +10,9 @@ overwrite the partition".
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curricula.operators.numbering import number_rows
@@ -139,12 +139,6 @@ def replace_university(catalog: str, table: str, university_id: int, df: DataFra
     _remove_own(spark, path)
 
 
-def replace_universities(catalog: str, table: str, df: DataFrame, university_ids: Sequence[int]) -> None:
-    """Replace the rows of several universities, one partition at a time."""
-    for uid in university_ids:
-        replace_university(catalog, table, uid, df.where(F.col("university_id") == F.lit(uid)))
-
-
 def append_rows(catalog: str, table: str, df: DataFrame) -> None:
     """Append validated rows to a catalogue table."""
     cols = [f.name for f in TABLES[table].fields]
@@ -204,7 +198,7 @@ def merge_courses(new: DataFrame, old: DataFrame) -> DataFrame:
     fresh = j.where(F.col("seq").isNull())
     top = old.groupBy("university_id").agg(F.max("seq").alias("top"))
     fresh = (number_rows(fresh.join(top, "university_id", "left"), ["university_id"],
-                         ["pos", "course", "program", "new_description"], "_k")
+                         ["pos", "course", "program"], "_k")
              .withColumn("seq", F.coalesce("top", F.lit(0)) + F.col("_k"))
              .drop("top", "_k"))
     both = kept.unionByName(fresh)
@@ -235,9 +229,8 @@ def expand_bridge(counts: DataFrame, old: DataFrame, new: DataFrame | None = Non
     """Bridge rows from merged counts: stored occurrences keep their ``seq``, extra ones
     (``n_rows`` above the stored count) are numbered after the university's highest."""
     key = ["program", "course", "university_id"]
-    w_occ = Window.partitionBy(*key).orderBy("seq")
-    stored = old.withColumn("occ", F.row_number().over(w_occ))
-    kept = stored.join(counts, key).where(F.col("occ") <= F.col("n_rows")).select(*key, "seq")
+    # A merge never counts less than what is stored, so every stored row stays.
+    kept = old.select(*key, "seq")
     have = bridge_counts(old)
     extra = (counts.join(have, key, "left")
              .withColumn("missing", F.col("n_rows") - F.coalesce("n", F.lit(0)))
@@ -259,32 +252,30 @@ def expand_bridge(counts: DataFrame, old: DataFrame, new: DataFrame | None = Non
 # Summaries written back
 
 
-def summaries_by_course(courses: DataFrame, summary: Column) -> DataFrame:
-    """``(university_id, course, short_des)``: per course, ``summary`` of its highest-``seq`` row."""
-    return courses.groupBy("university_id", "course").agg(F.max_by(summary, F.col("seq")).alias("short_des"))
-
-
-def replace_partitions(catalog: str, table: str, df: DataFrame) -> None:
-    """Replace the partitions of every university present in ``df`` with its rows.
+def replace_partitions(catalog: str, frames: Mapping[str, DataFrame]) -> None:
+    """Replace the partitions of every university present in a table's frame with its rows.
 
-    Staged and validated first; partitions of universities absent from ``df`` are
-    not touched.
+    All tables are staged and validated before the first partition changes, so a
+    faulty table leaves the catalogue as it was. Partitions of universities absent
+    from a frame are not touched.
     """
-    spark = df.sparkSession
-    staged, path = stage(df, table)
-    validate(staged, table)
-    cols = [f.name for f in TABLES[table].fields]
-    (staged.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("university_id").parquet(table_dir(catalog, table)))
-    _remove_own(spark, path)
+    staged = {table: stage(df, table) for table, df in frames.items()}
+    for table, (rows, _) in staged.items():
+        validate(rows, table)
+    for table, (rows, path) in staged.items():
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("university_id").parquet(table_dir(catalog, table)))
+        _remove_own(rows.sparkSession, path)
 
 
 def merge_programs(new: DataFrame, old: DataFrame) -> DataFrame:
     """Merge a program snapshot: one row per ``(program, university_id)``; the new grade
     wins when it has one; stored programs keep their ``seq``, new ones follow in
-    ``pos`` order. Programs no longer listed stay."""
+    ``pos`` order. A program listed more than once counts where it comes first.
+    Programs no longer listed stay."""
     key = ["program", "university_id"]
-    j = (new.select(*key, F.col("grade").alias("new_grade"), "pos")
+    first = new.groupBy(*key).agg(F.min(F.struct("pos", "grade")).alias("first"))
+    j = (first.select(*key, F.col("first.grade").alias("new_grade"), "first.pos")
          .join(old.select(*key, F.col("grade").alias("old_grade"), "seq"), key, "full"))
     kept = j.where(F.col("seq").isNotNull())
     top = old.groupBy("university_id").agg(F.max("seq").alias("top"))

@@ -132,12 +132,3 @@ def write_report(spark: SparkSession, root: str, out_dir: str | None = None,
     """
     target = out_dir or f"{shared_dir(spark)}/reports"
     return report.write_reports(summarize_selection(spark, root, backend), target)
-
-
-def summaries_by_row(spark: SparkSession, root: str, backend: sm.Summarizer | None = None) -> DataFrame:
-    return sm.summarize_rows(_t(spark, root, "courses_info"), backend or sm.ExtractiveSummarizer())
-
-
-def requested_course_positions(spark: SparkSession, root: str) -> DataFrame:
-    """``select_courses`` rows reduced to ``(request_id, course, pos)``."""
-    return select_courses(spark, root).select("request_id", "course", F.col("pos"))

@@ -21,7 +21,7 @@ from curricula.operators import extract as X
 from curricula.operators.html import Selector, Step, extract_elements, select
 from curricula.schemas import PAGE_MARK
 from curricula.session import shared_dir
-from curricula.sources.tables import latest_fetch_ids, read_table
+from curricula.sources.tables import latest_fetch_ids, read_table, table_path
 
 # Selectors of the site layouts.
 LINK = select(Step("a", attrs=(("href", None),)))
@@ -90,23 +90,31 @@ def site_fetches(spark: SparkSession, root: str, university_id: int | None = Non
     return pages
 
 
-_INDEXES: dict[tuple[str, str], DataFrame] = {}
+_INDEXES: dict[str, tuple[tuple, DataFrame]] = {}
+
+
+def _crawl_state(spark: SparkSession, root: str) -> tuple:
+    """What changes when pages are stored: the table's files and its time of change."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(root, "site_pages"))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    files = read_table(spark, root, "site_pages").inputFiles()
+    return spark.sparkContext.applicationId, status.getModificationTime(), status.getLen(), hash(tuple(sorted(files)))
 
 
 def page_index(spark: SparkSession, root: str) -> DataFrame:
     """``(url, variant, page_id)`` of the latest good fetch of every stored URL.
 
     Link hops join to this narrow index. Deciding which fetches are good reads the
-    page bodies' NULL flags, so the index is built once per application and table
-    folder and checkpointed to the shared folder; every later hop reads the
-    checkpoint. The stored crawl is taken as fixed while an application runs.
+    page bodies' NULL flags, so the index is checkpointed to the shared folder and
+    every later hop reads it there, until the stored crawl changes.
     """
-    key = (spark.sparkContext.applicationId, root)
-    index = _INDEXES.get(key)
-    if index is None:
+    state = _crawl_state(spark, root)
+    built, index = _INDEXES.get(root, (None, None))
+    if built != state:
         shared_dir(spark)
         index = latest_fetch_ids(read_table(spark, root, "site_pages")).checkpoint()
-        _INDEXES[key] = index
+        _INDEXES[root] = state, index
     return index
 
 

@@ -59,8 +59,7 @@ def refresh_universities(spark: SparkSession, root: str, catalog: str, universit
         "programs_courses": store.expand_bridge(store.merge_bridge(new("programs_courses"), old("programs_courses")),
                                                 old("programs_courses"), new("programs_courses")),
     }
-    for table, df in merged.items():
-        store.replace_partitions(catalog, table, df)
+    store.replace_partitions(catalog, merged)
     after_rows = _table_counts(spark, catalog, ids, "n_after").collect()
     before = {(r["table_name"], r["university_id"]): r["n_before"] for r in before_rows}
     after = {(r["table_name"], r["university_id"]): r["n_after"] for r in after_rows}

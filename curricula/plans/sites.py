@@ -211,9 +211,11 @@ def ku_bundle(spark: SparkSession, root: str) -> Bundle:
                           _pos(F.col("page_index"), F.col("pos")).alias("pos"))
     programs = progs.select(*PROGRAM_COLS)
     structure = _follow(progs.withColumnRenamed("pos", "ppos"), spark, root, "structure_url")
-    links = P.dedupe_either_key(spark, root).withColumnRenamed("page_id", "target_page_id")
+    # Names that differ only in case are the same course, so they are lower-cased first.
+    named = P.filter_course_links(spark, root).withColumn("text", F.lower("text"))
+    links = D.dedupe_either_key(named, ["page_id"], "pos", "text", "abs_href").withColumnRenamed("page_id", "target_page_id")
     bridge_rows = structure.join(links, "target_page_id").select(
-        "program", F.lower("text").alias("course"), "abs_href",
+        "program", F.col("text").alias("course"), "abs_href",
         F.concat("ppos", F.array(F.col("pos").cast("bigint"))).alias("pos"))
     bridge = bridge_rows.select(*BRIDGE_COLS)
     texts = P.fallback_description(spark, root).select(F.col("page_id").alias("target_page_id"), "description")
@@ -382,8 +384,8 @@ def number_exports(staged: DataFrame, materialize: bool = True) -> DataFrame:
     the staged rows once before numbering; pass False when ``staged`` is already a
     cheap read of written rows.
     """
-    return number_rows(staged, ["table_name", "university_id"], ["pos", *EXPORT_COLS], "seq",
-                       materialize=materialize).select(*CATALOG_COLS)
+    order = ["pos", "program", "course", "grade", F.xxhash64("description")]
+    return number_rows(staged, ["table_name", "university_id"], order, "seq", materialize=materialize).select(*CATALOG_COLS)
 
 
 def staged_sites(spark: SparkSession, root: str, university_ids: Sequence[int]) -> DataFrame:

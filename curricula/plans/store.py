@@ -57,7 +57,7 @@ def apply_summaries(catalog: str, summaries: DataFrame) -> DataFrame:
     courses = store.read_catalog(spark, catalog, "courses_info")
     touched = summaries.select("university_id").distinct()
     updated = sm.apply_summaries(courses.join(touched, "university_id", "left_semi"), summaries)
-    store.replace_partitions(catalog, "courses_info", updated)
+    store.replace_partitions(catalog, {"courses_info": updated})
     return store.read_catalog(spark, catalog, "courses_info")
 
 
@@ -67,7 +67,7 @@ def store_course_snapshot(catalog: str, new: DataFrame) -> DataFrame:
     (unique keys, filled columns) before the partitions are replaced."""
     spark = new.sparkSession
     old = store.read_catalog(spark, catalog, "courses_info")
-    store.replace_partitions(catalog, "courses_info", store.merge_courses(new, old))
+    store.replace_partitions(catalog, {"courses_info": store.merge_courses(new, old)})
     return store.read_catalog(spark, catalog, "courses_info")
 
 

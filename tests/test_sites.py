@@ -9,7 +9,7 @@ from conftest import duck
 from curricula.operators import store
 from curricula.plans import pages as P
 from curricula.plans import refresh, sites
-from curricula.schemas import CATALOG_TABLES, SITE_PAGES
+from curricula.schemas import CATALOG_TABLES, SITE_PAGES, TABLES
 
 T0 = dt.datetime(2026, 9, 1)
 
@@ -254,3 +254,28 @@ def test_change_report_agrees_with_refresh(spark, data_dir):
             # Copies of a stored key collapse to one row; new keys are added.
             distinct = con.sql(f"SELECT count(DISTINCT ({keys[t]})) FROM {t} WHERE university_id = {uid}").fetchall()[0][0]
             assert r["n_after"] == distinct + changes[(uid, t)]["n_added"]
+
+
+def test_repeated_program_and_new_crawl(spark, scratch):
+    """A program on two listing pages counts once, and pages stored later in a session are found."""
+    listing = (4, "https://studies.ku.example/masters?page=1", '<a class="boxlink" href="https://studies.ku.example/msc-a/">MSc A</a>')
+    root = write_site(spark, scratch, KU_SITE + [listing])
+    missing = {r["abs_href"]: r["target_page_id"] for r in P.follow_links(spark, root).collect()}
+    assert missing["https://kurser.ku.example/course/3"] is None
+    names = spark.createDataFrame([(4, "Copenhagen")], "id bigint, university string")
+    names.write.parquet(f"{root}/university_info.parquet")
+    for table in CATALOG_TABLES:
+        spark.createDataFrame([], TABLES[table]).write.parquet(f"{root}/{table}.parquet")
+    catalog = store.init_catalog(spark, root, f"{scratch}/catalog")
+    refresh.refresh_catalog(spark, root, catalog=catalog)
+    assert rows(store.read_catalog(spark, catalog, "programs_info"), ["program", "seq"]) == [("msc a", 1), ("msc b", 2)]
+    write_site(spark, root, KU_SITE + [listing, (4, "https://kurser.ku.example/course/3", '<div id="course-content">Three</div>')])
+    found = {r["abs_href"]: r["target_page_id"] for r in P.follow_links(spark, root).collect()}
+    assert found["https://kurser.ku.example/course/3"] == len(KU_SITE) + 2
+
+
+def test_ku_names_that_differ_in_case_are_one_course(spark, scratch):
+    site = [KU_SITE[0], (4, "https://studies.ku.example/msc-a/programme-structure/",
+                         '<main><a href="https://kurser.ku.example/course/1">Ethics</a>'
+                         '<a href="https://kurser.ku.example/course/2">ETHICS</a></main>')]
+    assert rows(sites.ku_bundle(spark, write_site(spark, scratch, site))["bridge"], ["program", "course"]) == [("msc a", "ethics")]
