@@ -62,6 +62,7 @@ TABLES: dict[str, T.StructType] = {
     "courses_info": COURSES_INFO,
     "programs_courses": PROGRAMS_COURSES,
     "site_pages": SITE_PAGES,
+    "curriculum_pages": SITE_PAGES,
     "summary_requests": SUMMARY_REQUESTS,
     "registrations": REGISTRATIONS,
 }
