@@ -36,6 +36,14 @@ DTU_STOP_HEADINGS = ["Remarks", "CourseLiterature", "Last updated"]
 AU_PROGRAM_TAGS = ["(en)", "(da/en)", "(erasmus mundus)", "(herning)", "(eur-organic)", "(imabee)",
                    "(double-degree)", "(double degree)", "(msc in engineering)", ", msc", ", cand.merc."]
 
+# University 3 programs whose study diagram is read in its first variant only.
+AU_ONE_VARIANT_PROGRAMS = [
+    "business intelligence", "finance", "marketing", "business-to-business marketing and purchasing",
+    "information management", "commercial and retail management", "finance and international business",
+    "innovation management and business development", "international business", "international business development",
+    "international economic consulting", "management accounting and control", "operations and supply chain analytics",
+    "strategic communication", "strategy, organisation and leadership", "intercultural studies"]
+
 # University 3 programs left out of the catalogue, compared with the cleaned name, and the
 # marker of programs taught only in Danish, tested on the lower-cased name.
 AU_BLOCKED_PROGRAMS = ["public policy", "visual anthropology",
@@ -119,3 +127,6 @@ CBS_INLINE_DROPPED = ["electives"]
 # University 4 link that names a program's specialisations.
 KU_SPECIALISATION_TEXT = "Specialisations"
 KU_SPECIALISATION_URL_MARK = "specialisation"
+
+# University 1 URL markers of a program's grade.
+ITU_GRADE_MARKERS = [("msc-program", "msc"), ("bsc-program", "bsc")]

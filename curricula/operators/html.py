@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from curricula.schemas import ELEMENTS, PAGE_MARK
+from curricula.schemas import LAYOUT_ELEMENTS, PAGE_MARK
 
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
                        "param", "source", "track", "wbr"})
@@ -76,19 +76,21 @@ class Selector:
     """A descendant chain of steps; the last one matches the emitted element.
 
     ``nodes`` asks for the element's text-node list as well as its text; ``scope``
-    names the step whose matching ancestors are reported in ``scopes``.
+    names the step whose matching ancestors are reported in ``scopes``. With ``after``,
+    only the first match behind each match of that other selector is emitted.
     """
     steps: tuple[Step, ...]
     nodes: bool = False
     scope: int = 0
+    after: "Selector | None" = None
     scoped: bool = field(default=False)
 
     def __post_init__(self):
         object.__setattr__(self, "scoped", len(self.steps) > 1)
 
 
-def select(*steps: Step, nodes: bool = False, scope: int = 0) -> Selector:
-    return Selector(tuple(steps), nodes=nodes, scope=scope)
+def select(*steps: Step, nodes: bool = False, scope: int = 0, after: Selector | None = None) -> Selector:
+    return Selector(tuple(steps), nodes=nodes, scope=scope, after=after)
 
 
 class _Open:
@@ -110,11 +112,14 @@ class _PageParser(HTMLParser):
         self.active: list[dict] = []
         self.count = 0
         self.in_run = False  # the last thing read was character data
+        self.due: set[Selector] = set()  # selectors whose next match follows what they wait for
         self.rows: list[dict] = []
 
     def _match(self, tag: str, attrs: dict) -> list[dict]:
-        found = []
+        found, matched = [], set()
         for name, sel in self.selectors:
+            if sel.after is not None and sel not in self.due:
+                continue
             steps = sel.steps
             if not steps[-1].matches(tag, attrs):
                 continue
@@ -130,6 +135,7 @@ class _PageParser(HTMLParser):
                 if i >= 0:
                     continue
                 scopes.reverse()
+            matched.add(sel)
             href = attrs.get("href")
             abs_href = None
             if href is not None:
@@ -141,6 +147,9 @@ class _PageParser(HTMLParser):
                           "tag": tag, "attrs": {k: v for k, v in attrs.items() if v is not None},
                           "abs_href": abs_href, "_text": [], "_nodes": [] if sel.nodes else None,
                           "scopes": scopes if sel.scoped else None})
+        if matched:
+            self.due -= matched
+            self.due |= {sel for _, sel in self.selectors if sel.after in matched}
         return found
 
     def _finish(self, record: dict, stop: int) -> None:
@@ -229,22 +238,23 @@ def parse_page(page_id: int, url: str | None, html: str | None,
     return parser.finish()
 
 
-_COLUMNS = [f.name for f in ELEMENTS.fields]
+_COLUMNS = [f.name for f in LAYOUT_ELEMENTS.fields]
 
 
-def _parse_batches(selectors: list[tuple[str, Selector]]):
+def _parse_batches(layouts: dict[str, Mapping[str, Selector]]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows: list[dict] = []
-            for page_id, url, variant, fetched, html in zip(batch["page_id"], batch["url"], batch["variant"],
-                                                            batch["fetched_at"], batch["html"]):
+            for page_id, url, variant, fetched, html, wanted in zip(batch["page_id"], batch["url"], batch["variant"],
+                                                                    batch["fetched_at"], batch["html"], batch["layouts"]):
                 if html is None:
                     continue
                 ident = {"url": url, "variant": None if pd.isna(variant) else int(variant), "fetched_at": fetched}
-                rows.append({"page_id": int(page_id), "selector": PAGE_MARK, "start": -1, "stop": -1, "tag": None,
-                             "attrs": None, "abs_href": None, "text": None, "nodes": None, "scopes": None,
-                             **ident})
+                rows += [{**dict.fromkeys(_COLUMNS), "page_id": int(page_id), "layout": layout, "selector": PAGE_MARK,
+                          "start": -1, "stop": -1, **ident} for layout in wanted]
+                selectors = [((layout, name), sel) for layout in wanted for name, sel in layouts[layout].items()]
                 for row in parse_page(int(page_id), url, html, selectors):
+                    row["layout"], row["selector"] = row["selector"]
                     row.update(ident)
                     rows.append(row)
                 if len(rows) >= ROWS_PER_FRAME:
@@ -272,6 +282,21 @@ def ship_package(spark: SparkSession) -> None:
     sc._curricula_shipped = True
 
 
+def extract_layouts(pages: DataFrame, layouts: Mapping[str, Mapping[str, Selector]]) -> DataFrame:
+    """Element rows of pages of several layouts, with a ``layout`` column.
+
+    ``pages`` has a column ``layouts`` with the names of the layouts to read on each page.
+    A page is parsed once however many there are.
+    """
+    ship_package(pages.sparkSession)
+    cols = set(pages.columns)
+    todo = pages.select("page_id", "url",
+                        F.col("variant") if "variant" in cols else F.lit(0).alias("variant"),
+                        F.col("fetched_at") if "fetched_at" in cols else F.lit(None).cast("timestamp").alias("fetched_at"),
+                        "html", "layouts")
+    return todo.mapInPandas(_parse_batches(dict(layouts)), LAYOUT_ELEMENTS)
+
+
 def extract_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
     """Rows of every element of ``pages`` that matches a named selector.
 
@@ -283,11 +308,4 @@ def extract_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> Dat
     filters do not pass through the Python stage. Pages are parsed where they are
     read, so their bodies never shuffle.
     """
-    spark = pages.sparkSession
-    ship_package(spark)
-    cols = set(pages.columns)
-    todo = pages.select("page_id", "url",
-                        F.col("variant") if "variant" in cols else F.lit(0).alias("variant"),
-                        F.col("fetched_at") if "fetched_at" in cols else F.lit(None).cast("timestamp").alias("fetched_at"),
-                        "html")
-    return todo.mapInPandas(_parse_batches(list(selectors.items())), ELEMENTS)
+    return extract_layouts(pages.withColumn("layouts", F.array(F.lit("page"))), {"page": selectors}).drop("layout")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from curricula.operators import dedupe as D
 from curricula.operators import extract as X
 from curricula.operators.html import Step, select
 from curricula.plans import pages as P
+from curricula.schemas import PAGE_MARK
 from curricula.session import shared_dir
 from curricula.sources.tables import read_table, successful_fetches
 
@@ -25,6 +28,14 @@ KU_STRUCTURE_PROGRAMS = ("global health",)
 KU_PROGRAMS_WITHOUT_COURSES = ("it and cognition", "anthropology")
 KU_SPECIALISATIONS = "specialisations/"
 
+SDU_BODY_LINK = select(Step("div", id="article__body__main"), Step("a", attrs=(("href", None),)))
+SDU_COLUMN_LINK = select(Step("div", classes=("large-12", "columns")), Step("a", attrs=(("href", None),)))
+SDU_FURTHER_LINK = select(Step("div", classes=("link-list",)), Step("a", attrs=(("href", None),)))
+SDU_NEXT_PERIOD = "/naeste_periode"
+
+# The listing page of each site's programs.
+LISTINGS = ("itu_listing", "dtu_listing", "au_listing", "ku_listing", "sdu_listing", "cbs_listing")
+
 
 def missing_pages(spark: SparkSession, root: str) -> DataFrame:
     """``url, n_links, n_pages, last_status`` of linked pages that were never fetched well.
@@ -85,3 +96,112 @@ def ku_curricula(spark: SparkSession, root: str) -> DataFrame:
     order = Window.partitionBy(*key).orderBy("place")
     return (D.dedupe_either_key(found, key, "place", "course", "url")
             .select(*key, (F.row_number().over(order) - 1).cast("int").alias("pos"), "course", "url"))
+
+
+def aarhus_curricula(spark: SparkSession, root: str) -> DataFrame:
+    """``program, program_url, pos, course, url`` of every University 3 program's courses.
+
+    A study diagram has a variant for each option; a link is dropped if both its name and
+    its URL were seen earlier in any of them. Some programs count in their first variant only.
+    """
+    shared_dir(spark)
+    fetches = read_table(spark, root, "curriculum_pages").where("university_id = 3")
+    elements = P.parse(fetches, {"block": P.AU_PROGRAM_BLOCK, "link": P.AU_PROGRAM_LINK, "course": P.AU_DIAGRAM_LINK}).checkpoint()
+    listing = F.coalesce(F.regexp_extract("url", "page=([0-9]+)", 1).try_cast("bigint"), F.lit(0))
+    programs = (P.au_programs(elements)
+                .where(~F.col("name").isin(R.AU_BLOCKED_PROGRAMS) & ~F.col("name").contains(R.AU_DANISH_ONLY))
+                .select(F.col("name").alias("program"), F.col("abs_href").alias("program_url"), listing.alias("listing"), "pos"))
+    programs = (D.dedupe_first(programs.where("program_url is not null"), [], ["program_url"], ["listing", "pos"])
+                .select("program", "program_url", F.concat("program_url", F.lit(P.AU_DIAGRAM_SUFFIX.lstrip("/"))).alias("url")))
+    links = (P.au_diagram_links(elements, "course").join(programs, "url")
+             .where((F.col("variant") == 0) | ~F.col("program").isin(R.AU_ONE_VARIANT_PROGRAMS)))
+    order = Window.partitionBy("program_url").orderBy("variant", "pos")
+    return (D.dedupe_both_seen(links, ["program_url"], ["variant", "pos"], "name", "href")
+            .select("program", "program_url", (F.row_number().over(order) - 1).cast("int").alias("pos"),
+                    F.col("name").alias("course"), F.col("href").alias("url")))
+
+
+def sdu_curricula(spark: SparkSession, root: str) -> DataFrame:
+    """``program, program_url, pos, course, url`` of every University 5 program's courses.
+
+    A program's menu leads to a page with links to its course tables, or to a timetable
+    that has a second table for the next period. Tables count in link order, and a course
+    is kept only if neither its name nor its URL was kept before for the program. Every
+    page is parsed once; the element rows are checkpointed for the hops.
+    """
+    shared_dir(spark)
+    fetches = read_table(spark, root, "curriculum_pages").where("university_id = 5")
+    elements = P.parse(fetches, {"listed": P.SDU_LIST_LINK, "menu": P.SDU_MENU_LINK, "body": SDU_BODY_LINK, "column": SDU_COLUMN_LINK,
+                                 "further": SDU_FURTHER_LINK, "row": P.SDU_ROW, "cell": P.SDU_CELL}).checkpoint()
+    index = P.pages_of(elements)
+    tables_of_body, timetable, structure = R.SDU_LAYOUTS
+    key = ["program", "program_url", "layout"]
+
+    def links(selector: str) -> DataFrame:
+        return (X.of(elements, selector).where("abs_href is not null")
+                .select("page_id", "start", T.collapse_spaces(F.lower("text")).alias("text"), F.col("abs_href").alias("url")))
+
+    def first(found: DataFrame) -> DataFrame:
+        return found.groupBy("page_id").agg(F.min_by("url", "start").alias("url"))
+
+    def follow(rows: DataFrame, url: str = "url") -> DataFrame:
+        """``rows`` with the ``page_id`` of the stored page at ``url``; others go."""
+        return (P.attach_targets(rows.drop("page_id"), index, url).where("target_page_id is not null")
+                .withColumnRenamed("target_page_id", "page_id"))
+
+    programs = links("listed").select(T.canonical_degree_name(F.col("text")).alias("program"), F.col("url").alias("program_url")).distinct()
+    layouts = P.menu_layouts(elements)
+    menu = first(links("menu").join(layouts, "page_id").where(F.col("text").contains(F.col("layout"))))
+    reached = follow(follow(programs, "program_url").join(layouts, "page_id").join(menu, "page_id")).select(*key, "page_id")
+    hop = first(links("further").where(F.col("text").contains("course descriptions")))
+    moved = reached.where(F.col("layout") == structure).join(hop, "page_id", "left")
+    bodies = (reached.where(F.col("layout") == tables_of_body)
+              .union(moved.where("url is null").select(*key, "page_id"))
+              .union(follow(moved.where("url is not null")).select(*key, "page_id")))
+    tables = bodies.join(links("body").where(F.col("text").contains("course")), "page_id").select(*key, F.col("start").alias("step"), "url")
+    periods = F.posexplode(F.array("url", F.concat("url", F.lit(SDU_NEXT_PERIOD)))).alias("step", "url")
+    tables = follow(tables.union(reached.where(F.col("layout") == timetable).join(first(links("column")), "page_id").select(*key, periods)))
+
+    rows = (X.table_rows(elements, "row", "cell", 3).withColumn("structured", F.lit(False))
+            .union(X.table_rows(elements, "row", "cell", 2).withColumn("structured", F.lit(True)))
+            .where("course is not null and url is not null").withColumn("course", T.py_strip(F.col("course"))))
+    found = (tables.drop("url").withColumn("structured", F.col("layout") == structure).join(rows, ["page_id", "structured"])
+             .select("program", "program_url", F.struct("step", "pos").alias("place"), "course", "url"))
+    order = Window.partitionBy("program", "program_url").orderBy("place")
+    return (D.dedupe_either_key(found, ["program", "program_url"], "place", "course", "url")
+            .select("program", "program_url", (F.row_number().over(order) - 1).cast("int").alias("pos"), "course", "url"))
+
+
+def listed_programs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ``university_id, program`` that the sites' listings name now."""
+    parsed = P.parse_layouts(spark, root, LISTINGS)
+    itu, au, ku, cbs = [P.elements_of(spark, root, f"{site}_listing", parsed) for site in ("itu", "au", "ku", "cbs")]
+    dtu_labels = P.dtu_banner_labels(spark, root, parsed)
+    names = {
+        1: P.itu_programs(itu).select("program"),
+        2: dtu_labels.select(T.prefixed_program(T.grade_from_url(F.col("abs_href"), R.DTU_GRADE_MARKERS), F.col("label"))),
+        3: P.au_programs(au).select("name"),
+        4: P.ku_programs(ku).select("program"),
+        5: P.union_listings(spark, root, parsed).select(T.canonical_degree_name(F.col("name"))),
+        6: cbs.where(F.col("selector") != PAGE_MARK).select(T.program_from_url(F.col("attrs")["href"])),
+    }
+    found = [df.toDF("program").select(F.lit(uid).cast("bigint").alias("university_id"), T.py_strip(F.col("program")).alias("program"))
+             for uid, df in names.items()]
+    return reduce(DataFrame.union, found).where("program is not null").distinct()
+
+
+def discontinued_programs(spark: SparkSession, root: str) -> DataFrame:
+    """``university_id, program, n_orphans`` of stored programs that their site no longer lists.
+
+    ``n_orphans`` counts the program's courses that no listed program has. A site without
+    any listed program was not crawled, so its programs are not reported.
+    """
+    shared_dir(spark)
+    key = ["university_id", "program"]
+    listed = listed_programs(spark, root).checkpoint()
+    gone = (read_table(spark, root, "programs_info").select(*key).where("program is not null").distinct()
+            .join(listed.select("university_id").distinct(), "university_id", "left_semi").join(listed, key, "left_anti"))
+    bridge = read_table(spark, root, "programs_courses").select(*key, "course").where("course is not null").distinct()
+    taught = bridge.join(listed, key, "left_semi").select("university_id", "course").distinct()
+    orphans = bridge.join(taught, ["university_id", "course"], "left_anti").groupBy(*key).agg(F.count("*").alias("n"))
+    return gone.join(orphans, key, "left").select(*key, F.coalesce("n", F.lit(0)).alias("n_orphans"))

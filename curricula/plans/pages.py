@@ -5,11 +5,17 @@ filters reach the Parquet scan), parses only the successful fetches with the
 selectors it needs, and keeps the elements of the latest fetch per URL and variant
 with a window over the narrow element rows, so page bodies are read once and never
 shuffled. The rest is native DataFrame work on element rows.
+
+What each kind of page holds is listed in ``LAYOUTS``. Jobs take ``parsed``, the written
+element rows of a whole site (``parse_site``): a site recipe parses its pages once and
+runs all of its steps on those rows. Without it a job parses the pages it needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +24,8 @@ from curricula.functions import rules as R
 from curricula.functions import text as T
 from curricula.operators import dedupe as D
 from curricula.operators import extract as X
-from curricula.operators.html import Selector, Step, extract_elements, select
-from curricula.schemas import PAGE_MARK
+from curricula.operators.html import Selector, Step, extract_elements, extract_layouts, select
+from curricula.schemas import LAYOUT_ELEMENTS, PAGE_MARK
 from curricula.session import shared_dir
 from curricula.sources.tables import latest_fetch_ids, read_table, table_path
 
@@ -48,6 +54,13 @@ ITU_LANGUAGE = select(Step(classes=("col-sm-12", "cb-icon", "cb-language")))
 ITU_PROGRAMME = select(Step(classes=("col-sm-12", "cb-icon", "cb-studyprogramme")))
 ITU_DETAIL = select(Step("a", classes=("btn", "btn-secondary", "btn-sm")))
 ITU_TEXT = select(Step("div", class_attr="col-md-8 cb-content"), nodes=True)
+ITU_PROGRAM_BLOCK = select(Step("div", class_attr="col-sm-12 highlight"))
+ITU_PROGRAM_BLOCK_LINK = select(Step("div", class_attr="col-sm-12 highlight"), Step("a"))
+AU_TEXT = select(Step("div", classes=("au_coursecatalog_middle",)), nodes=True)
+SDU_LABEL = select(Step("h2", classes=("base-hover-class",)))
+SDU_BLOCK = select(Step("div"), nodes=True, after=SDU_LABEL)
+CBS_GRADUATE_LINK = select(Step("div", classes=("field-cbs-graduate-body",)), Step("p"), Step("a"))
+CBS_RULES_LINK = select(Step("tbody"), Step("td"), Step("a"))
 AU_PROGRAM_BLOCK = select(Step("div", class_attr="csc-frame au_collapsible"))
 AU_PROGRAM_LINK = select(Step("div", class_attr="csc-frame au_collapsible"), Step("a"))
 AU_DIAGRAM_LINK = select(Step("div", class_attr="study-diagramme list show-for-small-only"),
@@ -57,12 +70,12 @@ AU_RESULT_ITEM = select(Step("div", classes=("cc-listresult",)), Step("li"))
 AU_RESULT_LINK = select(Step("div", classes=("cc-listresult",)), Step("a"))
 
 # URL shapes of the page kinds.
-KU_COURSE_PAGE = "/course/"
+COURSE_PAGE = "/course/"
 KU_STRUCTURE_SUFFIX = "programme-structure/"
-DTU_COURSE_PAGE = "/course/"
 DTU_PROGRAM_PAGE = "/education/1"
 DTU_LISTING = "/education?page="
 ITU_PROGRAM_PAGE = "/programmes/x/"
+ITU_LISTING = "/programmes?page="
 ITU_CATALOGUE = "catalogue?period="
 AU_DIAGRAM_SUFFIX = "/study-diagram/"
 AU_SEARCH = "search?q="
@@ -73,6 +86,55 @@ SDU_PROGRAM_PAGE = "/en/programmes/"
 SDU_COURSES_SUFFIX = "/courses"
 CBS_LISTING = "/en/study?page="
 CBS_CATALOGUE_HOST = "catalogue.cbs.example"
+CBS_RULES_HOST = "rules.cbs.example"
+CBS_PROGRAM_PAGE = "/en/study/x/"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Pages of one university whose URL fits ``url``, and the elements to read from them."""
+
+    university_id: int
+    url: Callable[[Column], Column]
+    selectors: Mapping[str, Selector]
+
+
+KU_CONTAINERS = {"content": KU_CONTENT, "description": KU_DESCRIPTION}
+CBS_LABELS = {"label": CBS_LABEL, "value": CBS_VALUE}
+
+
+def _cbs_course(url: Column) -> Column:
+    return ~url.contains(CBS_PROGRAM_PAGE) & ~url.contains(CBS_LISTING) & ~url.contains(CBS_RULES_HOST)
+
+
+LAYOUTS = {
+    "itu_listing": Layout(1, lambda u: u.contains(ITU_LISTING), {"block": ITU_PROGRAM_BLOCK, "a": ITU_PROGRAM_BLOCK_LINK}),
+    "itu_cards": Layout(1, lambda u: u.contains(ITU_CATALOGUE),
+                        {"title": ITU_TITLE, "language": ITU_LANGUAGE, "programme": ITU_PROGRAMME, "link": ITU_DETAIL}),
+    "itu_program": Layout(1, lambda u: u.contains(ITU_PROGRAM_PAGE), {"strong": ITU_STRONG}),
+    "itu_course": Layout(1, lambda u: u.contains(COURSE_PAGE), {"text": ITU_TEXT}),
+    "dtu_listing": Layout(2, lambda u: u.contains(DTU_LISTING), {"banner": DTU_BANNER_LINK}),
+    "dtu_program": Layout(2, lambda u: u.contains(DTU_PROGRAM_PAGE), {"code": DTU_CODE}),
+    "dtu_course": Layout(2, lambda u: u.contains(COURSE_PAGE), {"title": DTU_TITLE, "box": DTU_BOX}),
+    "au_listing": Layout(3, lambda u: u.contains(AU_LISTING), {"block": AU_PROGRAM_BLOCK, "link": AU_PROGRAM_LINK}),
+    "au_diagram": Layout(3, lambda u: u.endswith(AU_DIAGRAM_SUFFIX), {"link": AU_DIAGRAM_LINK}),
+    "au_search": Layout(3, lambda u: u.contains(AU_SEARCH), {"result": AU_RESULT, "item": AU_RESULT_ITEM, "a": AU_RESULT_LINK}),
+    "au_course": Layout(3, lambda u: u.contains(COURSE_PAGE), {"text": AU_TEXT}),
+    "ku_listing": Layout(4, lambda u: u.contains(KU_LISTING), {"box": KU_BOXLINK}),
+    "ku_structure": Layout(4, lambda u: u.endswith(KU_STRUCTURE_SUFFIX), {"link": LINK}),
+    "ku_course": Layout(4, lambda u: u.contains(COURSE_PAGE), {**KU_CONTAINERS, "fallback": KU_LIST_LINK}),
+    "sdu_listing": Layout(5, lambda u: u.contains(SDU_LISTING), {"link": LINK, "listed": SDU_LIST_LINK}),
+    "sdu_program": Layout(5, lambda u: u.contains(SDU_PROGRAM_PAGE) & ~u.endswith(SDU_COURSES_SUFFIX) & ~u.contains("page="),
+                          {"menu": SDU_MENU_LINK}),
+    "sdu_table": Layout(5, lambda u: u.endswith(SDU_COURSES_SUFFIX), {"row": SDU_ROW, "cell": SDU_CELL}),
+    "sdu_course": Layout(5, lambda u: u.contains("/kdb/"), {"label": SDU_LABEL, "block": SDU_BLOCK}),
+    "cbs_listing": Layout(6, lambda u: u.contains(CBS_LISTING), {"bachelor": CBS_BACHELOR_LINK, "master": CBS_MASTER_LINK}),
+    "cbs_program": Layout(6, lambda u: u.contains(CBS_PROGRAM_PAGE),
+                          {"rules": CBS_GRADUATE_LINK, "course": CBS_RULES_LINK, "block": CBS_BLOCK}),
+    "cbs_rules": Layout(6, lambda u: u.contains(CBS_RULES_HOST), {"course": CBS_RULES_LINK}),
+    "cbs_course": Layout(6, lambda u: _cbs_course(u) & ~u.contains(R.KU_COURSE_HOST_MARK), CBS_LABELS),
+    "cbs_ku_course": Layout(6, lambda u: _cbs_course(u) & u.contains(R.KU_COURSE_HOST_MARK), KU_CONTAINERS),
+}
 
 
 # ---------------------------------------------------------------------------
@@ -143,12 +205,40 @@ def latest_of(fetches: DataFrame) -> DataFrame:
     return latest_fetch_ids(fetches).select("page_id", "url", "variant")
 
 
-def _url_has(*parts: str) -> Column:
-    cond = None
-    for p in parts:
-        c = F.col("url").contains(p)
-        cond = c if cond is None else cond & c
-    return cond
+def parse_layouts(spark: SparkSession, root: str, layouts: Sequence[str]) -> DataFrame:
+    """Element rows of the named layouts, written to the shared folder by ``layout``.
+
+    Every page body is read and parsed once. The latest good fetch of each URL and variant
+    is then found among the marker rows alone, and the rows of other fetches are left out.
+    """
+    folder = f"{shared_dir(spark)}/elements-{uuid.uuid4().hex}"
+    chosen = {name: LAYOUTS[name] for name in layouts}
+    names = F.array_compact(F.array(*[F.when((F.col("university_id") == x.university_id) & x.url(F.col("url")), F.lit(name))
+                                      for name, x in chosen.items()]))
+    fetches = (site_fetches(spark, root).where(F.col("university_id").isin({x.university_id for x in chosen.values()}))
+               .where(F.col("status") == 200).withColumn("layouts", names).where(F.size("layouts") > 0))
+    extract_layouts(fetches, {name: x.selectors for name, x in chosen.items()}).write.parquet(f"{folder}/read")
+    rows = spark.read.schema(LAYOUT_ELEMENTS).parquet(f"{folder}/read")
+    key = ["layout", "url", "variant", "fetched_at", "page_id"]
+    latest = (rows.where(F.col("selector") == PAGE_MARK).groupBy("layout", "url", "variant")
+              .agg(F.max(F.struct("fetched_at", "page_id")).alias("k"))
+              .select("layout", "url", "variant", "k.*").toDF(*[f"latest_{c}" for c in key]))
+    same = [F.col(c).eqNullSafe(F.col(f"latest_{c}")) for c in key]
+    rows.join(latest, same, "left_semi").write.partitionBy("layout").parquet(f"{folder}/latest")
+    return spark.read.schema(LAYOUT_ELEMENTS).parquet(f"{folder}/latest")
+
+
+def parse_site(spark: SparkSession, root: str, university_id: int) -> DataFrame:
+    """Written element rows of all layouts of a site."""
+    return parse_layouts(spark, root, [name for name, x in LAYOUTS.items() if x.university_id == university_id])
+
+
+def elements_of(spark: SparkSession, root: str, layout: str, parsed: DataFrame | None = None) -> DataFrame:
+    """Element rows of one layout: from ``parsed`` if given, else parsed from the stored pages."""
+    if parsed is not None:
+        return parsed.where(F.col("layout") == layout).drop("layout")
+    known = LAYOUTS[layout]
+    return parse(site_fetches(spark, root, known.university_id, known.url(F.col("url"))), known.selectors)
 
 
 # ---------------------------------------------------------------------------
@@ -199,22 +289,14 @@ def ku_container_text(elements: DataFrame) -> DataFrame:
             .select("page_id", "url", F.concat("c", "d").alias("description")))
 
 
-KU_CONTAINERS = {"content": KU_CONTENT, "description": KU_DESCRIPTION}
-
-
 def container_text(spark: SparkSession, root: str) -> DataFrame:
     """University 4 course pages with their container text (NULL if a container is missing)."""
-    fetches = site_fetches(spark, root, 4, _url_has(KU_COURSE_PAGE))
-    return ku_container_text(parse(fetches, KU_CONTAINERS))
-
-
-def ku_structure_fetches(spark: SparkSession, root: str) -> DataFrame:
-    return site_fetches(spark, root, 4, F.col("url").endswith(KU_STRUCTURE_SUFFIX))
+    return ku_container_text(elements_of(spark, root, "ku_course"))
 
 
 def has_specialisations(spark: SparkSession, root: str) -> DataFrame:
     """Whether each University 4 programme-structure page points to specialisations."""
-    els = parse(ku_structure_fetches(spark, root), {"link": LINK})
+    els = elements_of(spark, root, "ku_structure")
     text = T.collapse_spaces(F.col("text"))
     hit = (F.col("selector") == "link") & ((text == R.KU_SPECIALISATION_TEXT)
                                            | F.col("abs_href").contains(R.KU_SPECIALISATION_URL_MARK))
@@ -231,9 +313,9 @@ def course_links(links: DataFrame) -> DataFrame:
             .select("page_id", "pos", "text", "abs_href"))
 
 
-def filter_course_links(spark: SparkSession, root: str) -> DataFrame:
+def filter_course_links(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Links of University 4 programme-structure pages that point to single courses."""
-    return course_links(links_of(ku_structure_fetches(spark, root)))
+    return course_links(X.links(elements_of(spark, root, "ku_structure", parsed)))
 
 
 def attach_targets(rows: DataFrame, index: DataFrame, url_col: str = "abs_href") -> DataFrame:
@@ -254,7 +336,7 @@ def follow_links(spark: SparkSession, root: str) -> DataFrame:
 
 def ku_course_texts(spark: SparkSession, root: str) -> DataFrame:
     """Container text of every stored page on the University 4 course host."""
-    fetches = site_fetches(spark, root, None, _url_has(R.KU_COURSE_HOST_MARK))
+    fetches = site_fetches(spark, root, None, F.col("url").contains(R.KU_COURSE_HOST_MARK))
     return ku_container_text(parse(fetches, KU_CONTAINERS))
 
 
@@ -270,10 +352,14 @@ def flag_failures(spark: SparkSession, root: str) -> DataFrame:
                     .otherwise(F.lit("no_containers")).alias("error"))
 
 
-def fallback_description(spark: SparkSession, root: str) -> DataFrame:
-    """University 4 course text, with one hop through the page's last list link if needed."""
-    fetches = site_fetches(spark, root, 4, _url_has(KU_COURSE_PAGE))
-    elements = parse(fetches, {**KU_CONTAINERS, "fallback": KU_LIST_LINK})
+def fallback_description(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+    """University 4 course text, with one hop through the page's last list link if needed.
+
+    Course pages link to other course pages, so the hop joins the parsed pages to
+    themselves. A single job also reads the few targets that are other pages; on the
+    rows of a site's own recipe such a target gives no text.
+    """
+    elements = elements_of(spark, root, "ku_course", parsed)
     sel = F.col("selector")
     joined = X.joined_nodes(F.col("nodes"))
     own = (elements.groupBy("page_id")
@@ -283,13 +369,17 @@ def fallback_description(spark: SparkSession, root: str) -> DataFrame:
                 .alias("hop_url"))
            .where(F.col("url").isNotNull())
            .select("page_id", F.concat("c", "d").alias("description"), "hop_url"))
+    if parsed is None:
+        shared_dir(spark)
+        own = own.checkpoint()
     missing = own.where(F.col("description").isNull() & F.col("hop_url").isNotNull()).select("page_id", "hop_url")
     hops = attach_targets(missing, page_index(spark, root), "hop_url").where(F.col("target_page_id").isNotNull())
-    target_pages = read_table(spark, root, "site_pages").join(
-        hops.select(F.col("target_page_id").alias("page_id")).distinct(), "page_id", "left_semi")
-    target_texts = ku_container_text(extract_elements(target_pages, KU_CONTAINERS))
-    hopped = hops.join(target_texts.withColumnRenamed("page_id", "target_page_id")
-                       .withColumnRenamed("description", "hop_description"), "target_page_id", "left")
+    texts = own.select(F.col("page_id").alias("target_page_id"), F.col("description").alias("hop_description"))
+    if parsed is None:
+        others = hops.select(F.col("target_page_id").alias("page_id")).distinct().join(own, "page_id", "left_anti")
+        pages = read_table(spark, root, "site_pages").join(others, "page_id", "left_semi")
+        texts = texts.union(ku_container_text(extract_elements(pages, KU_CONTAINERS)).select("page_id", "description"))
+    hopped = hops.join(texts, "target_page_id", "left")
     return (own.drop("hop_url").join(hopped.select("page_id", "target_page_id", "hop_description"), "page_id", "left")
             .select("page_id", F.coalesce("description", "hop_description").alias("description"),
                     F.when(F.col("description").isNull(), F.col("target_page_id")).alias("via_page_id")))
@@ -302,9 +392,12 @@ def dedupe_either_key(spark: SparkSession, root: str) -> DataFrame:
 
 def derive_urls(spark: SparkSession, root: str) -> DataFrame:
     """University 4 program links with their programme-structure URL."""
-    fetches = site_fetches(spark, root, 4, _url_has(KU_LISTING))
-    links = X.numbered(parse(fetches, {"box": KU_BOXLINK}), "box")
-    return links.select("page_id", "pos", F.lower("text").alias("program"),
+    return ku_programs(elements_of(spark, root, "ku_listing")).drop("url")
+
+
+def ku_programs(elements: DataFrame) -> DataFrame:
+    links = X.numbered(elements, "box")
+    return links.select("page_id", "url", "pos", F.lower("text").alias("program"),
                         T.structure_url(F.col("abs_href")).alias("structure_url"))
 
 
@@ -313,7 +406,7 @@ def derive_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dtu_course_sections(elements: DataFrame) -> DataFrame:
-    """``(page_id, course, description)`` of every parsed University 2 course page, in one
+    """``(page_id, url, course, description)`` of every parsed University 2 course page, in one
     aggregation: the first title, and the kept sections of the second box."""
     boxes = F.array_sort(F.collect_list(F.when(F.col("selector") == "box", F.struct("start", "nodes"))))
     second = F.get(boxes, 1)["nodes"]
@@ -321,7 +414,7 @@ def dtu_course_sections(elements: DataFrame) -> DataFrame:
             .agg(_page_url().alias("url"), _first("title", T.dtu_course_title(F.col("text"))).alias("course"),
                  second.alias("nodes"))
             .where(F.col("url").isNotNull())
-            .select("page_id", "course",
+            .select("page_id", "url", "course",
                     F.when(F.col("nodes").isNotNull(),
                            X.section_text(F.col("nodes"), R.DTU_KEEP_HEADINGS, R.DTU_STOP_HEADINGS, " "))
                     .alias("description")))
@@ -329,27 +422,24 @@ def dtu_course_sections(elements: DataFrame) -> DataFrame:
 
 def section_text(spark: SparkSession, root: str) -> DataFrame:
     """University 2 course pages: title and the text of the kept sections."""
-    fetches = site_fetches(spark, root, 2, _url_has(DTU_COURSE_PAGE))
-    return dtu_course_sections(parse(fetches, {"title": DTU_TITLE, "box": DTU_BOX}))
+    return dtu_course_sections(elements_of(spark, root, "dtu_course")).drop("url")
 
 
-def dtu_codes(spark: SparkSession, root: str) -> DataFrame:
+def dtu_codes(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Course-code anchors of University 2 program pages, ``pos`` in document order."""
-    fetches = site_fetches(spark, root, 2, _url_has(DTU_PROGRAM_PAGE))
-    return X.numbered(parse(fetches, {"code": DTU_CODE}), "code").select(
+    return X.numbered(elements_of(spark, root, "dtu_program", parsed), "code").select(
         "page_id", F.col("text").alias("course_code"), "pos")
 
 
-def dedupe_first(spark: SparkSession, root: str) -> DataFrame:
+def dedupe_first(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """First occurrence of each course code on each University 2 program page."""
-    return dtu_codes(spark, root).groupBy("page_id", "course_code").agg(F.min("pos").alias("pos"))
+    return dtu_codes(spark, root, parsed).groupBy("page_id", "course_code").agg(F.min("pos").alias("pos"))
 
 
 def resolve_course_codes(spark: SparkSession, root: str) -> DataFrame:
     """Each University 2 bridge code with its course title; a title goes to the code that reached it first."""
     bridge = dedupe_first(spark, root)
-    pages = section_text(spark, root).join(
-        page_index(spark, root).select("page_id", "url"), "page_id")
+    pages = dtu_course_sections(elements_of(spark, root, "dtu_course"))
     titles = (pages.where(F.col("url").startswith(R.DTU_COURSE_URL_PREFIX))
               .select(F.substring(F.col("url"), len(R.DTU_COURSE_URL_PREFIX) + 1, 1 << 30).alias("course_code"),
                       "course")
@@ -362,10 +452,9 @@ def resolve_course_codes(spark: SparkSession, root: str) -> DataFrame:
             .select("page_id", "course_code", "course"))
 
 
-def dtu_banner_labels(spark: SparkSession, root: str) -> DataFrame:
-    fetches = site_fetches(spark, root, 2, _url_has(DTU_LISTING))
-    return X.numbered(parse(fetches, {"banner": DTU_BANNER_LINK}), "banner").select(
-        "page_id", "pos", F.col("text").alias("raw"), "abs_href",
+def dtu_banner_labels(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+    return X.numbered(elements_of(spark, root, "dtu_listing", parsed), "banner").select(
+        "page_id", "url", "pos", F.col("text").alias("raw"), "abs_href",
         T.normalize_label(F.col("text"), "delete", True).alias("label"))
 
 
@@ -403,12 +492,9 @@ def cbs_label_text(elements: DataFrame) -> DataFrame:
                     .alias("description")))
 
 
-CBS_LABELS = {"label": CBS_LABEL, "value": CBS_VALUE}
-
-
 def labelled_text(spark: SparkSession, root: str) -> DataFrame:
     """University 6 course pages: the value after each wanted label, joined."""
-    fetches = site_fetches(spark, root, 6, _url_has(CBS_CATALOGUE_HOST))
+    fetches = site_fetches(spark, root, 6, F.col("url").contains(CBS_CATALOGUE_HOST))
     return cbs_label_text(parse(fetches, CBS_LABELS))
 
 
@@ -427,8 +513,7 @@ def inline_course_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 def program_from_url(spark: SparkSession, root: str) -> DataFrame:
     """University 6 program names derived from the listing links' URL slugs."""
-    fetches = site_fetches(spark, root, 6, _url_has(CBS_LISTING))
-    elements = parse(fetches, {"bachelor": CBS_BACHELOR_LINK, "master": CBS_MASTER_LINK})
+    elements = elements_of(spark, root, "cbs_listing")
     w = Window.partitionBy("page_id").orderBy("start")
     links = (elements.where(F.col("selector").isin("bachelor", "master"))
              .select("page_id", "start", F.col("attrs")["href"].alias("href"))).dropDuplicates(
@@ -441,19 +526,18 @@ def program_from_url(spark: SparkSession, root: str) -> DataFrame:
 # University 5 (listings, menus, course tables)
 
 
-def extract_table_rows(spark: SparkSession, root: str) -> DataFrame:
+def extract_table_rows(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """University 5 course tables: per row the lower-cased name cell and the click target."""
-    fetches = site_fetches(spark, root, 5, F.col("url").endswith(SDU_COURSES_SUFFIX))
-    elements = parse(fetches, {"row": SDU_ROW, "cell": SDU_CELL})
-    return X.table_rows(elements, "row", "cell", 2)
+    return X.table_rows(elements_of(spark, root, "sdu_table", parsed), "row", "cell", 2)
 
 
-def route_layout(spark: SparkSession, root: str) -> DataFrame:
+def route_layout(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """University 5 program pages: the course-table layout their menu offers."""
-    url = F.col("url")
-    fetches = site_fetches(spark, root, 5, url.contains(SDU_PROGRAM_PAGE) & ~url.endswith(SDU_COURSES_SUFFIX)
-                           & ~url.contains("page="))
-    els = parse(fetches, {"menu": SDU_MENU_LINK})
+    return menu_layouts(elements_of(spark, root, "sdu_program", parsed))
+
+
+def menu_layouts(els: DataFrame) -> DataFrame:
+    """``(page_id, layout)``: the first course-table layout among each page's menu labels."""
     labels = els.groupBy("page_id").agg(F.collect_set(
         F.when(F.col("selector") == "menu", T.py_strip(F.lower("text")))).alias("labels"))
     layout = None
@@ -463,10 +547,9 @@ def route_layout(spark: SparkSession, root: str) -> DataFrame:
     return labels.select("page_id", F.coalesce(layout, F.lit("none")).alias("layout"))
 
 
-def union_listings(spark: SparkSession, root: str) -> DataFrame:
+def union_listings(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """University 5 paginated program listings as one list; ``pos`` is [page index, link pos]."""
-    fetches = site_fetches(spark, root, 5, _url_has(SDU_LISTING))
-    elements = parse(fetches, {"link": LINK, "listed": SDU_LIST_LINK})
+    elements = elements_of(spark, root, "sdu_listing", parsed)
     links = X.links(elements)
     listed = X.of(elements, "listed").select("page_id", "start")
     index = pages_of(elements).select(
@@ -492,27 +575,33 @@ def grade_from_name(spark: SparkSession, root: str) -> DataFrame:
 
 def strip_annotations(spark: SparkSession, root: str) -> DataFrame:
     """University 3 listed program names without qualifiers."""
-    fetches = site_fetches(spark, root, 3, _url_has(AU_LISTING))
-    elements = parse(fetches, {"block": AU_PROGRAM_BLOCK, "link": AU_PROGRAM_LINK})
+    return au_programs(elements_of(spark, root, "au_listing")).select("page_id", "pos", "raw", "name")
+
+
+def au_programs(elements: DataFrame) -> DataFrame:
     links = X.inside_first(elements, "block", "link")
     w = Window.partitionBy("page_id").orderBy("start")
-    return links.select("page_id", (F.row_number().over(w) - 1).cast("int").alias("pos"),
-                        F.col("text").alias("raw"), T.au_program_name(F.col("text")).alias("name"))
+    return links.select("page_id", "url", (F.row_number().over(w) - 1).cast("int").alias("pos"),
+                        F.col("text").alias("raw"), T.au_program_name(F.col("text")).alias("name"), "abs_href")
 
 
-def dedupe_both_seen(spark: SparkSession, root: str) -> DataFrame:
+def dedupe_both_seen(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """University 3 study-diagram links of each program, all options together."""
-    fetches = site_fetches(spark, root, 3, F.col("url").endswith(AU_DIAGRAM_SUFFIX))
-    links = X.numbered(parse(fetches, {"link": AU_DIAGRAM_LINK}), "link")
+    links = au_diagram_links(elements_of(spark, root, "au_diagram", parsed))
+    return D.dedupe_both_seen(links, ["url"], ["variant", "pos"], "name", "href")
+
+
+def au_diagram_links(elements: DataFrame, selector: str = "link") -> DataFrame:
+    """``url, variant, pos, name, href`` of study-diagram links, without names that are no courses."""
+    links = X.numbered(elements, selector)
     named = links.select("url", "variant", "pos", F.lower("text").alias("name"), F.col("attrs")["href"].alias("href"))
     blocked = F.col("name").isin(R.AU_DIAGRAM_DROPPED)
     for needle in R.AU_DIAGRAM_DROPPED_CONTAINING:
         blocked = blocked | F.col("name").contains(needle)
-    kept = named.where(~blocked)
-    return D.dedupe_both_seen(kept, ["url"], ["variant", "pos"], "name", "href")
+    return named.where(~blocked)
 
 
-def au_search_results(spark: SparkSession, root: str) -> DataFrame:
+def au_search_results(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Result blocks of University 3 course searches, one pass over the parsed rows.
 
     Returns ``(page_id, pos, label, key, link)`` per result block (``pos`` its order
@@ -520,8 +609,7 @@ def au_search_results(spark: SparkSession, root: str) -> DataFrame:
     first anchor) plus one row per page with ``pos`` NULL, so pages without results
     are kept.
     """
-    fetches = site_fetches(spark, root, 3, _url_has(AU_SEARCH))
-    elements = parse(fetches, {"result": AU_RESULT, "item": AU_RESULT_ITEM, "a": AU_RESULT_LINK})
+    elements = elements_of(spark, root, "au_search", parsed)
     sel = F.col("selector")
     scope = (F.when(sel == PAGE_MARK, F.array(F.lit(-1))).when(sel == "result", F.array(F.col("start")))
              .otherwise(F.col("scopes")))
@@ -543,9 +631,9 @@ def period_key(spark: SparkSession, root: str) -> DataFrame:
     return results.where(F.col("pos").isNotNull() & F.col("label").isNotNull()).select("page_id", "pos", "label", "key")
 
 
-def newest_card(spark: SparkSession, root: str) -> DataFrame:
+def newest_card(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """For each University 3 search page, the link of the newest result."""
-    results = au_search_results(spark, root)
+    results = au_search_results(spark, root, parsed)
     has_key = F.col("pos").isNotNull() & F.col("key").isNotNull()
     best = results.groupBy("page_id").agg(
         F.min_by(F.when(has_key, F.struct("link", "key")), F.when(has_key, F.struct(-F.col("key"), F.col("pos"))))
@@ -557,13 +645,20 @@ def newest_card(spark: SparkSession, root: str) -> DataFrame:
 # University 1 (curriculum cells, card catalogues, course pages)
 
 
-def itu_program_fetches(spark: SparkSession, root: str) -> DataFrame:
-    return site_fetches(spark, root, 1, _url_has(ITU_PROGRAM_PAGE))
+def itu_programs(els: DataFrame) -> DataFrame:
+    """``program, grade, url, pos`` of listed programs; the first link's target tells the grade."""
+    blocks = X.numbered(els, "block").select("page_id", "url", "pos", F.lower("text").alias("name"), F.col("start").alias("scope"))
+    first_links = (X.of(els, "a").select("page_id", F.explode("scopes").alias("scope"), "start",
+                                         F.col("attrs")["href"].alias("href"))
+                   .groupBy("page_id", "scope").agg(F.min_by("href", "start").alias("href")))
+    grade = T.grade_from_url(F.lower("href"), R.ITU_GRADE_MARKERS)
+    return blocks.join(first_links, ["page_id", "scope"], "left").select(
+        T.prefixed_program(grade, F.col("name")).alias("program"), grade.alias("grade"), "url", "pos")
 
 
 def emphasized_cells(spark: SparkSession, root: str) -> DataFrame:
     """University 1 program pages: the first emphasized text of each table cell that has one."""
-    return X.emphasized_cells(parse(itu_program_fetches(spark, root), {"strong": ITU_STRONG}), "strong")
+    return X.emphasized_cells(elements_of(spark, root, "itu_program"), "strong")
 
 
 def curriculum_names(cells: DataFrame) -> DataFrame:
@@ -585,15 +680,11 @@ def canonical_course_name(spark: SparkSession, root: str) -> DataFrame:
                                                 T.canonical_course_name(F.col("text")).alias("course"))
 
 
-ITU_CARD_FIELDS = {"title": ITU_TITLE, "language": ITU_LANGUAGE, "programme": ITU_PROGRAMME, "link": ITU_DETAIL}
-
-
-def zip_card_fields(spark: SparkSession, root: str) -> DataFrame:
+def zip_card_fields(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """University 1 catalogue pages: the i-th title, language, programme and link as one card."""
-    fetches = site_fetches(spark, root, 1, _url_has(ITU_CATALOGUE))
     # Every element row carries its page's URL, so the period is read from the card
     # rows themselves and the parsed pages feed a single branch (parsed once).
-    elements = parse(fetches, ITU_CARD_FIELDS).withColumn(
+    elements = elements_of(spark, root, "itu_cards", parsed).withColumn(
         "period", F.regexp_extract("url", "period=([0-9]+)", 1).try_cast("int"))
     cards = X.zip_fields(elements, {"title": F.col("text"), "language": F.col("text"),
                                     "programme": F.col("text"), "link": F.col("attrs")["href"]}, keep=("period",))
@@ -628,10 +719,9 @@ def keep_known_programs(spark: SparkSession, root: str) -> DataFrame:
     return known_cards(cards, read_table(spark, root, "programs_info")).select("page_id", "card_pos", "program")
 
 
-def itu_course_texts(spark: SparkSession, root: str) -> DataFrame:
+def itu_course_texts(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """``(url, description)`` of University 1 course pages: kept sections, no separator, stripped."""
-    fetches = site_fetches(spark, root, 1, _url_has("/course/"))
-    els = parse(fetches, {"text": ITU_TEXT})
+    els = elements_of(spark, root, "itu_course", parsed)
     texts = X.per_page_first(els, "text", T.py_strip(X.section_text(F.col("nodes"), R.ITU_KEEP_HEADINGS,
                                                                      R.ITU_STOP_HEADINGS, "")), "description")
     return pages_of(els).join(texts, "page_id").select("url", "variant", "description")
@@ -653,8 +743,7 @@ def latest_period_course(spark: SparkSession, root: str) -> DataFrame:
 
 def augment_curriculum(spark: SparkSession, root: str) -> DataFrame:
     """A University 1 program's stored courses plus catalogued courses listed on its page."""
-    fetches = itu_program_fetches(spark, root)
-    els = parse(fetches, {"strong": ITU_STRONG})
+    els = elements_of(spark, root, "itu_program")
     cells = curriculum_names(X.emphasized_cells(els, "strong"))
     pages = pages_of(els).select("page_id", F.regexp_extract("url", "([^/]*)/?$", 1).alias("slug"))
     programs = (read_table(spark, root, "programs_info").where(F.col("university_id") == 1)

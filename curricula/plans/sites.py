@@ -3,7 +3,8 @@
 Each builder follows its site's layout with the page jobs of ``curricula.plans.pages``:
 listing pages give programs, program pages give the program-course bridge, course
 pages give descriptions. Links are followed by joining the narrow link rows to the
-page index on the exact URL. Every staged row carries ``pos``, an array that sorts
+page index on the exact URL. A builder first parses all pages of its site once
+(``parse_site``); all of its steps read those element rows. Every staged row carries ``pos``, an array that sorts
 in visit order; ``export_tables`` turns it into the stored ``seq``.
 
 Builders return ``{"programs": ..., "bridge": ..., "courses": ...}`` with staging
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,26 +26,16 @@ from curricula.functions import rules as R
 from curricula.functions import text as T
 from curricula.operators import dedupe as D
 from curricula.operators import extract as X
-from curricula.operators.html import Step, select
 from curricula.operators.numbering import number_rows
 from curricula.plans import pages as P
 from curricula.session import shared_dir
 
 Bundle = dict[str, DataFrame]
 
-ITU_PROGRAM_BLOCK = select(Step("div", class_attr="col-sm-12 highlight"))
-ITU_PROGRAM_BLOCK_LINK = select(Step("div", class_attr="col-sm-12 highlight"), Step("a"))
-ITU_HOST = "https://www.itu.example"
-ITU_LISTING = "/programmes?page="
-ITU_GRADE_MARKERS = [("msc-program", "msc"), ("bsc-program", "bsc")]
 ITU_SKIPPED_PROGRAM_PAGE = "bsc software development"
-AU_TEXT = select(Step("div", classes=("au_coursecatalog_middle",)), nodes=True)
-SDU_LABEL = select(Step("h2", classes=("base-hover-class",)))
-SDU_BLOCK = select(Step("div"), nodes=True)
-CBS_GRADUATE_LINK = select(Step("div", classes=("field-cbs-graduate-body",)), Step("p"), Step("a"))
-CBS_RULES_HOST = "rules.cbs.example"
-CBS_RULES_LINK = select(Step("tbody"), Step("td"), Step("a"))
-CBS_PROGRAM_PAGE = "/en/study/x/"
+
+# Site recipes that run at the same time.
+JOBS_AT_ONCE = 3
 
 PROGRAM_COLS = ["program", "grade", "pos"]
 BRIDGE_COLS = ["program", "course", "pos"]
@@ -72,9 +65,20 @@ def first_success(attempts: DataFrame) -> DataFrame:
     return best.select("course", "b.program", "b.description", "b.pos")
 
 
-def _slug_pages(spark: SparkSession, root: str, university_id: int, marker: str) -> DataFrame:
-    fetches = P.site_fetches(spark, root, university_id, F.col("url").contains(marker))
-    return P.latest_of(fetches).select(F.col("page_id").alias("target_page_id"),
+def first_described(attempts: DataFrame, texts: DataFrame) -> DataFrame:
+    """``first_success`` of ``attempts`` at pages (``target_page_id``) whose description is in ``texts``.
+
+    The attempt is chosen before its text is joined, so the text of a page that many
+    programs link to is not copied for each of them.
+    """
+    found = texts.where(F.col("description").isNotNull())
+    ok = attempts.where(F.col("course").isNotNull()).join(found.select("target_page_id"), "target_page_id", "left_semi")
+    best = ok.groupBy("course").agg(F.min_by(F.struct("program", "target_page_id", "pos"), "pos").alias("b"))
+    return best.select("course", "b.*").join(found, "target_page_id").select(*COURSE_COLS)
+
+
+def _slug_pages(elements: DataFrame) -> DataFrame:
+    return P.pages_of(elements).select(F.col("page_id").alias("target_page_id"),
                                        F.regexp_extract("url", "([^/]*)/?$", 1).alias("slug"))
 
 
@@ -83,23 +87,13 @@ def _slug_pages(spark: SparkSession, root: str, university_id: int, marker: str)
 
 
 def itu_bundle(spark: SparkSession, root: str) -> Bundle:
-    fetches = P.site_fetches(spark, root, 1, F.col("url").contains(ITU_LISTING))
-    els = P.parse(fetches, {"block": ITU_PROGRAM_BLOCK, "a": ITU_PROGRAM_BLOCK_LINK})
-    blocks = X.numbered(els, "block").select("page_id", "pos", F.lower("text").alias("name"),
-                                             F.col("start").alias("scope"),
-                                             _page_index_of(F.col("url")).alias("page_index"))
-    first_links = (X.of(els, "a").select("page_id", F.explode("scopes").alias("scope"), "start",
-                                         F.col("attrs")["href"].alias("href"))
-                   .groupBy("page_id", "scope").agg(F.min_by("href", "start").alias("href")))
-    progs = blocks.join(first_links, ["page_id", "scope"], "left")
-    url = F.concat(F.lit(ITU_HOST), F.col("href"))
-    grade = T.grade_from_url(F.lower(url), ITU_GRADE_MARKERS)
-    programs = progs.select(T.prefixed_program(grade, F.col("name")).alias("program"), grade.alias("grade"),
-                            _pos(F.col("page_index"), F.col("pos")).alias("pos"))
-
-    cards = P.known_cards(P.not_danish(P.zip_card_fields(spark, root)), programs.where(F.col("program").isNotNull())
+    parsed = P.parse_site(spark, root, 1)
+    els = P.elements_of(spark, root, "itu_listing", parsed)
+    programs = P.itu_programs(els).select("program", "grade", _pos(_page_index_of(F.col("url")), F.col("pos")).alias("pos"))
+
+    cards = P.known_cards(P.not_danish(P.zip_card_fields(spark, root, parsed)), programs.where(F.col("program").isNotNull())
                           .select("program", F.lit(1).alias("university_id")))
-    texts = (P.itu_course_texts(spark, root).groupBy("url")
+    texts = (P.itu_course_texts(spark, root, parsed).groupBy("url")
              .agg(F.min_by("description", "variant").alias("description")))
     described = (cards.join(texts.withColumnRenamed("url", "link"), "link")
                  .where(F.col("description").isNotNull() & (F.col("description") != ""))
@@ -111,9 +105,9 @@ def itu_bundle(spark: SparkSession, root: str) -> Bundle:
                           _pos(-F.col("b.period"), F.col("b.page_id"), F.col("b.card_pos")).alias("pos"))
 
     own = courses.select("program", "course", "pos")
-    cells = P.curriculum_names(X.emphasized_cells(P.parse(P.itu_program_fetches(spark, root),
-                                                          {"strong": P.ITU_STRONG}), "strong"))
-    page_program = (_slug_pages(spark, root, 1, P.ITU_PROGRAM_PAGE).withColumnRenamed("target_page_id", "page_id")
+    program_els = P.elements_of(spark, root, "itu_program", parsed)
+    cells = P.curriculum_names(X.emphasized_cells(program_els, "strong"))
+    page_program = (_slug_pages(program_els).withColumnRenamed("target_page_id", "page_id")
                     .join(programs.where(F.col("program") != ITU_SKIPPED_PROGRAM_PAGE)
                           .select("program", T.slug(F.col("program")).alias("slug"), F.col("pos").alias("ppos")),
                           "slug"))
@@ -132,25 +126,25 @@ def itu_bundle(spark: SparkSession, root: str) -> Bundle:
 
 
 def dtu_bundle(spark: SparkSession, root: str) -> Bundle:
-    banners = P.dtu_banner_labels(spark, root).join(
-        P.page_index(spark, root).select("page_id", _page_index_of(F.col("url")).alias("page_index")), "page_id")
+    parsed = P.parse_site(spark, root, 2)
+    banners = P.dtu_banner_labels(spark, root, parsed)
     grade = T.grade_from_url(F.col("abs_href"), R.DTU_GRADE_MARKERS)
     progs = banners.select(T.prefixed_program(grade, F.col("label")).alias("program"), grade.alias("grade"),
-                           "abs_href", _pos(F.col("page_index"), F.col("pos")).alias("ppos"))
+                           "abs_href", _pos(_page_index_of(F.col("url")), F.col("pos")).alias("ppos"))
     programs = progs.select("program", "grade", F.col("ppos").alias("pos"))
     linked = _follow(progs.where(F.col("program").isNotNull()), spark, root, "abs_href")
-    codes = P.dedupe_first(spark, root).withColumnRenamed("page_id", "target_page_id")
+    codes = P.dedupe_first(spark, root, parsed).withColumnRenamed("page_id", "target_page_id")
     attempts = (linked.join(codes, "target_page_id")
                 .select("program", "course_code",
                         F.concat("ppos", F.array(F.col("pos").cast("bigint"))).alias("pos")))
-    pages = P.section_text(spark, root).join(P.page_index(spark, root).select("page_id", "url"), "page_id")
-    titles = (pages.where(F.col("url").startswith(R.DTU_COURSE_URL_PREFIX))
-              .select(F.substring("url", len(R.DTU_COURSE_URL_PREFIX) + 1, 1 << 30).alias("course_code"),
-                      "course", "description")
-              .groupBy("course_code").agg(F.min_by(F.struct("course", "description"), "course").alias("t"))
-              .select("course_code", "t.course", "t.description"))
+    pages = P.dtu_course_sections(P.elements_of(spark, root, "dtu_course", parsed))
+    texts = (pages.where(F.col("url").startswith(R.DTU_COURSE_URL_PREFIX))
+             .select(F.substring("url", len(R.DTU_COURSE_URL_PREFIX) + 1, 1 << 30).alias("course_code"),
+                     "page_id", "course", "description"))
+    titles = (texts.groupBy("course_code").agg(F.min_by(F.struct("course", "page_id"), "course").alias("t"))
+              .select("course_code", "t.course", F.col("t.page_id").alias("target_page_id")))
     tried = attempts.join(titles, "course_code", "left")
-    courses = first_success(tried)
+    courses = first_described(tried, texts.select(F.col("page_id").alias("target_page_id"), "description"))
     first_code = (tried.where(F.col("course").isNotNull()).groupBy("course")
                   .agg(F.min_by("course_code", "pos").alias("course_code")))
     bridge = (attempts.join(first_code.withColumnRenamed("course", "resolved"), "course_code", "left")
@@ -162,42 +156,34 @@ def dtu_bundle(spark: SparkSession, root: str) -> Bundle:
 # University 3
 
 
-def au_course_text(spark: SparkSession, root: str) -> DataFrame:
+def au_course_text(elements: DataFrame) -> DataFrame:
     """``(page_id, description)`` of University 3 course pages without boilerplate nodes."""
-    fetches = P.site_fetches(spark, root, 3, F.col("url").contains("/course/"))
     skipped = F.array(*[F.lit(s) for s in R.AU_DESCRIPTION_SKIPPED])
-    return X.per_page_first(P.parse(fetches, {"text": AU_TEXT}), "text",
+    return X.per_page_first(elements, "text",
                             X.joined_nodes(F.filter("nodes", lambda n: ~F.array_contains(skipped, n["text"]))),
                             "description")
 
 
 def au_bundle(spark: SparkSession, root: str) -> Bundle:
-    listed = P.strip_annotations(spark, root)
-    fetches = P.site_fetches(spark, root, 3, F.col("url").contains(P.AU_LISTING))
-    au_els = P.parse(fetches, {"block": P.AU_PROGRAM_BLOCK, "link": P.AU_PROGRAM_LINK})
-    links = X.inside_first(au_els, "block", "link")
-    w = Window.partitionBy("page_id").orderBy("start")
-    hrefs = links.select("page_id", (F.row_number().over(w) - 1).cast("int").alias("pos"), "abs_href")
-    index = P.pages_of(au_els).select("page_id", _page_index_of(F.col("url")).alias("page_index"))
-    progs = (listed.join(hrefs, ["page_id", "pos"]).join(index, "page_id")
+    parsed = P.parse_site(spark, root, 3)
+    progs = (P.au_programs(P.elements_of(spark, root, "au_listing", parsed))
              .where(~F.col("name").isin(R.AU_BLOCKED_PROGRAMS) & ~F.col("name").contains(R.AU_DANISH_ONLY))
              .select(F.col("name").alias("program"), F.lit("msc").alias("grade"), "abs_href",
-                     _pos(F.col("page_index"), F.col("pos")).alias("pos")))
+                     _pos(_page_index_of(F.col("url")), F.col("pos")).alias("pos")))
     progs = D.dedupe_first(progs, [], ["abs_href"], ["pos"])
     programs = progs.select(*PROGRAM_COLS)
     diagram_urls = progs.select("program", F.col("pos").alias("ppos"),
                                 F.concat(F.regexp_replace("abs_href", "/$", ""), F.lit(P.AU_DIAGRAM_SUFFIX)).alias("url"))
-    diagram = P.dedupe_both_seen(spark, root).join(diagram_urls, "url")
+    diagram = P.dedupe_both_seen(spark, root, parsed).join(diagram_urls, "url")
     bridge_rows = diagram.select("program", F.col("name").alias("course"), "href",
                                  F.concat("ppos", _pos(F.col("variant"), F.col("pos"))).alias("pos"))
     bridge = bridge_rows.select(*BRIDGE_COLS)
     searches = _follow(bridge_rows.where(~F.col("href").contains("electivegroups")), spark, root, "href")
-    newest = (P.newest_card(spark, root).where(F.col("link").isNotNull()).select("page_id", "link")
+    newest = (P.newest_card(spark, root, parsed).where(F.col("link").isNotNull()).select("page_id", "link")
               .withColumnRenamed("page_id", "target_page_id"))
     found = _follow(searches.join(newest, "target_page_id").drop("target_page_id"), spark, root, "link")
-    texts = au_course_text(spark, root).withColumnRenamed("page_id", "target_page_id")
-    attempts = found.join(texts, "target_page_id", "left").select("course", "program", "description", "pos")
-    return {"programs": programs, "bridge": bridge, "courses": first_success(attempts)}
+    texts = au_course_text(P.elements_of(spark, root, "au_course", parsed)).withColumnRenamed("page_id", "target_page_id")
+    return {"programs": programs, "bridge": bridge, "courses": first_described(found, texts)}
 
 
 # ---------------------------------------------------------------------------
@@ -205,34 +191,31 @@ def au_bundle(spark: SparkSession, root: str) -> Bundle:
 
 
 def ku_bundle(spark: SparkSession, root: str) -> Bundle:
-    listed = P.derive_urls(spark, root).join(
-        P.page_index(spark, root).select("page_id", _page_index_of(F.col("url")).alias("page_index")), "page_id")
+    parsed = P.parse_site(spark, root, 4)
+    listed = P.ku_programs(P.elements_of(spark, root, "ku_listing", parsed))
     progs = listed.select("program", F.lit("msc").alias("grade"), "structure_url",
-                          _pos(F.col("page_index"), F.col("pos")).alias("pos"))
+                          _pos(_page_index_of(F.col("url")), F.col("pos")).alias("pos"))
     programs = progs.select(*PROGRAM_COLS)
     structure = _follow(progs.withColumnRenamed("pos", "ppos"), spark, root, "structure_url")
     # Names that differ only in case are the same course, so they are lower-cased first.
-    named = P.filter_course_links(spark, root).withColumn("text", F.lower("text"))
+    named = P.filter_course_links(spark, root, parsed).withColumn("text", F.lower("text"))
     links = D.dedupe_either_key(named, ["page_id"], "pos", "text", "abs_href").withColumnRenamed("page_id", "target_page_id")
     bridge_rows = structure.join(links, "target_page_id").select(
         "program", F.col("text").alias("course"), "abs_href",
         F.concat("ppos", F.array(F.col("pos").cast("bigint"))).alias("pos"))
     bridge = bridge_rows.select(*BRIDGE_COLS)
-    texts = P.fallback_description(spark, root).select(F.col("page_id").alias("target_page_id"), "description")
-    attempts = (_follow(bridge_rows, spark, root, "abs_href").join(texts, "target_page_id", "left")
-                .select("course", "program", "description", "pos"))
-    return {"programs": programs, "bridge": bridge, "courses": first_success(attempts)}
+    texts = P.fallback_description(spark, root, parsed).select(F.col("page_id").alias("target_page_id"), "description")
+    return {"programs": programs, "bridge": bridge,
+            "courses": first_described(_follow(bridge_rows, spark, root, "abs_href"), texts)}
 
 
 # ---------------------------------------------------------------------------
 # University 5
 
 
-def sdu_course_text(spark: SparkSession, root: str) -> DataFrame:
+def sdu_course_text(els: DataFrame) -> DataFrame:
     """``(page_id, description)``: for each wanted section label, the nodes of the next
     block, each followed by a space."""
-    fetches = P.site_fetches(spark, root, 5, F.col("url").contains("/kdb/"))
-    els = P.parse(fetches, {"label": SDU_LABEL, "block": SDU_BLOCK})
     els = els.withColumn("text", F.when(F.col("selector") == "block", X.joined_nodes(F.col("nodes")))
                          .otherwise(F.col("text")))
     pairs = X.next_value_text(els, "label", "block")
@@ -243,30 +226,28 @@ def sdu_course_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sdu_bundle(spark: SparkSession, root: str) -> Bundle:
-    named = P.grade_from_name(spark, root)
-    listing = P.union_listings(spark, root).select("pos", "abs_href")
-    progs = named.join(listing, "pos")
+    parsed = P.parse_site(spark, root, 5)
+    listed = P.union_listings(spark, root, parsed).withColumn("program", T.canonical_degree_name(F.col("name")))
+    progs = listed.select("program", T.grade_from_name(F.col("program")).alias("grade"), "pos", "abs_href")
     programs = progs.select(*PROGRAM_COLS)
-    layouts = P.route_layout(spark, root)
-    menu_fetches = P.site_fetches(spark, root, 5, F.col("url").contains(P.SDU_PROGRAM_PAGE))
-    menus = (X.of(P.parse(menu_fetches, {"menu": P.SDU_MENU_LINK}), "menu")
+    layouts = P.route_layout(spark, root, parsed)
+    menus = (X.of(P.elements_of(spark, root, "sdu_program", parsed), "menu")
              .select("page_id", "start", T.py_strip(F.lower("text")).alias("label"), "abs_href"))
     chosen = (menus.join(layouts, "page_id").where(F.col("label").contains(F.col("layout")))
               .groupBy("page_id").agg(F.min_by("abs_href", "start").alias("table_url")))
     prog_pages = _follow(progs.withColumnRenamed("pos", "ppos"), spark, root, "abs_href")
     tables = _follow(prog_pages.join(chosen.withColumnRenamed("page_id", "target_page_id"), "target_page_id")
                      .drop("target_page_id"), spark, root, "table_url")
-    rows = P.extract_table_rows(spark, root).withColumnRenamed("page_id", "target_page_id")
+    rows = P.extract_table_rows(spark, root, parsed).withColumnRenamed("page_id", "target_page_id")
     bridge_rows = (tables.join(rows, "target_page_id")
                    .where(F.col("course").isNotNull() & F.col("url").isNotNull())
                    .select("program", "course", "url", "ppos", "pos"))
     bridge_rows = D.dedupe_either_key(bridge_rows, ["program", "ppos"], "pos", "course", "url").select(
         "program", "course", "url", F.concat("ppos", F.array(F.col("pos").cast("bigint"))).alias("pos"))
     bridge = bridge_rows.select(*BRIDGE_COLS)
-    texts = sdu_course_text(spark, root).withColumnRenamed("page_id", "target_page_id")
-    attempts = (_follow(bridge_rows, spark, root, "url").join(texts, "target_page_id", "left")
-                .select("course", "program", "description", "pos"))
-    return {"programs": programs, "bridge": bridge, "courses": first_success(attempts)}
+    texts = sdu_course_text(P.elements_of(spark, root, "sdu_course", parsed)).withColumnRenamed("page_id", "target_page_id")
+    return {"programs": programs, "bridge": bridge,
+            "courses": first_described(_follow(bridge_rows, spark, root, "url"), texts)}
 
 
 # ---------------------------------------------------------------------------
@@ -274,8 +255,8 @@ def sdu_bundle(spark: SparkSession, root: str) -> Bundle:
 
 
 def cbs_bundle(spark: SparkSession, root: str) -> Bundle:
-    fetches = P.site_fetches(spark, root, 6, F.col("url").contains(P.CBS_LISTING))
-    els = P.parse(fetches, {"bachelor": P.CBS_BACHELOR_LINK, "master": P.CBS_MASTER_LINK})
+    parsed = P.parse_site(spark, root, 6)
+    els = P.elements_of(spark, root, "cbs_listing", parsed)
     w = Window.partitionBy("page_id", "selector").orderBy("start")
     links = (els.where(F.col("selector").isin("bachelor", "master"))
              .select("page_id", "selector", F.col("attrs")["href"].alias("href"),
@@ -286,16 +267,15 @@ def cbs_bundle(spark: SparkSession, root: str) -> Bundle:
     progs = per_list.select(F.col("name").alias("program"), T.grade_prefix(F.col("name")).alias("grade"),
                             _pos(F.col("list"), F.col("page_index"), F.col("pos")).alias("pos"))
     programs = progs.select(*PROGRAM_COLS)
-    page_program = _slug_pages(spark, root, 6, CBS_PROGRAM_PAGE).join(
+    prog_els = P.elements_of(spark, root, "cbs_program", parsed)
+    page_program = _slug_pages(prog_els).join(
         progs.select("program", T.slug(F.col("program")).alias("slug"), F.col("pos").alias("ppos")), "slug"
     ).drop("slug")
-    prog_fetches = P.site_fetches(spark, root, 6, F.col("url").contains(CBS_PROGRAM_PAGE))
-    prog_els = P.parse(prog_fetches, {"rules": CBS_GRADUATE_LINK, "course": CBS_RULES_LINK, "block": P.CBS_BLOCK})
     inline = F.col("program").isin(R.CBS_INLINE_PROGRAMS)
 
     # Course tables: on the first regulations page a program links to, else on the
     # program page itself (always so for the one direct-table program).
-    hops = (X.of(prog_els, "rules").where(F.col("abs_href").contains(CBS_RULES_HOST))
+    hops = (X.of(prog_els, "rules").where(F.col("abs_href").contains(P.CBS_RULES_HOST))
             .groupBy("page_id").agg(F.min_by("abs_href", "start").alias("rules_url"))
             .withColumnRenamed("page_id", "target_page_id"))
     tabled = (page_program.where(~inline).join(hops, "target_page_id", "left")
@@ -303,8 +283,7 @@ def cbs_bundle(spark: SparkSession, root: str) -> Bundle:
     table_pages = tabled.where(F.col("rules_url").isNull()).drop("rules_url").unionByName(
         _follow(tabled.where(F.col("rules_url").isNotNull()).drop("target_page_id"), spark, root, "rules_url")
         .drop("rules_url"))
-    rules_fetches = P.site_fetches(spark, root, 6, F.col("url").contains(CBS_RULES_HOST))
-    table_els = P.parse(rules_fetches, {"course": CBS_RULES_LINK}).unionByName(X.of(prog_els, "course"))
+    table_els = P.elements_of(spark, root, "cbs_rules", parsed).unionByName(X.of(prog_els, "course"))
     course_links = (X.numbered(table_els, "course")
                     .select(F.col("page_id").alias("target_page_id"), "pos",
                             T.cbs_course_name(F.col("text")).alias("course"), "abs_href"))
@@ -325,14 +304,10 @@ def cbs_bundle(spark: SparkSession, root: str) -> Bundle:
     bridge = bridge_rows.select(*BRIDGE_COLS).unionByName(inline_rows.select(*BRIDGE_COLS))
 
     # Course pages on the University 4 host are read with its containers, others by label.
-    course_fetches = P.site_fetches(spark, root, 6, ~F.col("url").contains(CBS_PROGRAM_PAGE)
-                                    & ~F.col("url").contains(P.CBS_LISTING) & ~F.col("url").contains(CBS_RULES_HOST))
-    on_ku = F.col("url").contains(R.KU_COURSE_HOST_MARK)
-    texts = P.cbs_label_text(P.parse(course_fetches.where(~on_ku), P.CBS_LABELS)).unionByName(
-        P.ku_container_text(P.parse(course_fetches.where(on_ku), P.KU_CONTAINERS)).select("page_id", "description"))
-    attempts = (_follow(bridge_rows, spark, root, "abs_href")
-                .join(texts.withColumnRenamed("page_id", "target_page_id"), "target_page_id", "left")
-                .select(*COURSE_COLS).unionByName(inline_rows.select(*COURSE_COLS)))
+    texts = P.cbs_label_text(P.elements_of(spark, root, "cbs_course", parsed)).unionByName(
+        P.ku_container_text(P.elements_of(spark, root, "cbs_ku_course", parsed)).select("page_id", "description"))
+    attempts = first_described(_follow(bridge_rows, spark, root, "abs_href"), texts.withColumnRenamed("page_id", "target_page_id")
+                               ).unionByName(inline_rows.select(*COURSE_COLS))
     return {"programs": programs, "bridge": bridge, "courses": first_success(attempts)}
 
 
@@ -394,19 +369,21 @@ def staged_sites(spark: SparkSession, root: str, university_ids: Sequence[int])
     A site's recipe is a plan of many joins over parsed pages; running each site
     alone keeps each plan small. The rows go to a new folder under the shared
     checkpoint folder and are read back as one table, so the numbering that
-    follows reads written rows instead of running every recipe again.
+    follows reads written rows instead of running every recipe again. Sites do not
+    depend on each other, so a few run at once and fill the cluster's idle cores.
     """
     folder = f"{shared_dir(spark)}/staged-sites-{uuid.uuid4().hex}"
-    paths, schema = [], None
-    for uid in university_ids:
-        part = stage_exports(SITES[uid](spark, root), uid, DROP_NULLS[uid])
-        schema = part.schema
+    if not university_ids:
+        raise ValueError("no site chosen")
+    P.page_index(spark, root)
+
+    def stage(uid: int) -> DataFrame:
         path = f"{folder}/site={int(uid)}"
+        part = stage_exports(SITES[uid](spark, root), uid, DROP_NULLS[uid])
         part.write.parquet(path)
-        paths.append(path)
-    if not paths:
-        raise ValueError("no site chosen")
-    return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(part.schema).parquet(path)
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return reduce(DataFrame.unionByName, pool.map(stage, university_ids))
 
 
 def export_tables(bundle: Bundle, university_id: int, drop_nulls: tuple[str, ...] = ()) -> Bundle:

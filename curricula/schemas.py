@@ -96,3 +96,5 @@ ELEMENTS = T.StructType([
     T.StructField("nodes", T.ArrayType(NODE)),
     T.StructField("scopes", T.ArrayType(T.IntegerType())),
 ])
+# Element rows of several page layouts in one table.
+LAYOUT_ELEMENTS = T.StructType([T.StructField("layout", T.StringType()), *ELEMENTS.fields])

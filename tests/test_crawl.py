@@ -3,13 +3,15 @@
 import datetime as dt
 
 from curricula.plans import crawl
-from curricula.schemas import SITE_PAGES
+from curricula.schemas import SITE_PAGES, TABLES
 
 T0 = dt.datetime(2026, 9, 1)
 
 
-def store(spark, root, table, pages):
-    rows = [(i + 1, 4, url, 0, T0 + dt.timedelta(days=i), status, html) for i, (url, status, html) in enumerate(pages)]
+def store(spark, root, table, pages, university_id=4):
+    """Pages as (url, status, html) or (url, status, html, variant), fetched one day after another."""
+    rows = [(i + 1, university_id, url, variant[0] if variant else 0, T0 + dt.timedelta(days=i), status, html)
+            for i, (url, status, html, *variant) in enumerate(pages)]
     spark.createDataFrame(rows, SITE_PAGES).write.parquet(f"{root}/{table}.parquet")
     return root
 
@@ -51,3 +53,75 @@ def test_ku_curricula_follow_each_layout(spark, scratch):
     got = sorted((r.program, r.pos, r.course, r.url[-1]) for r in crawl.ku_curricula(spark, root).collect())
     assert got == [("bioinformatics", 0, "course 8", "8"), ("global health", 0, "course 6", "6"), ("plain", 0, "course 2", "2"), ("plain", 1, "course 1", "1"),
                    ("split", 0, "course 4", "4"), ("split", 1, "course 5", "5"), ("split", 2, "course 3", "3")]
+
+
+def test_aarhus_curricula_join_the_variants_of_a_diagram(spark, scratch):
+    base = "https://www.au.example/education/english"
+
+    def diagram(*links):
+        return '<div class="study-diagramme list show-for-small-only">' + "".join(
+            f'<a target="_blank" href="{u}">{name}</a>' for name, u in links) + "</div>"
+
+    def listing(*programs):
+        return '<div class="csc-frame au_collapsible">' + "".join(f'<a href="{base}/{u}/">{name}</a>' for name, u in programs) + "</div>"
+    root = store(spark, scratch, "curriculum_pages", [
+        (f"{base}?page=1", 200, listing(("Physics again", "physics"))),
+        (f"{base}?page=0", 200, listing(("Physics, MSc", "physics"), ("Finance (EN)", "finance"), ("Public Policy", "policy"),
+                                        ("Law (only in Danish)", "law"))),
+        (f"{base}/physics/study-diagram/", 200, diagram(("Optics", "u1"), ("Profile", "u0"), ("Waves", "u2"))),
+        # Optics and u2 were both seen, if on different links; a new URL keeps the last one.
+        (f"{base}/physics/study-diagram/", 200, diagram(("Optics", "u2"), ("Optics", "u3")), 1),
+        (f"{base}/finance/study-diagram/", 200, diagram(("Banking", "u4"))),
+        (f"{base}/finance/study-diagram/", 200, diagram(("Trading", "u5")), 1),
+        (f"{base}/policy/study-diagram/", 200, diagram(("Votes", "u6"))),
+        (f"{base}/law/study-diagram/", 200, diagram(("Courts", "u7")))], 3)
+    got = sorted((r.program, r.pos, r.course, r.url) for r in crawl.aarhus_curricula(spark, root).collect())
+    assert got == [("finance", 0, "banking", "u4"), ("physics", 0, "optics", "u1"), ("physics", 1, "waves", "u2"), ("physics", 2, "optics", "u3")]
+
+
+def test_sdu_curricula_follow_each_menu_layout(spark, scratch):
+    base = "https://my.sdu.example"
+
+    def table(*courses, cell=3):
+        return "<table><tbody>" + "".join(
+            '<tr class="border"' + (f' onclick="window.open(\'{u}\', \'_blank\')"' if u else "") + ">" + "<td>x</td>" * cell
+            + f"<td> {name} </td></tr>" for name, u in courses) + "</tbody></table>"
+
+    def menu(label, to):
+        return f'<div class="sidebox-links"><a href="/other">Contact</a><a href="{to}">{label}</a></div>'
+
+    def body(*links):
+        return '<div id="article__body__main">' + "".join(f'<a href="{u}">{name}</a>' for name, u in links) + "</div>"
+    names = ["a", "b", "c", "d", "none"]
+    root = store(spark, scratch, "curriculum_pages", [
+        (f"{base}/list?page=0", 200, '<div class="article__link-list">' + "".join(
+            f'<a href="/{n}">Master of Science in {n}</a>' for n in names) + "</div>"),
+        (f"{base}/a", 200, menu("Curriculum and course descriptions", "/a/menu")),
+        (f"{base}/a/menu", 200, body(("Courses, autumn", "/t2"), ("Rules", "/t3"), ("Elective courses", "/t1"), ("Gone courses", "/t9"))),
+        (f"{base}/b", 200, menu("Courses and timetable", "/b/menu")),
+        (f"{base}/b/menu", 200, '<div class="large-12 columns"><a href="/t3">Plan</a><a href="/t1">Other</a></div>'),
+        (f"{base}/c", 200, menu("Programme structure", "/c/menu")),
+        (f"{base}/c/menu", 200, '<div class="link-list"><a href="/c/more">Course descriptions</a></div>' + body(("Courses", "/t1"))),
+        (f"{base}/c/more", 200, body(("Courses", "/t4"))),
+        (f"{base}/d", 200, menu("Programme structure", "/d/menu")),
+        (f"{base}/d/menu", 200, body(("Courses", "/t4"))),
+        (f"{base}/none", 200, menu("News", "/t1")),
+        (f"{base}/t1", 200, table(("One", "u1"), ("Two again", "u2"))),
+        (f"{base}/t2", 200, table(("Autumn", None), ("TWO", "u2"), ("Three", "u3"))),
+        (f"{base}/t3", 200, table(("Four", "u4"))),
+        (f"{base}/t3/naeste_periode", 200, table(("Four", "u5"), ("Five", "u5"))),
+        (f"{base}/t4", 200, table(("Six", "u6"), cell=2))], 5)
+    got = sorted((r.program, r.pos, r.course, r.url) for r in crawl.sdu_curricula(spark, root).collect())
+    assert got == [("msc a", 0, "two", "u2"), ("msc a", 1, "three", "u3"), ("msc a", 2, "one", "u1"),
+                   ("msc b", 0, "four", "u4"), ("msc b", 1, "five", "u5"), ("msc c", 0, "six", "u6"), ("msc d", 0, "six", "u6")]
+
+
+def test_discontinued_programs(spark, scratch):
+    root = store(spark, scratch, "site_pages", [
+        ("https://studies.ku.example/masters?page=0", 200, '<a class="boxlink" href="/a/"> MSc A </a>')])
+    spark.createDataFrame([("msc a", 4, "msc", 1), ("msc b", 4, "msc", 2), ("msc c", 4, None, 3), ("msc b", 5, "msc", 1)],
+                          TABLES["programs_info"]).write.parquet(f"{root}/programs_info.parquet")
+    spark.createDataFrame([("msc a", "x", 4, 1), ("msc b", "x", 4, 2), ("msc b", "y", 4, 3), ("msc b", "y", 4, 4), ("msc a", "y", 5, 1)],
+                          TABLES["programs_courses"]).write.parquet(f"{root}/programs_courses.parquet")
+    # Nothing is listed for university 5, so its programs are not reported.
+    assert sorted(tuple(r) for r in crawl.discontinued_programs(spark, root).collect()) == [(4, "msc b", 1), (4, "msc c", 0)]

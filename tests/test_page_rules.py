@@ -63,3 +63,10 @@ def test_a_worker_loads_its_model_once(spark, scratch):
     assert len(rows) == 60 and {r.summary for r in rows} == {"a t"}
     loads = [name.split("-")[0] for name in os.listdir(scratch)]
     assert len(loads) == len(set(loads)) < 30
+
+
+def test_selector_that_follows_another():
+    label = select(Step("h2"))
+    html = "<div>no</div><h2>a</h2><div>1<div>no</div></div><h2>b</h2><h2>c</h2><p>x</p><div>2</div><div>no</div>"
+    rows = parse_page(1, "https://a.example/", html, [("label", label), ("block", select(Step("div"), after=label))])
+    assert [r["text"] for r in rows if r["selector"] == "block"] == ["1no", "2"]

@@ -279,3 +279,27 @@ def test_ku_names_that_differ_in_case_are_one_course(spark, scratch):
                          '<main><a href="https://kurser.ku.example/course/1">Ethics</a>'
                          '<a href="https://kurser.ku.example/course/2">ETHICS</a></main>')]
     assert rows(sites.ku_bundle(spark, write_site(spark, scratch, site))["bridge"], ["program", "course"]) == [("msc a", "ethics")]
+
+
+def test_a_site_is_parsed_once(spark, scratch, monkeypatch):
+    """A recipe's steps read written element rows; only one pass reads page bodies."""
+    passes = []
+    monkeypatch.setattr(P, "extract_layouts", lambda *a, f=P.extract_layouts: passes.append("layouts") or f(*a))
+    monkeypatch.setattr(P, "extract_elements", lambda *a, f=P.extract_elements: passes.append("elements") or f(*a))
+    root = write_site(spark, scratch, KU_SITE + DTU_SITE + AU_SITE + CBS_SITE)
+    for uid, recipe in sites.SITES.items():
+        passes.clear()
+        frame = sites.stage_exports(recipe(spark, root), uid)
+        assert passes == ["layouts"]
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert "MapInPandas" not in plan and "html" not in plan
+
+
+def test_only_the_latest_fetch_of_a_page_counts(spark, scratch):
+    url = "https://studies.ku.example/masters?page=0"
+    old, new, failed = [f'<a class="boxlink" href="/{x}/">{x}</a>' for x in ("old", "new", "failed")]
+    later = [T0 + dt.timedelta(days=d) for d in range(3)]
+    spark.createDataFrame([(1, 4, url, 0, later[1], 200, new), (2, 4, url, 0, later[0], 200, old), (3, 4, url, 0, later[2], 404, failed),
+                           (4, 4, url, None, None, 200, old)], SITE_PAGES).write.parquet(f"{scratch}/site_pages.parquet")
+    parsed = P.parse_site(spark, scratch, 4)
+    assert rows(P.elements_of(spark, scratch, "ku_listing", parsed).where("selector = 'box'"), ["page_id", "text"]) == [(1, "new"), (4, "old")]
