@@ -118,11 +118,10 @@ def concat_descriptions(courses: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_rows")))
 
 
-def select_courses(resolved: DataFrame, numbered_courses: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """One row per requested course of every valid request, in request order.
+def pick_courses(resolved: DataFrame, numbered_courses: DataFrame) -> DataFrame:
+    """One row per requested course of every valid request, ``pos`` in request order.
 
-    Negative course ordinals count from the end of the program's list; the text is
-    the course's joined description within its university, or ``''`` if it has none.
+    Negative course ordinals count from the end of the program's list.
     """
     valid = resolved.where(F.col("error").isNull())
     picked = (valid.select("request_id", "university_id", "university", "program_index", "program",
@@ -130,11 +129,16 @@ def select_courses(resolved: DataFrame, numbered_courses: DataFrame, description
               .withColumn("course_index", _from_end(F.col("course_ordinal"), F.col("n_program_courses")).cast("int")))
     listed = numbered_courses.select("university_id", F.col("program_ordinal").alias("program_index"),
                                      F.col("course_ordinal").alias("course_index"), "course")
-    texts = descriptions.select("university_id", "course", "description")
     return (picked.join(listed, ["university_id", "program_index", "course_index"])
-            .join(texts, ["university_id", "course"], "left")
-            .select("request_id", F.col("pos").cast("int").alias("pos"), "university", "program",
-                    F.col("course_ordinal").cast("int").alias("course_ordinal"), "course",
+            .select("request_id", F.col("pos").cast("int").alias("pos"), "university_id", "university", "program",
+                    F.col("course_ordinal").cast("int").alias("course_ordinal"), "course"))
+
+
+def select_courses(picked: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """``picked`` courses with their joined description within the university, ``''`` if there is none."""
+    texts = descriptions.select("university_id", "course", "description")
+    return (picked.join(texts, ["university_id", "course"], "left")
+            .select("request_id", "pos", "university", "program", "course_ordinal", "course",
                     F.coalesce("description", F.lit("")).alias("description")))
 
 

@@ -71,8 +71,8 @@ def concat_descriptions(spark: SparkSession, root: str) -> DataFrame:
     return browse.concat_descriptions(_t(spark, root, "courses_info"))
 
 
-def select_courses(spark: SparkSession, root: str) -> DataFrame:
-    """The requested courses of every valid request, in request order, with their texts.
+def requested_courses(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The requested courses of every valid request, and the joined descriptions to look them up in.
 
     Only the requested programs' bridge rows are numbered, and only their courses'
     descriptions are joined.
@@ -82,8 +82,13 @@ def select_courses(spark: SparkSession, root: str) -> DataFrame:
     numbered = browse.list_courses(bridge, programs)
     courses = _t(spark, root, "courses_info").join(
         bridge.select("university_id", "course").distinct(), ["university_id", "course"], "left_semi")
-    return browse.select_courses(resolved_requests(spark, root, programs, bridge), numbered,
-                                 browse.concat_descriptions(courses))
+    return (browse.pick_courses(resolved_requests(spark, root, programs, bridge), numbered),
+            browse.concat_descriptions(courses))
+
+
+def select_courses(spark: SparkSession, root: str) -> DataFrame:
+    """The requested courses of every valid request, in request order, with their texts."""
+    return browse.select_courses(*requested_courses(spark, root))
 
 
 def count_courses(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +125,12 @@ def summarize_texts(spark: SparkSession, root: str, backend: sm.Summarizer | Non
 
 def summarize_selection(spark: SparkSession, root: str, backend: sm.Summarizer | None = None) -> DataFrame:
     """Answers to the stored summary requests: one summary per distinct requested course."""
-    return sm.summarize_selection(select_courses(spark, root), backend or sm.ExtractiveSummarizer())
+    return sm.summarize_selection(*requested_courses(spark, root), backend or sm.ExtractiveSummarizer())
+
+
+def student_profiles(spark: SparkSession, root: str, backend: sm.Summarizer | None = None) -> DataFrame:
+    """One profile text per answered request, from all of its courses."""
+    return sm.student_profiles(*requested_courses(spark, root), backend or sm.ExtractiveSummarizer())
 
 
 def write_report(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -1,6 +1,12 @@
 """Catalogue queries against DuckDB statements of the same results."""
 
+import os
+import sys
+import types
+import uuid
+
 import pytest
+from pyspark.sql import functions as F
 
 from curricula.operators import browse
 from curricula.operators import summarize as sm
@@ -50,10 +56,55 @@ def test_summarize_selection_one_row_per_course(spark, data_dir):
 
 
 def test_extractive_summary_rule(spark):
-    df = spark.createDataFrame([("k1", "One. Two! Three? Four."), ("k2", ""), ("k3", "no stop here"),
-                                ("k4", " a\tb\n c. d")], "text_key string, text string")
-    got = {r["text_key"]: r["summary"] for r in sm.ExtractiveSummarizer().summarize(df).collect()}
-    assert got == {"k1": "One. Two! Three?", "k2": "", "k3": "no stop here", "k4": "a b c. d"}
+    df = spark.createDataFrame([("k1", "Hello there. Graphs have edges! Why? Graphs and edges. " + "Other words. " * 600 + "Other words, graphs."),
+                                ("k2", ""), ("k3", "no stop here"), ("k4", " a\tb\n c. d"), ("k5", None)], "text_key string, text string")
+    got = {r["text_key"]: r["summary"] for r in sm.ExtractiveSummarizer(1).summarize(df).collect()}
+    assert got == {"k1": "Other words.", "k2": "", "k3": "no stop here", "k4": "a b c.", "k5": ""}
+    # The last sentence counts like the first.
+    assert sm._FrequentSentences(1).shorten("Alpha beta. Gamma. Sailing ships. Ships, ships.") == "Ships, ships."
+
+
+def test_student_profiles_read_every_course_to_its_end(spark):
+    picked = spark.createDataFrame([(1, 0, 4, "U", "p", 0, "b"), (1, 1, 4, "U", "p", 1, "a"), (1, 2, 4, "U", "p", 0, "b"), (1, 3, 4, "U", "p", 2, "blank"),
+                                    (2, 0, 4, "U", "p", 2, "blank"), (2, 1, 4, "U", "p", 3, "none")],
+                                   "request_id bigint, pos int, university_id bigint, university string, program string, course_ordinal int, course string")
+    texts = spark.createDataFrame([(4, "a", "first " + "x " * 700 + "last"), (4, "b", "short"), (4, "blank", " \u00a0 \n"), (5, "none", "other")],
+                                  "university_id bigint, course string, description string")
+    ends = sm.PandasSummarizer(lambda: lambda batch: [f"{t.split()[0]}-{t.split()[-1]}" for t in batch], cache_key="ends")
+    got = sorted(tuple(r) for r in sm.student_profiles(picked, texts, ends).collect())
+    assert got == [(1, "U", "p", 3, "first-x x-x x-last short-short"), (2, "U", "p", 2, None)]
+
+
+def test_pretrained_model_settings_and_one_load_per_worker(spark, monkeypatch):
+    """A stand-in for the model library records how it is called."""
+    calls = {}
+
+    class Tokenizer:
+        def __call__(self, texts, **settings):
+            calls["tokenizer"] = settings
+            return {"input_ids": texts, "attention_mask": None}
+
+        def batch_decode(self, ids, **settings):
+            calls["decode"] = settings
+            return ids
+
+    class Model:
+        def generate(self, ids, **settings):
+            calls["generate"] = settings
+            return [t.upper() for t in ids]
+    library = types.SimpleNamespace(AutoTokenizer=types.SimpleNamespace(from_pretrained=lambda name: Tokenizer()),
+                                    AutoModelForSeq2SeqLM=types.SimpleNamespace(from_pretrained=lambda name: Model()))
+    monkeypatch.setitem(sys.modules, "transformers", library)
+    assert sm.PretrainedSummarizer().factory()(["text"]) == ["TEXT"]
+    assert calls["tokenizer"]["max_length"] == 1024 and calls["tokenizer"]["truncation"]
+    assert calls["generate"]["num_beams"] == 4 and calls["generate"]["early_stopping"] and calls["decode"]["skip_special_tokens"]
+
+    def load():
+        name = f"{os.getpid()}-{uuid.uuid4().hex}"
+        return lambda texts: [name for _ in texts]
+    rows = spark.range(400).select(F.col("id").cast("string").alias("text_key"), F.lit("t").alias("text")).repartition(40)
+    loads = {r["summary"] for r in sm.PandasSummarizer(load, cache_key="loads").summarize(rows).collect()}
+    assert len(loads) == len({x.split("-")[0] for x in loads})
 
 
 def test_each_distinct_text_summarized_once(spark):
