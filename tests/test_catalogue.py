@@ -62,6 +62,7 @@ def test_extractive_summary_rule(spark):
     assert got == {"k1": "Other words.", "k2": "", "k3": "no stop here", "k4": "a b c.", "k5": ""}
     # The last sentence counts like the first.
     assert sm._FrequentSentences(1).shorten("Alpha beta. Gamma. Sailing ships. Ships, ships.") == "Ships, ships."
+    assert sm._FrequentSentences(1).shorten("Worth 7.5 points. No.") == "Worth 7.5 points."
 
 
 def test_student_profiles_read_every_course_to_its_end(spark):
