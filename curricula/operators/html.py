@@ -37,6 +37,8 @@ from curricula.schemas import LAYOUT_ELEMENTS, PAGE_MARK
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
                        "param", "source", "track", "wbr"})
 RAW_TEXT_TAGS = frozenset({"script", "style"})
+# What a head may hold; any other element ends it.
+HEAD_TAGS = frozenset({"title", "meta", "link", "base", "script", "style", "noscript", "template"})
 
 
 @dataclass(frozen=True)
@@ -238,6 +240,39 @@ def parse_page(page_id: int, url: str | None, html: str | None,
     return parser.finish()
 
 
+class _TextReader(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.hidden: str | None = None  # the open element whose text does not show
+        self.parts: list[str] = []
+
+    def handle_starttag(self, tag, attrs):
+        if self.hidden == "head" and tag not in HEAD_TAGS:
+            self.hidden = None
+        if self.hidden is None and (tag == "head" or tag in RAW_TEXT_TAGS):
+            self.hidden = tag
+
+    def handle_endtag(self, tag):
+        if tag == self.hidden:
+            self.hidden = None
+
+    def handle_data(self, data):
+        if self.hidden is None:
+            self.parts.append(data)
+
+
+def visible_text(html: str) -> str:
+    """A page's text outside head, scripts, styles and comments, white-space runs as one space.
+
+    A tag or comment that the end of the page cuts off is no text.
+    """
+    reader = _TextReader()
+    reader.feed(html)
+    if not reader.rawdata.startswith("<"):
+        reader.close()
+    return " ".join("".join(reader.parts).split())
+
+
 _COLUMNS = [f.name for f in LAYOUT_ELEMENTS.fields]
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from curricula.functions import rules as R
 from curricula.functions import text as T
 from curricula.operators import dedupe as D
 from curricula.operators import extract as X
-from curricula.operators.html import Step, select
+from curricula.operators.html import Step, select, ship_package, visible_text
 from curricula.plans import pages as P
 from curricula.schemas import PAGE_MARK
 from curricula.session import shared_dir
@@ -57,6 +59,40 @@ def missing_pages(spark: SparkSession, root: str) -> DataFrame:
             .join(last, "url", "left").select("url", "n_links", "n_pages", "last_status"))
 
 
+def text_digests(html: pd.Series) -> pd.Series:
+    """SHA-256 of each page's visible text."""
+    return html.map(lambda page: hashlib.sha256(visible_text(page).encode()).digest())
+
+
+def text_runs(fetches: DataFrame, keys: list[str]) -> DataFrame:
+    """Runs of consecutive rows with one ``digest``, numbered by ``run`` from 1 within ``keys``.
+
+    Rows are ordered by ``since``; a run has its first row's, and the sum of ``n_fetches``.
+    """
+    order = Window.partitionBy(*keys).orderBy("since")
+    starts = F.lag("digest").over(order).eqNullSafe(F.col("digest"))
+    return (fetches.withColumn("starts", F.when(starts, 0).otherwise(1)).withColumn("run", F.sum("starts").over(order))
+            .groupBy(*keys, "run").agg(F.min("since").alias("since"), F.first("digest").alias("digest"), F.sum("n_fetches").alias("n_fetches")))
+
+
+def page_history(spark: SparkSession, root: str) -> DataFrame:
+    """``url, variant, version, page_id, valid_from, valid_to, n_fetches``: when each page's text changed.
+
+    Successive good fetches with the same visible text are one version, which holds until the
+    next one is fetched. Texts are compared by digest, so no page body is shuffled. Runs are
+    joined within months first, which spreads a URL that is fetched very often over tasks.
+    """
+    ship_package(spark)
+    digest = F.pandas_udf(text_digests, "binary")
+    fetches = successful_fetches(read_table(spark, root, "site_pages")).select(
+        "url", "variant", F.date_trunc("month", "fetched_at").alias("month"), F.struct("fetched_at", "page_id").alias("since"),
+        digest("html").alias("digest"), F.lit(1).cast("bigint").alias("n_fetches"))
+    versions = text_runs(text_runs(fetches, ["url", "variant", "month"]).drop("month", "run"), ["url", "variant"])
+    order = Window.partitionBy("url", "variant").orderBy("run")
+    return versions.select("url", "variant", (F.col("run") - 1).cast("int").alias("version"), "since.page_id",
+                           F.col("since.fetched_at").alias("valid_from"), F.lead("since.fetched_at").over(order).alias("valid_to"), "n_fetches")
+
+
 def ku_curricula(spark: SparkSession, root: str) -> DataFrame:
     """``program, program_url, pos, course, url`` of every University 4 program's courses.
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from curricula.operators.html import visible_text
 from curricula.plans import crawl
 from curricula.schemas import SITE_PAGES, TABLES
 
@@ -26,6 +27,28 @@ def test_missing_pages(spark, scratch):
         ("https://A.example/z/", 1, 1, None), ("https://a.example/x", 3, 2, None), ("https://a.example/y", 1, 1, 503)]
 
 
+def test_visible_text():
+    pages = {
+        "<html><head><title>T</title><script>'</p>'</script></head><body>a<b>b</b>&amp;\u00a0\n <!-- c --><style>s</style>d": "ab& d",
+        "<head><title>T</title><p>no end of the head</p>": "no end of the head",
+        "p < 0.05 <a href='x": "p < 0.05", "end </": "end", "open <!-- comment > ": "open", "half &am": "half &am",
+        "x<script>if (a < b) y": "x", "": ""}
+    assert {page: visible_text(page) for page in pages} == pages
+
+
+def test_page_history(spark, scratch):
+    days = [(30, "a", "<p>one</p>"), (31, "a", None), (32, "a", "<div class='new'>one</div><script>2</script>"), (33, "a", "<p>One</p>"),
+            (90, "a", "<p>One</p>"), (91, "a", "<p>one"), (1, "a/", "<p>one</p>"), (91, "b", None)]
+    rows = [(i, 1, url, 0, T0 + dt.timedelta(days=day), 200 if html else 503, html) for i, (day, url, html) in enumerate(days)]
+    # Another variant, fetched twice at one time: the smaller page_id comes first.
+    rows += [(21, 1, "a", 1, T0, 200, "y"), (20, 1, "a", 1, T0, 200, "x"), (22, 1, "a", 1, T0, 404, "y")]
+    spark.createDataFrame(rows, SITE_PAGES).write.parquet(f"{scratch}/site_pages.parquet")
+    day = {n: T0 + dt.timedelta(days=n) for n in (0, 1, 30, 33, 91)}
+    assert sorted((tuple(r) for r in crawl.page_history(spark, scratch).collect()), key=lambda r: r[:3]) == [
+        ("a", 0, 0, 0, day[30], day[33], 2), ("a", 0, 1, 3, day[33], day[91], 2), ("a", 0, 2, 5, day[91], None, 1),
+        ("a", 1, 0, 20, day[0], day[0], 1), ("a", 1, 1, 21, day[0], None, 1), ("a/", 0, 0, 6, day[1], None, 1)]
+
+
 def test_ku_curricula_follow_each_layout(spark, scratch):
     base = "https://studies.ku.example/programmes"
     course = "https://kurser.ku.example/course"
