@@ -13,28 +13,14 @@ from curricula.functions import rules as R
 from curricula.functions import text as T
 from curricula.operators import dedupe as D
 from curricula.operators import extract as X
-from curricula.operators.html import Step, select, ship_package, visible_text
+from curricula.operators.html import ship_package, visible_text
+from curricula.plans import hops as H
 from curricula.plans import pages as P
 from curricula.schemas import PAGE_MARK
 from curricula.session import shared_dir
 from curricula.sources.tables import read_table, successful_fetches
 
 HOST = r"(?i)^https?://([^/?#]*)"
-KU_MENU_LINK = select(Step("li", classes=("active",)), Step("a", attrs=(("href", None),)))
-KU_SUBMENU_LINK = select(Step("li", classes=("active",)), Step("li"), Step("a", attrs=(("href", None),)))
-
-# University 4 programs whose courses are on the pages of their open menu entry, on their
-# structure page alone, or nowhere.
-KU_MENU_PROGRAMS = ("medicinal chemistry", "bioinformatics", "pharmaceutical sciences")
-KU_STRUCTURE_PROGRAMS = ("global health",)
-KU_PROGRAMS_WITHOUT_COURSES = ("it and cognition", "anthropology")
-KU_SPECIALISATIONS = "specialisations/"
-
-SDU_BODY_LINK = select(Step("div", id="article__body__main"), Step("a", attrs=(("href", None),)))
-SDU_COLUMN_LINK = select(Step("div", classes=("large-12", "columns")), Step("a", attrs=(("href", None),)))
-SDU_FURTHER_LINK = select(Step("div", classes=("link-list",)), Step("a", attrs=(("href", None),)))
-SDU_NEXT_PERIOD = "/naeste_periode"
-
 # The listing page of each site's programs.
 LISTINGS = ("itu_listing", "dtu_listing", "au_listing", "ku_listing", "sdu_listing", "cbs_listing")
 
@@ -93,45 +79,23 @@ def page_history(spark: SparkSession, root: str) -> DataFrame:
                            F.col("since.fetched_at").alias("valid_from"), F.lead("since.fetched_at").over(order).alias("valid_to"), "n_fetches")
 
 
+def in_order(courses: DataFrame) -> DataFrame:
+    """``program, program_url, pos, course, url``: each program's courses numbered by ``place``."""
+    order = Window.partitionBy(*H.KEY).orderBy("place")
+    return courses.select(*H.KEY, (F.row_number().over(order) - 1).cast("int").alias("pos"), "course", "url")
+
+
 def ku_curricula(spark: SparkSession, root: str) -> DataFrame:
     """``program, program_url, pos, course, url`` of every University 4 program's courses.
 
-    A program with specialisations has its courses on their pages, others on the structure
-    page; a few programs are laid out in their own way. Pages count in link order, and a
-    course is kept only if neither its name nor its URL was kept before for the program.
-    Every page is parsed once; the element rows are checkpointed for the hops.
+    They are on the program's structure page or, where it has specialisations, on all of
+    their pages. Every page is parsed once; the element rows are checkpointed for the hops.
     """
     shared_dir(spark)
     fetches = read_table(spark, root, "curriculum_pages").where("university_id = 4")
-    elements = P.parse(fetches, {"link": P.LINK, "box": P.KU_BOXLINK, "menu": KU_MENU_LINK, "submenu": KU_SUBMENU_LINK}).checkpoint()
-    index = P.pages_of(elements)
-    programs = (X.of(elements, "box").select(F.lower("text").alias("program"), T.structure_url(F.col("abs_href")).alias("program_url")).distinct())
-    links = X.links(elements)
-    special = (links.where((F.col("text") == R.KU_SPECIALISATION_TEXT) | F.col("abs_href").contains(R.KU_SPECIALISATION_URL_MARK))
-               .select("page_id").distinct().withColumn("special", F.lit(True)))
-    known = (P.attach_targets(programs, index, "program_url").withColumnRenamed("target_page_id", "page_id")
-             .join(special, "page_id", "left").withColumn("special", F.coalesce("special", F.lit(False))))
-    name = F.col("program")
-    way = (F.when(name.isin(*KU_MENU_PROGRAMS), "menu").when(~F.col("special") | name.isin(*KU_STRUCTURE_PROGRAMS), "structure")
-           .when(~name.isin(*KU_PROGRAMS_WITHOUT_COURSES), "specialisations"))
-    known = known.withColumn("way", way)
-    key = ["program", "program_url"]
-
-    def behind(pages: DataFrame, selector: str) -> DataFrame:
-        """The stored pages behind a page's menu links, in link order."""
-        menu = X.of(elements, selector).select("page_id", F.col("start").alias("step"), "abs_href")
-        return P.attach_targets(pages.select(*key, "page_id").join(menu, "page_id"), index).select(*key, "step", F.col("target_page_id").alias("page_id"))
-
-    overview = P.attach_targets(
-        known.where("way = 'specialisations'").select(*key, F.concat("program_url", F.lit(KU_SPECIALISATIONS)).alias("overview")),
-        index, "overview").withColumnRenamed("target_page_id", "page_id")
-    sources = (known.where("way = 'structure'").select(*key, F.lit(0).alias("step"), "page_id")
-               .union(behind(known.where("way = 'menu'"), "menu")).union(behind(overview, "submenu")))
-    found = (sources.join(P.course_links(links), "page_id")
-             .select(*key, F.struct("step", "pos").alias("place"), F.lower("text").alias("course"), F.col("abs_href").alias("url")))
-    order = Window.partitionBy(*key).orderBy("place")
-    return (D.dedupe_either_key(found, key, "place", "course", "url")
-            .select(*key, (F.row_number().over(order) - 1).cast("int").alias("pos"), "course", "url"))
+    elements = P.parse(fetches, {"box": P.KU_BOXLINK, **P.KU_MENUS}).checkpoint()
+    programs = X.of(elements, "box").select(F.lower("text").alias("program"), T.structure_url(F.col("abs_href")).alias("program_url")).distinct()
+    return in_order(H.ku_courses(elements, H.ku_course_pages(elements, programs, P.pages_of(elements))))
 
 
 def aarhus_curricula(spark: SparkSession, root: str) -> DataFrame:
@@ -160,52 +124,15 @@ def aarhus_curricula(spark: SparkSession, root: str) -> DataFrame:
 def sdu_curricula(spark: SparkSession, root: str) -> DataFrame:
     """``program, program_url, pos, course, url`` of every University 5 program's courses.
 
-    A program's menu leads to a page with links to its course tables, or to a timetable
-    that has a second table for the next period. Tables count in link order, and a course
-    is kept only if neither its name nor its URL was kept before for the program. Every
-    page is parsed once; the element rows are checkpointed for the hops.
+    They are in all course tables behind the program's menu, the next period's included.
+    Every page is parsed once; the element rows are checkpointed for the hops.
     """
     shared_dir(spark)
     fetches = read_table(spark, root, "curriculum_pages").where("university_id = 5")
-    elements = P.parse(fetches, {"listed": P.SDU_LIST_LINK, "menu": P.SDU_MENU_LINK, "body": SDU_BODY_LINK, "column": SDU_COLUMN_LINK,
-                                 "further": SDU_FURTHER_LINK, "row": P.SDU_ROW, "cell": P.SDU_CELL}).checkpoint()
-    index = P.pages_of(elements)
-    tables_of_body, timetable, structure = R.SDU_LAYOUTS
-    key = ["program", "program_url", "layout"]
-
-    def links(selector: str) -> DataFrame:
-        return (X.of(elements, selector).where("abs_href is not null")
-                .select("page_id", "start", T.collapse_spaces(F.lower("text")).alias("text"), F.col("abs_href").alias("url")))
-
-    def first(found: DataFrame) -> DataFrame:
-        return found.groupBy("page_id").agg(F.min_by("url", "start").alias("url"))
-
-    def follow(rows: DataFrame, url: str = "url") -> DataFrame:
-        """``rows`` with the ``page_id`` of the stored page at ``url``; others go."""
-        return (P.attach_targets(rows.drop("page_id"), index, url).where("target_page_id is not null")
-                .withColumnRenamed("target_page_id", "page_id"))
-
-    programs = links("listed").select(T.canonical_degree_name(F.col("text")).alias("program"), F.col("url").alias("program_url")).distinct()
-    layouts = P.menu_layouts(elements)
-    menu = first(links("menu").join(layouts, "page_id").where(F.col("text").contains(F.col("layout"))))
-    reached = follow(follow(programs, "program_url").join(layouts, "page_id").join(menu, "page_id")).select(*key, "page_id")
-    hop = first(links("further").where(F.col("text").contains("course descriptions")))
-    moved = reached.where(F.col("layout") == structure).join(hop, "page_id", "left")
-    bodies = (reached.where(F.col("layout") == tables_of_body)
-              .union(moved.where("url is null").select(*key, "page_id"))
-              .union(follow(moved.where("url is not null")).select(*key, "page_id")))
-    tables = bodies.join(links("body").where(F.col("text").contains("course")), "page_id").select(*key, F.col("start").alias("step"), "url")
-    periods = F.posexplode(F.array("url", F.concat("url", F.lit(SDU_NEXT_PERIOD)))).alias("step", "url")
-    tables = follow(tables.union(reached.where(F.col("layout") == timetable).join(first(links("column")), "page_id").select(*key, periods)))
-
-    rows = (X.table_rows(elements, "row", "cell", 3).withColumn("structured", F.lit(False))
-            .union(X.table_rows(elements, "row", "cell", 2).withColumn("structured", F.lit(True)))
-            .where("course is not null and url is not null").withColumn("course", T.py_strip(F.col("course"))))
-    found = (tables.drop("url").withColumn("structured", F.col("layout") == structure).join(rows, ["page_id", "structured"])
-             .select("program", "program_url", F.struct("step", "pos").alias("place"), "course", "url"))
-    order = Window.partitionBy("program", "program_url").orderBy("place")
-    return (D.dedupe_either_key(found, ["program", "program_url"], "place", "course", "url")
-            .select("program", "program_url", (F.row_number().over(order) - 1).cast("int").alias("pos"), "course", "url"))
+    elements = P.parse(fetches, {"listed": P.SDU_LIST_LINK, **P.SDU_MENUS}).checkpoint()
+    programs = (X.of(elements, "listed").where("abs_href is not null")
+                .select(T.canonical_degree_name(T.collapse_spaces(F.lower("text"))).alias("program"), F.col("abs_href").alias("program_url")).distinct())
+    return in_order(H.sdu_courses(elements, programs, P.pages_of(elements)))
 
 
 def listed_programs(spark: SparkSession, root: str) -> DataFrame:

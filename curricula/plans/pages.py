@@ -48,6 +48,11 @@ SDU_ROW = select(Step("tbody"), Step("tr", classes=("border",)))
 SDU_CELL = select(Step("tbody"), Step("tr", classes=("border",)), Step("td"), scope=1)
 SDU_MENU_LINK = select(Step("div", classes=("sidebox-links",)), Step("a"))
 SDU_LIST_LINK = select(Step("div", classes=("article__link-list",)), Step("a", attrs=(("href", None),)))
+SDU_BODY_LINK = select(Step("div", id="article__body__main"), Step("a", attrs=(("href", None),)))
+SDU_COLUMN_LINK = select(Step("div", classes=("large-12", "columns")), Step("a", attrs=(("href", None),)))
+SDU_FURTHER_LINK = select(Step("div", classes=("link-list",)), Step("a", attrs=(("href", None),)))
+KU_MENU_LINK = select(Step("li", classes=("active",)), Step("a", attrs=(("href", None),)))
+KU_SUBMENU_LINK = select(Step("li", classes=("active",)), Step("li"), Step("a", attrs=(("href", None),)))
 ITU_STRONG = select(Step("td"), Step("strong"))
 ITU_TITLE = select(Step(classes=("card-header",)))
 ITU_LANGUAGE = select(Step(classes=("col-sm-12", "cb-icon", "cb-language")))
@@ -83,6 +88,7 @@ AU_LISTING = "/education/master?page="
 KU_LISTING = "/masters?page="
 SDU_LISTING = "/en/programmes?page="
 SDU_PROGRAM_PAGE = "/en/programmes/"
+SDU_COURSE_PAGE = "/kdb/"
 SDU_COURSES_SUFFIX = "/courses"
 CBS_LISTING = "/en/study?page="
 CBS_CATALOGUE_HOST = "catalogue.cbs.example"
@@ -100,6 +106,9 @@ class Layout:
 
 
 KU_CONTAINERS = {"content": KU_CONTENT, "description": KU_DESCRIPTION}
+# What the hops from a program to its courses need.
+KU_MENUS = {"link": LINK, "menu": KU_MENU_LINK, "submenu": KU_SUBMENU_LINK}
+SDU_MENUS = {"menu": SDU_MENU_LINK, "body": SDU_BODY_LINK, "column": SDU_COLUMN_LINK, "further": SDU_FURTHER_LINK, "row": SDU_ROW, "cell": SDU_CELL}
 CBS_LABELS = {"label": CBS_LABEL, "value": CBS_VALUE}
 
 
@@ -122,12 +131,14 @@ LAYOUTS = {
     "au_course": Layout(3, lambda u: u.contains(COURSE_PAGE), {"text": AU_TEXT}),
     "ku_listing": Layout(4, lambda u: u.contains(KU_LISTING), {"box": KU_BOXLINK}),
     "ku_structure": Layout(4, lambda u: u.endswith(KU_STRUCTURE_SUFFIX), {"link": LINK}),
+    "ku_program": Layout(4, lambda u: ~u.contains(COURSE_PAGE) & ~u.contains(KU_LISTING), KU_MENUS),
     "ku_course": Layout(4, lambda u: u.contains(COURSE_PAGE), {**KU_CONTAINERS, "fallback": KU_LIST_LINK}),
     "sdu_listing": Layout(5, lambda u: u.contains(SDU_LISTING), {"link": LINK, "listed": SDU_LIST_LINK}),
     "sdu_program": Layout(5, lambda u: u.contains(SDU_PROGRAM_PAGE) & ~u.endswith(SDU_COURSES_SUFFIX) & ~u.contains("page="),
                           {"menu": SDU_MENU_LINK}),
     "sdu_table": Layout(5, lambda u: u.endswith(SDU_COURSES_SUFFIX), {"row": SDU_ROW, "cell": SDU_CELL}),
-    "sdu_course": Layout(5, lambda u: u.contains("/kdb/"), {"label": SDU_LABEL, "block": SDU_BLOCK}),
+    "sdu_menus": Layout(5, lambda u: ~u.contains(SDU_COURSE_PAGE) & ~u.contains(SDU_LISTING), SDU_MENUS),
+    "sdu_course": Layout(5, lambda u: u.contains(SDU_COURSE_PAGE), {"label": SDU_LABEL, "block": SDU_BLOCK}),
     "cbs_listing": Layout(6, lambda u: u.contains(CBS_LISTING), {"bachelor": CBS_BACHELOR_LINK, "master": CBS_MASTER_LINK}),
     "cbs_program": Layout(6, lambda u: u.contains(CBS_PROGRAM_PAGE),
                           {"rules": CBS_GRADUATE_LINK, "course": CBS_RULES_LINK, "block": CBS_BLOCK}),
@@ -313,9 +324,9 @@ def course_links(links: DataFrame) -> DataFrame:
             .select("page_id", "pos", "text", "abs_href"))
 
 
-def filter_course_links(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+def filter_course_links(spark: SparkSession, root: str) -> DataFrame:
     """Links of University 4 programme-structure pages that point to single courses."""
-    return course_links(X.links(elements_of(spark, root, "ku_structure", parsed)))
+    return course_links(X.links(elements_of(spark, root, "ku_structure")))
 
 
 def attach_targets(rows: DataFrame, index: DataFrame, url_col: str = "abs_href") -> DataFrame:
@@ -526,14 +537,14 @@ def program_from_url(spark: SparkSession, root: str) -> DataFrame:
 # University 5 (listings, menus, course tables)
 
 
-def extract_table_rows(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+def extract_table_rows(spark: SparkSession, root: str) -> DataFrame:
     """University 5 course tables: per row the lower-cased name cell and the click target."""
-    return X.table_rows(elements_of(spark, root, "sdu_table", parsed), "row", "cell", 2)
+    return X.table_rows(elements_of(spark, root, "sdu_table"), "row", "cell", 2)
 
 
-def route_layout(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+def route_layout(spark: SparkSession, root: str) -> DataFrame:
     """University 5 program pages: the course-table layout their menu offers."""
-    return menu_layouts(elements_of(spark, root, "sdu_program", parsed))
+    return menu_layouts(elements_of(spark, root, "sdu_program"))
 
 
 def menu_layouts(els: DataFrame) -> DataFrame:
@@ -585,9 +596,9 @@ def au_programs(elements: DataFrame) -> DataFrame:
                         F.col("text").alias("raw"), T.au_program_name(F.col("text")).alias("name"), "abs_href")
 
 
-def dedupe_both_seen(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+def dedupe_both_seen(spark: SparkSession, root: str) -> DataFrame:
     """University 3 study-diagram links of each program, all options together."""
-    links = au_diagram_links(elements_of(spark, root, "au_diagram", parsed))
+    links = au_diagram_links(elements_of(spark, root, "au_diagram"))
     return D.dedupe_both_seen(links, ["url"], ["variant", "pos"], "name", "href")
 
 

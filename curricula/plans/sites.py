@@ -27,6 +27,7 @@ from curricula.functions import text as T
 from curricula.operators import dedupe as D
 from curricula.operators import extract as X
 from curricula.operators.numbering import number_rows
+from curricula.plans import hops as H
 from curricula.plans import pages as P
 from curricula.session import shared_dir
 
@@ -174,8 +175,10 @@ def au_bundle(spark: SparkSession, root: str) -> Bundle:
     programs = progs.select(*PROGRAM_COLS)
     diagram_urls = progs.select("program", F.col("pos").alias("ppos"),
                                 F.concat(F.regexp_replace("abs_href", "/$", ""), F.lit(P.AU_DIAGRAM_SUFFIX)).alias("url"))
-    diagram = P.dedupe_both_seen(spark, root, parsed).join(diagram_urls, "url")
-    bridge_rows = diagram.select("program", F.col("name").alias("course"), "href",
+    links = P.au_diagram_links(P.elements_of(spark, root, "au_diagram", parsed)).join(diagram_urls, "url")
+    # Some programs count in their first variant only.
+    links = links.where((F.col("variant") == 0) | ~F.col("program").isin(R.AU_ONE_VARIANT_PROGRAMS))
+    bridge_rows = D.dedupe_both_seen(links, ["program", "url"], ["variant", "pos"], "name", "href").select("program", F.col("name").alias("course"), "href",
                                  F.concat("ppos", _pos(F.col("variant"), F.col("pos"))).alias("pos"))
     bridge = bridge_rows.select(*BRIDGE_COLS)
     searches = _follow(bridge_rows.where(~F.col("href").contains("electivegroups")), spark, root, "href")
@@ -191,22 +194,22 @@ def au_bundle(spark: SparkSession, root: str) -> Bundle:
 
 
 def ku_bundle(spark: SparkSession, root: str) -> Bundle:
-    parsed = P.parse_site(spark, root, 4)
+    parsed = P.parse_layouts(spark, root, ["ku_listing", "ku_program", "ku_course"])
     listed = P.ku_programs(P.elements_of(spark, root, "ku_listing", parsed))
-    progs = listed.select("program", F.lit("msc").alias("grade"), "structure_url",
+    progs = listed.select("program", F.lit("msc").alias("grade"), F.col("structure_url").alias("program_url"),
                           _pos(_page_index_of(F.col("url")), F.col("pos")).alias("pos"))
     programs = progs.select(*PROGRAM_COLS)
-    structure = _follow(progs.withColumnRenamed("pos", "ppos"), spark, root, "structure_url")
-    # Names that differ only in case are the same course, so they are lower-cased first.
-    named = P.filter_course_links(spark, root, parsed).withColumn("text", F.lower("text"))
-    links = D.dedupe_either_key(named, ["page_id"], "pos", "text", "abs_href").withColumnRenamed("page_id", "target_page_id")
-    bridge_rows = structure.join(links, "target_page_id").select(
-        "program", F.col("text").alias("course"), "abs_href",
-        F.concat("ppos", F.array(F.col("pos").cast("bigint"))).alias("pos"))
+    elements, index, known = P.elements_of(spark, root, "ku_program", parsed), P.page_index(spark, root), progs.select(*H.KEY).distinct()
+    deep = H.ku_course_pages(elements, known, index)
+    # The structure page stands in for specialisations that were never stored.
+    rest = (known.where(~F.col("program").isin(*H.KU_PROGRAMS_WITHOUT_COURSES)).join(deep, H.KEY, "left_anti"))
+    rest = P.attach_targets(rest, index, "program_url").where("target_page_id is not null").select(*H.KEY, F.lit(0), "target_page_id")
+    bridge_rows = H.ku_courses(elements, deep.union(rest)).join(progs.withColumnRenamed("pos", "ppos"), H.KEY).select(
+        "program", "course", "url", F.concat("ppos", _pos(F.col("place.step"), F.col("place.pos"))).alias("pos")).checkpoint()
     bridge = bridge_rows.select(*BRIDGE_COLS)
     texts = P.fallback_description(spark, root, parsed).select(F.col("page_id").alias("target_page_id"), "description")
     return {"programs": programs, "bridge": bridge,
-            "courses": first_described(_follow(bridge_rows, spark, root, "abs_href"), texts)}
+            "courses": first_described(_follow(bridge_rows, spark, root, "url"), texts)}
 
 
 # ---------------------------------------------------------------------------
@@ -226,24 +229,14 @@ def sdu_course_text(els: DataFrame) -> DataFrame:
 
 
 def sdu_bundle(spark: SparkSession, root: str) -> Bundle:
-    parsed = P.parse_site(spark, root, 5)
+    parsed = P.parse_layouts(spark, root, ["sdu_listing", "sdu_menus", "sdu_course"])
     listed = P.union_listings(spark, root, parsed).withColumn("program", T.canonical_degree_name(F.col("name")))
     progs = listed.select("program", T.grade_from_name(F.col("program")).alias("grade"), "pos", "abs_href")
     programs = progs.select(*PROGRAM_COLS)
-    layouts = P.route_layout(spark, root, parsed)
-    menus = (X.of(P.elements_of(spark, root, "sdu_program", parsed), "menu")
-             .select("page_id", "start", T.py_strip(F.lower("text")).alias("label"), "abs_href"))
-    chosen = (menus.join(layouts, "page_id").where(F.col("label").contains(F.col("layout")))
-              .groupBy("page_id").agg(F.min_by("abs_href", "start").alias("table_url")))
-    prog_pages = _follow(progs.withColumnRenamed("pos", "ppos"), spark, root, "abs_href")
-    tables = _follow(prog_pages.join(chosen.withColumnRenamed("page_id", "target_page_id"), "target_page_id")
-                     .drop("target_page_id"), spark, root, "table_url")
-    rows = P.extract_table_rows(spark, root, parsed).withColumnRenamed("page_id", "target_page_id")
-    bridge_rows = (tables.join(rows, "target_page_id")
-                   .where(F.col("course").isNotNull() & F.col("url").isNotNull())
-                   .select("program", "course", "url", "ppos", "pos"))
-    bridge_rows = D.dedupe_either_key(bridge_rows, ["program", "ppos"], "pos", "course", "url").select(
-        "program", "course", "url", F.concat("ppos", F.array(F.col("pos").cast("bigint"))).alias("pos"))
+    known = progs.select("program", F.col("abs_href").alias("program_url"), F.col("pos").alias("ppos"))
+    found = H.sdu_courses(P.elements_of(spark, root, "sdu_menus", parsed), known.select(*H.KEY).distinct(), P.page_index(spark, root), direct=True)
+    bridge_rows = found.join(known, H.KEY).select(
+        "program", "course", "url", F.concat("ppos", _pos(F.col("place.step"), F.col("place.pos"))).alias("pos")).checkpoint()
     bridge = bridge_rows.select(*BRIDGE_COLS)
     texts = sdu_course_text(P.elements_of(spark, root, "sdu_course", parsed)).withColumnRenamed("page_id", "target_page_id")
     return {"programs": programs, "bridge": bridge,

@@ -63,6 +63,41 @@ def test_ku_site(spark, scratch):
     assert seqs == [1, 2, 3, 4]
 
 
+def test_ku_site_with_specialisations(spark, scratch):
+    """Made-up pages: courses come from the specialisations, or the structure page while those are not stored."""
+    base, special = "https://studies.ku.example", '<a href="specialisations/">Specialisations</a>'
+    site = [KU_SITE[0], *KU_SITE[3:],
+            (4, f"{base}/msc-a/programme-structure/", special + '<a href="https://kurser.ku.example/course/9">Overview</a>'),
+            (4, f"{base}/msc-a/programme-structure/specialisations/", '<ul><li class="active"><a href="./">All</a><ul><li><a href="x/">X</a></li></ul></li></ul>'),
+            (4, f"{base}/msc-a/programme-structure/specialisations/x/", '<a href="https://kurser.ku.example/course/1">Course One</a>'),
+            (4, f"{base}/msc-b/programme-structure/", special + '<a href="https://kurser.ku.example/course/2">Course Two</a>')]
+    b = sites.ku_bundle(spark, write_site(spark, scratch, site))
+    assert rows(b["bridge"], ["program", "course"]) == [("msc a", "course one"), ("msc b", "course two")]
+    assert rows(b["courses"], ["course", "program", "description"]) == [("course one", "msc a", "One text "), ("course two", "msc b", "Two en ")]
+
+
+def test_sdu_site(spark, scratch):
+    """Made-up pages: one program's menu leads to a course table, the other's to links to tables of two periods."""
+    base, course = "https://www.sdu.example/en/programmes", "https://odin.sdu.example/kdb"
+
+    def table(cells, *courses):
+        return "<table><tbody>" + "".join(f'<tr class="border" onclick="window.open(\'{course}/{n}\', \'_blank\')">' + "<td>x</td>" * cells
+                                          + f"<td>Course {n}</td></tr>" for n in courses) + "</tbody></table>"
+
+    def menu(label, to):
+        return f'<div class="sidebox-links"><a href="{to}">{label}</a></div>'
+    b = sites.sdu_bundle(spark, write_site(spark, scratch, [
+        (5, f"{base}?page=0", f'<div class="article__link-list"><a href="{base}/a">Bachelor of A</a><a href="{base}/b">Master of B</a></div>'),
+        (5, f"{base}/a", menu("Programme structure", f"{base}/a/courses")), (5, f"{base}/a/courses", table(2, 1, 2)),
+        (5, f"{base}/b", menu("Courses and timetable", f"{base}/b/plan")),
+        (5, f"{base}/b/plan", f'<div class="large-12 columns"><a href="{base}/b/table">Plan</a></div>'),
+        (5, f"{base}/b/table", table(3, 2)), (5, f"{base}/b/table/naeste_periode", table(3, 3, 2)),
+        (5, f"{course}/2", '<h2 class="base-hover-class">Content</h2><div>Two</div>')]))
+    assert rows(b["programs"], ["program", "grade"]) == [("bsc a", "bsc"), ("msc b", "msc")]
+    assert rows(b["bridge"], ["program", "course"]) == [("bsc a", "course 1"), ("bsc a", "course 2"), ("msc b", "course 2"), ("msc b", "course 3")]
+    assert rows(b["courses"], ["course", "program", "description"]) == [("course 2", "bsc a", "Two ")]
+
+
 # A made-up University 2 site: banners with grade markers, a code table, course pages.
 DTU_SITE = [
     (2, "https://www.dtu.example/education?page=0",
@@ -118,6 +153,22 @@ def test_au_programs_skip_blocked_names(spark, scratch):
     assert rows(b["programs"], ["program", "grade"]) == [("chemistry", "msc"), ("physics", "msc")]
 
 
+def test_au_site_reads_some_programs_in_one_variant(spark, scratch):
+    """Made-up study diagrams with two variants; the second one counts for Physics only."""
+    base = "https://kandidat.au.example"
+    site = [(f"{base}/education/master?page=0", 0, f'<div class="csc-frame au_collapsible"><a href="{base}/phy/">Physics</a><a href="{base}/fin/">Finance</a></div>')]
+    for slug in ("phy", "fin"):
+        site += [(f"{base}/{slug}/study-diagram/", v, '<div class="study-diagramme list show-for-small-only">'
+                  f'<a target="_blank" href="https://catalogue.au.example/search?q={slug}{v}">{slug} {v}</a></div>') for v in (0, 1)]
+    site += [("https://catalogue.au.example/search?q=phy1", 0, '<div class="cc-listresult"><ul><li>a</li><li>b</li><li>Autumn 2026</li></ul>'
+              '<a href="https://catalogue.au.example/course/1">x</a></div>'),
+             ("https://catalogue.au.example/course/1", 0, '<div class="au_coursecatalog_middle">Waves</div>')]
+    spark.createDataFrame([(i, 3, url, v, T0, 200, html) for i, (url, v, html) in enumerate(site)], SITE_PAGES).write.parquet(f"{scratch}/site_pages.parquet")
+    b = sites.au_bundle(spark, scratch)
+    assert rows(b["bridge"], ["program", "course"]) == [("finance", "fin 0"), ("physics", "phy 0"), ("physics", "phy 1")]
+    assert rows(b["courses"], ["course", "program", "description"]) == [("phy 1", "physics", "Waves ")]
+
+
 CBS = "https://www.cbs.example/en/study"
 # A made-up University 6 site: an inline-block program, the direct-table program, a
 # program that hops to its regulations, one without a regulations link, and a course
