@@ -25,11 +25,12 @@ from curricula.session import shared_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-# A pair at the similarity limit shares no band with probability (1 - 0.85^5)^20, about 8 in a million.
-BANDS, ROWS = 20, 5
+# The lowest limit that the bands serve: a pair at 80% shares none with probability (1 - 0.8^4)^25, about 2 in a million.
+LEAST_PERCENT = 80
+BANDS, ROWS = 25, 4
 BASE, RATE, TOP = 1.001, 20.0, 2 ** 16 - 2
 # Pairs whose likelihood peaks this far below the limit are ruled out: five standard errors of the estimate.
-MARGIN = 0.18
+MARGIN = 0.2
 # Shingles that one task compares at a time.
 BLOCK_SHINGLES = 2_000_000
 
@@ -171,20 +172,20 @@ def linked_sets(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT, cross
     return root
 
 
-def _link(table: pa.Table) -> pa.Table:
+def _link(table: pa.Table, percent: int) -> pa.Table:
     """Confirmed links of one group, or of two blocks of a large one, as stars."""
     ids = table.column("doc_id").to_numpy()
-    root = linked_sets([np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()],
+    root = linked_sets([np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()], percent,
                        cross=table.column("side").to_numpy() if table.column("apart")[0].as_py() else None)
     far = np.flatnonzero(root != np.arange(len(root)))
     return pa.table({"a": ids[far], "b": ids[root[far]]})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id, kept``.
 
     Documents are linked when their sets of distinct five-word shingles overlap by
-    ``SIMILARITY_PERCENT`` or more; ``component_id`` is the smallest id reachable over
+    ``percent`` (``LEAST_PERCENT`` at least) or more; ``component_id`` is the smallest id reachable over
     links, and that document is kept. Documents without words are linked with nothing.
     Ids are expected to be present and unique; rows that repeat an id share its result,
     and a row without an id is its own component, with a null ``component_id``.
@@ -195,6 +196,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     3. Each group is compared in one task. A group of more than ``BLOCK_SHINGLES`` is
        split into blocks, and every two blocks meet in a task of their own.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"pairs below {LEAST_PERCENT}% may share no band, got a limit of {percent}%")
     spark = docs.sparkSession
     shared_dir(spark)
     ship_package(spark)
@@ -215,7 +218,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other"))
              .withColumn("apart", F.col("low") != F.col("high")))
-    links = pairs.groupBy("group", "low", "high").applyInArrow(_link, "a bigint, b bigint")
+    links = pairs.groupBy("group", "low", "high").applyInArrow(lambda table: _link(table, percent), "a bigint, b bigint")
     found = connected_components(links)
     whole = members.join(found, members.doc_id == found.node, "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))
@@ -225,9 +228,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest id."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
+    copies = near_duplicates(docs, percent).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

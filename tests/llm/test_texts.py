@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from curricula.llm import exact, licenses, lines, mixing, packing, quality, repeats, setsketch
 from curricula.llm.components import connected_components
 from curricula.llm.words import grams, split_words, within
@@ -90,19 +91,28 @@ def shingles(text):
     return {tuple(w[i:i + 5]) for i in range(len(w) - 4)} if len(w) > 4 else {tuple(w)} if w else set()
 
 
-def test_near_duplicates(docs, texts):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates(docs, texts, percent):
     sets = {i: shingles(t) for i, t in texts.items()}
     root = {i: i for i in sets}
     for i in sets:
         for j in sets:
-            if j < i and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) > 0 and root[i] != root[j]:
+            if j < i and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]) > 0 and root[i] != root[j]:
                 low, high = sorted((root[i], root[j]))
                 root = {k: low if v == high else v for k, v in root.items()}
-    found = setsketch.near_duplicates(docs).collect()
+    found = setsketch.near_duplicates(docs, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
     assert len(set(root.values())) < len(root) - 5
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    rows = [(1, " ".join(words)), (2, " ".join(["new" if i in (20, 60) else w for i, w in enumerate(words)]))]  # 90 of 110 shingles
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert [r.doc_id for r in corpus_pipeline.near_deduplicate(spark, docs, "").collect()] == [1]
+    assert setsketch.drop_near_copies(docs).count() == 2
+
+
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     want = sorted(setsketch.near_duplicates(docs).collect())
     monkeypatch.setattr(setsketch, "BLOCK_SHINGLES", 400)
