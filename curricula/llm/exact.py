@@ -151,23 +151,34 @@ def exact_groups(docs: DataFrame, limit: int = TRIE_BYTES) -> DataFrame:
     null keeps its rows. A subtree handed on early gives further partial rows of its
     texts; the last aggregation merges them, so the result does not depend on ``limit``.
     """
+    rows = docs.select("doc_id", _sha256(F.col("text")).alias("sha256"))
+    return rows.join(apart(_text_owners(docs, limit), "sha256"), "sha256").select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("sha256")).alias("text_sha256"))
+
+
+def _sha256(text: Column) -> Column:
+    return F.unhex(F.sha2(normalized(text).cast("binary"), 256))
+
+
+def _text_owners(docs: DataFrame, limit: int = TRIE_BYTES) -> DataFrame:
+    """``sha256, keep_id, group_size`` of each distinct text."""
     texts = docs.select(normalized(F.col("text")).cast("binary").alias("text"), F.col("doc_id").alias("owner"),
                         F.lit(1).cast("bigint").alias("copies"))
     folded = map_batches(texts, _fold(limit), "text binary, owner bigint, copies bigint")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = folded.repartition(tasks, F.octet_length("text"), F.xxhash64("text"))
-    owners = (map_batches(dealt, _digest(limit), "sha256 binary, owner bigint, copies bigint")
-              .groupBy("sha256").agg(F.min("owner").alias("keep_id"), F.sum("copies").alias("group_size")))
-    rows = docs.select("doc_id", F.unhex(F.sha2(normalized(F.col("text")).cast("binary"), 256)).alias("sha256"))
-    return rows.join(apart(owners, "sha256"), "sha256").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("sha256")).alias("text_sha256"))
+    return (map_batches(dealt, _digest(limit), "sha256 binary, owner bigint, copies bigint")
+            .groupBy("sha256").agg(F.min("owner").alias("keep_id"), F.sum("copies").alias("group_size")))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text a row with a smaller id has too; rows without an id stay."""
-    copies = exact_groups(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each exact text: one with the smallest id, or without an id if none has one."""
+    rows = docs.select(F.struct(*docs.columns).alias("document"), _sha256(F.col("text")).alias("sha256"))
+    owners = apart(_text_owners(docs).select("sha256", "keep_id"), "sha256")
+    kept = rows.join(owners, "sha256").where(F.col("document.doc_id").eqNullSafe(F.col("keep_id")))
+    # Rows that repeat the kept id are left. A key other than the join's lets a frequent text's rows spread over tasks there.
+    return kept.groupBy(F.hex("sha256")).agg(F.first("document").alias("document")).select("document.*")
 
 
 def deduplicate_corpus(spark: SparkSession, root: str) -> DataFrame:

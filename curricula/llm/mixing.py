@@ -87,7 +87,13 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shapes: Sequence[Se
     The order within a source depends only on the rows, so reruns agree; rows that are
     equal in id and size may swap places.
     """
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return _placed(docs, weights, shapes, share, repeats).drop("document")
+
+
+def _placed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shapes: Sequence[Sequence[float]] = SHAPES,
+            share: float = SHARE, repeats: int = MAX_REPEATS) -> DataFrame:
+    """The columns of ``mix`` and the whole row of ``docs`` as ``document``, so that no id is needed to find it again."""
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("document"))
     rows = rows.withColumn("draw", F.xxhash64("doc_id", "size")).withColumn("slice", F.pmod("draw", F.lit(SLICES)))
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -109,15 +115,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shapes: Sequence[Se
                               moment((F.lit(r) * F.col("source_size") + F.col("start")) / F.col("target"), tuple(shape)))
                        for r in range(repeats)])
     return (placed.withColumn("positions", F.array_compact(copies))
-            .select("doc_id", "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"), "positions"))
+            .select("doc_id", "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"), "positions", "document"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: ``docs`` in training order, each row as often as it is taken."""
-    places = mix(docs).where("taken > 0").select("doc_id", F.explode("positions").alias("training_position"))
+    places = _placed(docs).select("document", F.explode("positions").alias("training_position"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (docs.join(places, "doc_id").repartitionByRange(tasks, "training_position")
-            .sortWithinPartitions("training_position").select(docs.columns))
+    return (places.repartitionByRange(tasks, "training_position")
+            .sortWithinPartitions("training_position").select("document.*"))
 
 
 def mix_corpus(spark: SparkSession, root: str) -> DataFrame:

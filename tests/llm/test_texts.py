@@ -214,6 +214,16 @@ def test_mix_meets_targets(docs, texts):
     assert mixing.mixed_documents(docs).count() == sum(len(r.positions) for r in rows)
 
 
+def test_rows_without_an_id_and_repeated_rows_are_kept_once(spark):
+    rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "a  b", "s"), (None, "c d", "s"), (None, "c d", "s"), (3, "a b", "s"), (3, "e f", "s")]
+    odd = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert Counter((r.doc_id, r.text) for r in exact.drop_exact_copies(odd).collect()) == {(1, "a b"): 1, (None, "c d"): 1, (3, "e f"): 1}
+    copies = sum(len(r.positions) for r in mixing.mix(odd).collect())
+    mixed = Counter((r.doc_id, r.text) for r in mixing.mixed_documents(odd).collect())
+    assert sum(mixed.values()) == copies == 11 and mixed[None, "c d"] >= 2
+    assert all(n <= 2 * rows.count((*row, "s")) for row, n in mixed.items())
+
+
 def test_licenses(spark):
     body = " ".join(f"word{i}" for i in range(50))
     rows = [(1, f"{body} Released under the MIT License. {body}"), (2, f"{body}\nLICENSED under CC BY-NC 4.0."), (3, body), (4, None), (5, ""),
