@@ -119,17 +119,22 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``page_id, good``: the quality label of the document extracted from each page.
 
-    A page's title is the opening of its document's first line (60 characters). Openings
-    that labelled documents of both kinds share tell nothing and are left out.
+    A page's document is the one whose whole text the page's article holds below its
+    heading, white space aside. If copies of that text are labelled both ways, the page
+    has both outcomes.
     """
-    title = F.regexp_extract("html", r"<title>([^<]*)</title>", 1)
+    article = F.substring_index(F.substring_index("html", "</article>", 1), "<article>", -1)
+    article = F.regexp_replace(article, r"(?s)^\s*<h1>.*?</h1>|<[^>]*>", "")
     for escaped, plain in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
-        title = F.replace(title, F.lit(escaped), F.lit(plain))
-    opening = F.substring(F.substring_index("text", "\n", 1), 1, 60)
-    known = (docs.select("doc_id", opening.alias("opening")).where("opening <> ''")
-             .join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-             .groupBy("opening").agg(F.min("quality").alias("good"), F.max("quality").alias("most")).where("good = most"))
-    return pages.select("page_id", title.alias("opening")).join(apart(known, "opening"), "opening").select("page_id", "good")
+        article = F.replace(article, F.lit(escaped), F.lit(plain))
+
+    def content(text: Column) -> Column:
+        solid = F.regexp_replace(text, r"\s+", "")
+        return F.when(solid != "", F.sha2(solid, 256)).alias("content")
+    known = (docs.select("doc_id", content(F.col("text")))
+             .join(labels.where("quality in (0, 1)").select("doc_id", F.col("quality").alias("good")), "doc_id")
+             .select("content", "good").distinct())
+    return pages.select("page_id", content(article)).join(apart(known, "content"), "content").select("page_id", "good")
 
 
 def judge_corpus_urls(spark: SparkSession, root: str) -> DataFrame:

@@ -53,3 +53,13 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got["c"].problems == ["limit is not of type integer", "missing argument query", "unknown argument more"]
     assert (got["a"].problems, got["b"].problems, got["d"].problems, got["e"].problems) == ([], [], ["unknown tool"], ["arguments are not an object"])
     assert toolcalls.link_tool_calls(messages.limit(0), TOOLS).count() == 0
+
+
+def test_page_outcomes_come_from_the_whole_text(spark):
+    same = "The same opening of sixty characters and more, shared by all documents here."
+    docs = spark.createDataFrame([(1, f"{same}\nGood & <new>."), (2, f"{same}\nBad."), (3, f"{same}\nUnlabelled."), (4, "")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (4, 1)], "doc_id bigint, quality int")
+    bodies = ["<p><b>Good &amp; &lt;new&gt;.</p>", "<p>Bad.</p>", "<p>Unlabelled.</p>"]
+    rows = [(k, f"<title>{same[:60]}</title><article><h1>{same[:60]}</h1><p>{same}<br>{b}</article><footer>x</footer>") for k, b in enumerate(bodies)]
+    pages = spark.createDataFrame([*rows, (9, "<article></article>"), (10, None)], "page_id bigint, html string")
+    assert {tuple(r) for r in hosts.page_outcomes(pages, docs, labels).collect()} == {(0, 1), (1, 0)}
