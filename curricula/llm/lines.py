@@ -23,9 +23,8 @@ from curricula.session import shared_dir
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A line is too frequent in at least this many distinct documents of its host and more than this share of them.
+# A line is too frequent in this many distinct documents of its host, however large the host is.
 MIN_DOCUMENTS = 20
-MAX_DOCUMENT_SHARE = 0.08
 # A document is depleted when frequent lines hold more than this share of its words.
 MAX_REMOVED_SHARE = 0.5
 SYMBOLS = "#*$%&|<>"
@@ -90,13 +89,9 @@ def judge_lines(docs: DataFrame, host: str | Column = "source") -> DataFrame:
     stats = map_batches(docs.select("doc_id", source.cast("string").alias("host"), "text"), _stats, STATS)
     stats = stats.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     lines = stats.select("row", "host", "content", F.inline("lines"))
-    sizes = (stats.groupBy("host", "content").agg(F.lit(1).alias("one")).groupBy("host")
-             .agg(F.count("*").alias("documents")))
     frequent = (lines.groupBy("host", "code", "content").agg(F.lit(1).alias("one"))
                 .groupBy("host", "code").agg(F.count("*").alias("holders")).where(F.col("holders") >= MIN_DOCUMENTS)
-                .join(sizes.withColumnRenamed("host", "h"), F.col("host").eqNullSafe(F.col("h")))
-                .where(F.col("holders") > MAX_DOCUMENT_SHARE * F.col("documents"))
-                .select(F.col("h"), F.col("code").alias("c")))
+                .select(F.col("host").alias("h"), F.col("code").alias("c")))
     taken = (lines.join(frequent, F.col("host").eqNullSafe(F.col("h")) & (F.col("code") == F.col("c")))
              .groupBy("row").agg(F.sum("words").alias("n_frequent_words")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

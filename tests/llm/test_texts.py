@@ -150,7 +150,6 @@ def test_line_rules(docs, texts, monkeypatch):
 
 def test_frequent_lines_deplete_documents(spark, monkeypatch):
     monkeypatch.setattr(lines, "MIN_DOCUMENTS", 3)
-    monkeypatch.setattr(lines, "MAX_DOCUMENT_SHARE", 0.3)
     menu = " ".join(f"menu{i}" for i in range(60))
     own = [" ".join(f"own{k}x{i}" for i in range(n)) for k, n in enumerate((10, 10, 10, 100, 100, 100, 100, 100))]
     rows = [(k, (menu.upper() if k == 1 else menu) + "\n" + o if k < 4 else o, "en", "a", 0) for k, o in enumerate(own)]
@@ -159,6 +158,12 @@ def test_frequent_lines_deplete_documents(spark, monkeypatch):
     assert got == {k: (60, k == 3) if k < 4 else (0, True) for k in range(8)} | {20 + k: (0, True) for k in range(5)}
 
 
+def test_a_notice_is_frequent_in_a_large_host_too(spark):
+    rows = [(k, f"own text {k}" + ("\nShared notice" if k < 20 else "\nRare notice" if k < 39 else ""), "a") for k in range(1000)]
+    found = lines.judge_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).where("n_frequent_words > 0")
+    assert {(r.doc_id, r.n_frequent_words) for r in found.collect()} == {(k, 2) for k in range(20)}
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
     path = packing.default_vocabulary()
