@@ -238,6 +238,22 @@ def test_licenses(spark):
     assert {r.containment for r in found if r.doc_id < 3} == {1.0} and {r.first_word for r in found if r.doc_id < 3} == {50}
 
 
+def test_usual_wordings_of_notices(spark):
+    said = {
+        "All rights reserved": "all-rights-reserved", "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under the MIT License.": "MIT",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+        "see https://creativecommons.org/licenses/by-sa/4.0/": "CC-BY-SA-4.0", "CC0 1.0 Universal": "CC0-1.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "under the terms of the Mozilla Public License, v. 2.0": "MPL-2.0", "SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+        licenses.NOTICES["GPL-3.0"][1].replace("version 3", "version 2"): "GPL-2.0",
+        licenses.NOTICES["GPL-3.0"][1].replace("GNU", "GNU Lesser").replace("version 3", "version 2.1"): "LGPL-2.1",
+        licenses.NOTICES["ISC"][0]: "ISC", "all the rights are reserved under the license": None,
+    }
+    rows = [(i, f"some words before {text} and after") for i, text in enumerate(said)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, name in enumerate(said.values()) if name]
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     rows = quality.score_corpus(spark, f"{data_dir}/sf0.1").join(quality.read_labels(spark, f"{data_dir}/sf0.1"), "doc_id")
     held = rows.where("held_out").select("predicted", "quality").collect()
