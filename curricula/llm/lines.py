@@ -12,11 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curricula.llm.tables import map_batches, read_documents
+from curricula.llm.tables import apart, map_batches, read_documents
 from curricula.llm.words import (LETTERS_OF_WORDS, Words, bytes_per_text, mix, pieces, repeated_words, split_words,
                                  table_of)
 from curricula.session import shared_dir
@@ -29,8 +28,8 @@ MIN_DOCUMENTS = 20
 MAX_REMOVED_SHARE = 0.5
 SYMBOLS = "#*$%&|<>"
 
-STATS = ("doc_id bigint, host string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-         "n_repeat_words bigint, content bigint, lines array<struct<code:bigint,words:bigint>>")
+CLEANED = ("doc_id bigint, text string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+           "n_repeat_words bigint, n_frequent_words bigint")
 
 
 def line_codes(words: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,55 +51,81 @@ def _repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
-def _stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in pieces(batch, "text"):
+            low = split_words(part.column("text"), lower=True)
+            codes, _, owner = line_codes(low, low.codes())
+            edges = np.searchsorted(owner, np.arange(len(part) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(codes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("host"), part.column("content"), lists], ["host", "content", "codes"])
+
+
+def without_lines(texts: pa.Array, taken: list[list[int] | None]) -> tuple[list[str | None], np.ndarray]:
+    """``texts`` without the lines whose codes ``taken`` lists for each text, and the number of words that went."""
+    out, gone = texts.to_pylist(), np.zeros(len(texts), np.int64)
+    at = [i for i, codes in enumerate(taken) if codes]
+    if at:
+        low = split_words(texts.take(pa.array(at)), lower=True)
+        codes, sizes, owner = line_codes(low, low.codes())
+        edges = np.searchsorted(owner, np.arange(len(at) + 1))
+        for i, a, b in zip(at, edges[:-1], edges[1:]):
+            hit = np.isin(codes[a:b].view(np.int64), taken[i])
+            gone[i] = sizes[a:b][hit].sum()
+            # Lines without words have no code.
+            marks = iter(hit.tolist())
+            out[i] = "\n".join([x for x in out[i].split("\n") if not (x.strip(" \t\v\f\r") and next(marks))])
+    return out, gone
+
+
+def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     symbols = table_of(SYMBOLS)
     for batch in batches:
         for part in pieces(batch, "text"):
             texts = part.column("text")
             words = split_words(texts)
-            repeats = repeated_words(words, words.codes())
-            low = split_words(texts, lower=True)
-            codes, sizes, owner = line_codes(low, low.codes())
-            edges = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
-            lines = pa.StructArray.from_arrays([pa.array(codes.view(np.int64)), pa.array(sizes.astype(np.int64))], ["code", "words"])
-            plain = texts.to_pylist()
+            left, gone = without_lines(texts, part.column("taken").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("host"), pa.array(words.counts.astype(np.int64)),
+                [part.column("doc_id"), pa.array(left, pa.string()), pa.array(words.counts.astype(np.int64)),
                  pa.array(bytes_per_text(words, LETTERS_OF_WORDS)), pa.array(bytes_per_text(words, symbols)),
-                 pa.array([_repeated_lines(t) for t in plain], pa.int64()), pa.array(repeats),
-                 pa.array([xxhash.xxh3_64_intdigest((t or "").encode()) - 2 ** 63 for t in plain], pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(edges), lines)],
-                ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content", "lines"])
+                 pa.array([_repeated_lines(t) for t in texts.to_pylist()], pa.int64()),
+                 pa.array(repeated_words(words, words.codes())), pa.array(gone)],
+                ["doc_id", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_frequent_words"])
 
 
-def judge_lines(docs: DataFrame, host: str | Column = "source") -> DataFrame:
-    """Word, symbol and repetition counts of each row, and whether the document is kept.
+def remove_frequent_lines(docs: DataFrame, host: str | Column = "source") -> DataFrame:
+    """Each row's ``text`` without the lines that are too frequent in its host, and what ``judge_lines`` tells of it.
 
-    Columns: ``doc_id``, ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
-    ``n_dup_lines`` (lines equal to an earlier one), ``n_repeat_words`` (words in
-    three-word runs found twice or more), ``n_frequent_words`` (words in lines that are
-    too frequent in the host), ``base_failed`` (too short or too repetitive) and
-    ``kept``. Copies of one text count as one document, so a text that was collected
-    often does not make its own lines frequent. Null texts have no words; rows without
-    a host form a host of their own.
+    Copies of one text count as one document, so a text that was collected often does
+    not make its own lines frequent. Rows without a host form a host of their own.
     """
     shared_dir(docs.sparkSession)
     source = F.col(host) if isinstance(host, str) else host
-    stats = map_batches(docs.select("doc_id", source.cast("string").alias("host"), "text"), _stats, STATS)
-    stats = stats.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    lines = stats.select("row", "host", "content", F.inline("lines"))
-    frequent = (lines.groupBy("host", "code", "content").agg(F.lit(1).alias("one"))
-                .groupBy("host", "code").agg(F.count("*").alias("holders")).where(F.col("holders") >= MIN_DOCUMENTS)
+    rows = docs.select("doc_id", source.cast("string").alias("host"), F.xxhash64("text").alias("content"), "text")
+    lines = map_batches(rows.drop("doc_id"), _codes, "host string, content bigint, codes array<bigint>").checkpoint()
+    lines = lines.select("host", "content", F.explode("codes").alias("code")).distinct()
+    frequent = (lines.groupBy("host", "code").agg(F.count("*").alias("holders")).where(F.col("holders") >= MIN_DOCUMENTS)
                 .select(F.col("host").alias("h"), F.col("code").alias("c")))
-    taken = (lines.join(frequent, F.col("host").eqNullSafe(F.col("h")) & (F.col("code") == F.col("c")))
-             .groupBy("row").agg(F.sum("words").alias("n_frequent_words")))
+    taken = (lines.join(apart(frequent, "h", "c"), F.col("host").eqNullSafe(F.col("h")) & (F.col("code") == F.col("c")))
+             .groupBy("host", "content").agg(F.collect_list("code").alias("taken"))
+             .select(F.col("host").alias("h"), F.col("content").alias("c"), "taken"))
+    rows = (rows.join(apart(taken, "h", "c"), F.col("host").eqNullSafe(F.col("h")) & (F.col("content") == F.col("c")), "left")
+            .select("doc_id", "text", "taken"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (stats.drop("lines").join(taken, "row", "left")
-            .withColumn("n_frequent_words", F.coalesce("n_frequent_words", F.lit(0)))
-            .withColumn("base_failed", failed)
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_frequent_words",
-                    "base_failed",
-                    (~F.col("base_failed") & (F.col("n_frequent_words") <= MAX_REMOVED_SHARE * F.col("n_words"))).alias("kept")))
+    return (map_batches(rows, _clean, CLEANED).withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & (F.col("n_frequent_words") <= MAX_REMOVED_SHARE * F.col("n_words"))))
+
+
+def judge_lines(docs: DataFrame, host: str | Column = "source") -> DataFrame:
+    """Word, symbol and repetition counts of each row, and whether the document is kept.
+
+    Columns: ``doc_id``, ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
+    ``n_dup_lines`` (lines equal to an earlier one), ``n_repeat_words`` (words in
+    three-word runs found twice or more), ``n_frequent_words`` (words that
+    ``remove_frequent_lines`` takes out), ``base_failed`` (too short or too repetitive)
+    and ``kept``. Null texts have no words.
+    """
+    return remove_frequent_lines(docs, host).drop("text")
 
 
 def judge_corpus_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -164,6 +164,13 @@ def test_a_notice_is_frequent_in_a_large_host_too(spark):
     assert {(r.doc_id, r.n_frequent_words) for r in found.collect()} == {(k, 2) for k in range(20)}
 
 
+def test_frequent_lines_are_taken_out_of_texts(spark):
+    rows = [(k, f"Menu  one\n\nown text {k}\n menu ONE\nend {k}", None) for k in range(20)] + [(20, "other\n", None), (21, None, None), (22, "menu one", "b")]
+    found = lines.remove_frequent_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {r.doc_id: (r.text, r.n_frequent_words) for r in found} == {
+        k: (f"\nown text {k}\nend {k}", 4) for k in range(20)} | {20: ("other\n", 0), 21: (None, 0), 22: ("menu one", 0)}
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
     path = packing.default_vocabulary()
