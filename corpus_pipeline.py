@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curricula.llm.exact import drop_exact_copies
 from curricula.llm.mixing import mixed_documents
-from curricula.llm.packing import default_vocabulary, packed_documents
+from curricula.llm.packing import default_vocabulary, packed_in_order
 from curricula.llm.quality import keep_good, read_labels
 from curricula.llm.setsketch import drop_near_copies
 from curricula.llm.tables import read_documents
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of all documents with their places in training sequences."""
-    return packed_documents(docs, default_vocabulary())
+    """Pieces of all documents with their places in training sequences, which keep the order of the mix."""
+    return packed_in_order(docs, default_vocabulary())
 
 
 STAGES = [

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -28,9 +28,12 @@ END_OF_TEXT = 1
 # Pieces that one task packs together. More pieces waste less room: each task leaves
 # at most about one sequence part-filled.
 PIECES_PER_TASK = 20_000
+# Pieces in training order that are packed together: a piece moves by so many places at most.
+RANGE_PIECES = 1_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PACKED = PIECES + ", sequence_id bigint, offset bigint"
+PLACED = PIECES + ", training_position double"
 
 
 class WordTokens:
@@ -89,13 +92,14 @@ class WordTokens:
 _STORES: dict[int, WordTokens] = {}
 
 
-def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Token pieces of every whole text: ``doc_id, piece, start, length, ids_crc32``.
+def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, position: Column | None = None) -> DataFrame:
+    """Token pieces of every whole text: ``doc_id, piece, start, length, ids_crc32, training_position``.
 
     ``vocabulary`` is the path of a tokenizer file on the driver; its content, a few
     megabytes whatever the corpus, is sent to the workers. A document's ids end with
     ``END_OF_TEXT``; a null or empty text has that id alone. Only documents longer
-    than ``capacity`` are cut. Repeated rows give repeated pieces.
+    than ``capacity`` are cut. Repeated rows give repeated pieces. ``position`` is the
+    document's moment in training, null if not given.
     """
     with open(vocabulary, encoding="utf-8") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -109,14 +113,15 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_
             for part in pieces(batch, "text"):
                 ids, edges = _STORES[key].encode(part.column("text"))
                 rows = []
-                for doc, a, b in zip(part.column("doc_id").to_pylist(), edges[:-1], edges[1:]):
+                for doc, place, a, b in zip(part.column("doc_id").to_pylist(), part.column("training_position").to_pylist(), edges[:-1], edges[1:]):
                     own = np.concatenate([ids[a:b], end])
-                    rows += [(doc, k, at, min(capacity, len(own) - at), zlib.crc32(own[at:at + capacity].astype("<u4").tobytes()))
+                    rows += [(doc, k, at, min(capacity, len(own) - at), zlib.crc32(own[at:at + capacity].astype("<u4").tobytes()), place)
                              for k, at in enumerate(range(0, len(own), capacity))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"])
-    return map_batches(docs.select("doc_id", "text"), run, PIECES)
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.float64()))],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "training_position"])
+    place = F.lit(None) if position is None else position
+    return map_batches(docs.select("doc_id", "text", place.cast("double").alias("training_position")), run, PLACED)
 
 
 def best_fit(lengths: np.ndarray, tokens: int = SEQUENCE_TOKENS, documents: int | None = None,
@@ -152,32 +157,50 @@ def best_fit(lengths: np.ndarray, tokens: int = SEQUENCE_TOKENS, documents: int
     return chosen
 
 
+def best_fit_in_order(lengths: np.ndarray, *capacities, **more) -> np.ndarray:
+    """``best_fit`` of each ``RANGE_PIECES`` lengths in turn; sequences are numbered by the mean place of their pieces."""
+    chosen, opened = np.empty(len(lengths), np.int64), 0
+    for at in range(0, len(lengths), RANGE_PIECES):
+        bins = best_fit(lengths[at:at + RANGE_PIECES], *capacities, **more)
+        place = np.bincount(bins, np.arange(len(bins))) / np.bincount(bins)
+        chosen[at:at + RANGE_PIECES] = opened + np.argsort(np.argsort(place, kind="stable"))[bins]
+        opened += len(place)
+    return chosen
+
+
 def pack(parts: DataFrame, tokens: int = SEQUENCE_TOKENS, documents: int | None = None,
-         attention: int | None = None) -> DataFrame:
+         attention: int | None = None, in_order: bool = False) -> DataFrame:
     """``parts`` (as ``tokenized_pieces`` returns) with ``sequence_id`` and ``offset``.
 
     Pieces are dealt to tasks by a hash, ``PIECES_PER_TASK`` on average, so no key
-    gathers in one task; each task packs its own sequences.
+    gathers in one task; each task packs its own sequences. ``in_order`` deals them by
+    ranges of their training position instead, and sequence ids then rise with it.
     """
     shared_dir(parts.sparkSession)
     ship_package(parts.sparkSession)
     parts = parts.checkpoint()
     tasks = max(1, -(-parts.count() // PIECES_PER_TASK))
+    by_place = ["training_position", "doc_id", "piece"]
 
     def run(table: pa.Table) -> pa.Table:
+        if in_order:
+            table = table.sort_by([(c, "ascending") for c in by_place])
         lengths = table.column("length").to_numpy().astype(np.int64)
-        bins = best_fit(lengths, tokens, documents, attention)
+        bins = (best_fit_in_order if in_order else best_fit)(lengths, tokens, documents, attention)
         order = np.argsort(bins, kind="stable")
         before = np.cumsum(lengths[order]) - lengths[order]
         head = np.searchsorted(bins[order], bins[order])
         offsets = np.empty(len(bins), np.int64)
         offsets[order] = before - before[head]
         ids = (table.column("task")[0].as_py() << 32) + bins
-        return table.drop_columns(["task", "spread"]).append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets))
+        return table.drop_columns(["task", "training_position"]).append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets))
 
-    spread = F.xxhash64("doc_id", "piece", "ids_crc32", F.monotonically_increasing_id())
-    return (parts.withColumn("spread", spread).withColumn("task", F.pmod("spread", F.lit(tasks)))
-            .groupBy("task").applyInArrow(run, PACKED))
+    if in_order:
+        dealt = parts.repartitionByRange(tasks, *by_place).withColumn("task", F.spark_partition_id().cast("bigint"))
+    else:
+        spread = F.xxhash64("doc_id", "piece", "ids_crc32", F.monotonically_increasing_id())
+        dealt = parts.withColumn("task", F.pmod(spread, F.lit(tasks)))
+    return dealt.groupBy("task").applyInArrow(run, PACKED)
 
 
 def packed_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -185,6 +208,11 @@ def packed_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     return pack(tokenized_pieces(docs, vocabulary))
 
 
+def packed_in_order(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Every document of a mix in sequences whose ids follow the documents' ``training_position``."""
+    return pack(tokenized_pieces(docs, vocabulary, position=F.col("training_position")), in_order=True)
+
+
 def default_vocabulary() -> str:
     """The lower-case word vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -192,6 +192,16 @@ def test_packing_round_trip(docs, texts):
     assert len(sequences) <= total / 4096 + 2
 
 
+def test_sequences_follow_the_training_order(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_TASK", 100)
+    r = random.Random(2)
+    rows = [(k, "word " * r.randint(1, 2500), k / 1000) for k in r.sample(range(1000), 1000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, training_position double").repartition(4)
+    got = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("sequence_id", "offset").collect()
+    assert sorted(r.doc_id for r in got) == list(range(1000))
+    assert max(abs(place - r.doc_id) for place, r in enumerate(got)) < 150
+
+
 def test_best_fit_keeps_every_capacity():
     r = np.random.default_rng(3)
     lengths = r.integers(1, 60, 500)
