@@ -25,6 +25,12 @@ from curricula.session import shared_dir
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
+# Further capacities of a training sequence: documents, and attention as three quarters of one full-length document's.
+SEQUENCE_DOCUMENTS = 32
+SEQUENCE_ATTENTION = SEQUENCE_TOKENS ** 2 * 3 // 4
+# What free tokens, documents and attention count when the tightest sequence is chosen.
+SEQUENCE_WEIGHTS = (1.0, 0.1, 0.1)
+TOKENS_ONLY = (1.0, 1e-9, 1e-9)
 # Pieces that one task packs together. More pieces waste less room: each task leaves
 # at most about one sequence part-filled.
 PIECES_PER_TASK = 20_000
@@ -125,7 +131,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_
 
 
 def best_fit(lengths: np.ndarray, tokens: int = SEQUENCE_TOKENS, documents: int | None = None,
-             attention: int | None = None, weights: tuple[float, float, float] = (1.0, 1e-9, 1e-9)) -> np.ndarray:
+             attention: int | None = None, weights: tuple[float, float, float] = TOKENS_ONLY) -> np.ndarray:
     """The sequence number of each length, longest first, each to the tightest that fits.
 
     ``documents`` and ``attention`` default to ``tokens`` and its square, which no
@@ -157,11 +163,11 @@ def best_fit(lengths: np.ndarray, tokens: int = SEQUENCE_TOKENS, documents: int
     return chosen
 
 
-def best_fit_in_order(lengths: np.ndarray, *capacities, **more) -> np.ndarray:
+def best_fit_in_order(lengths: np.ndarray, *limits) -> np.ndarray:
     """``best_fit`` of each ``RANGE_PIECES`` lengths in turn; sequences are numbered by the mean place of their pieces."""
     chosen, opened = np.empty(len(lengths), np.int64), 0
     for at in range(0, len(lengths), RANGE_PIECES):
-        bins = best_fit(lengths[at:at + RANGE_PIECES], *capacities, **more)
+        bins = best_fit(lengths[at:at + RANGE_PIECES], *limits)
         place = np.bincount(bins, np.arange(len(bins))) / np.bincount(bins)
         chosen[at:at + RANGE_PIECES] = opened + np.argsort(np.argsort(place, kind="stable"))[bins]
         opened += len(place)
@@ -169,7 +175,7 @@ def best_fit_in_order(lengths: np.ndarray, *capacities, **more) -> np.ndarray:
 
 
 def pack(parts: DataFrame, tokens: int = SEQUENCE_TOKENS, documents: int | None = None,
-         attention: int | None = None, in_order: bool = False) -> DataFrame:
+         attention: int | None = None, weights: tuple[float, float, float] = TOKENS_ONLY, in_order: bool = False) -> DataFrame:
     """``parts`` (as ``tokenized_pieces`` returns) with ``sequence_id`` and ``offset``.
 
     Pieces are dealt to tasks by a hash, ``PIECES_PER_TASK`` on average, so no key
@@ -186,7 +192,7 @@ def pack(parts: DataFrame, tokens: int = SEQUENCE_TOKENS, documents: int | None
         if in_order:
             table = table.sort_by([(c, "ascending") for c in by_place])
         lengths = table.column("length").to_numpy().astype(np.int64)
-        bins = (best_fit_in_order if in_order else best_fit)(lengths, tokens, documents, attention)
+        bins = (best_fit_in_order if in_order else best_fit)(lengths, tokens, documents, attention, weights)
         order = np.argsort(bins, kind="stable")
         before = np.cumsum(lengths[order]) - lengths[order]
         head = np.searchsorted(bins[order], bins[order])
@@ -210,7 +216,8 @@ def packed_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 def packed_in_order(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Every document of a mix in sequences whose ids follow the documents' ``training_position``."""
-    return pack(tokenized_pieces(docs, vocabulary, position=F.col("training_position")), in_order=True)
+    return pack(tokenized_pieces(docs, vocabulary, position=F.col("training_position")), documents=SEQUENCE_DOCUMENTS,
+                attention=SEQUENCE_ATTENTION, weights=SEQUENCE_WEIGHTS, in_order=True)
 
 
 def default_vocabulary() -> str:

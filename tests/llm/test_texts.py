@@ -202,6 +202,16 @@ def test_sequences_follow_the_training_order(spark, monkeypatch):
     assert max(abs(place - r.doc_id) for place, r in enumerate(got)) < 150
 
 
+def test_training_sequences_hold_few_documents_and_bounded_attention(spark):
+    rows = [(k, "word " * (3 if k < 290 else 3540 if k < 300 else 500), k / 310) for k in range(310)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, training_position double")
+    sequences = {}
+    for r in corpus_pipeline.pack_sequences(spark, docs, "").collect():
+        sequences.setdefault(r.sequence_id, []).append(r.length)
+    assert max(map(len, sequences.values())) == packing.SEQUENCE_DOCUMENTS
+    assert all(sum(n * n for n in own) <= packing.SEQUENCE_ATTENTION for own in sequences.values())
+
+
 def test_best_fit_keeps_every_capacity():
     r = np.random.default_rng(3)
     lengths = r.integers(1, 60, 500)
