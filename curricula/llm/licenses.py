@@ -151,8 +151,11 @@ class Scanner:
             # A window's minimum is a notice's only if one of its steps has that minimum and none is below.
             for i, (value, steps) in enumerate(zip(least, self.steps)):
                 for at in own[lowest == value]:
-                    for w in range(max(0, at - steps + 1), at + 1):
-                        found[i][w] |= low[w:w + steps].min() == value
+                    start = max(0, at - steps + 1)
+                    below = start + np.flatnonzero(low[start:at + steps] < value)
+                    k = np.searchsorted(below, at)
+                    end = below[k] - steps + 1 if k < len(below) else at + 1
+                    found[i][below[k - 1] + 1 if k else start:max(end, 0)] = True
         return [np.flatnonzero(f) for f in found]
 
     def scan(self, texts: pa.Array) -> list[tuple[int, str, float, int, int]]:
