@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 _SOLID = np.ones(256, bool)
@@ -141,7 +142,7 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator
     Keeps the working memory of a task at a small multiple of ``limit`` or of its
     longest text, whatever the size of Spark's Arrow batches.
     """
-    sizes = np.asarray(pa.compute.binary_length(batch.column(column)).fill_null(0))
+    sizes = np.asarray(pc.binary_length(batch.column(column)).fill_null(0))
     total, begin = np.cumsum(sizes, dtype=np.int64), 0
     while begin < len(sizes):
         base = total[begin - 1] if begin else 0
