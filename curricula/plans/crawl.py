@@ -14,6 +14,7 @@ from curricula.functions import text as T
 from curricula.operators import dedupe as D
 from curricula.operators import extract as X
 from curricula.operators.html import ship_package, visible_text
+from curricula.operators.pagerank import page_scores
 from curricula.plans import hops as H
 from curricula.plans import pages as P
 from curricula.schemas import PAGE_MARK
@@ -45,6 +46,21 @@ def missing_pages(spark: SparkSession, root: str) -> DataFrame:
             .join(last, "url", "left").select("url", "n_links", "n_pages", "last_status"))
 
 
+def crawl_priority(spark: SparkSession, root: str) -> DataFrame:
+    """``url, score`` of the pages that the crawl lacks: how prominently the stored pages link to them.
+
+    Scores are those of random surfing over all stored and missing pages.
+    """
+    shared_dir(spark)
+    missing = missing_pages(spark, root).select("url").checkpoint()
+    index = P.page_index(spark, root)
+    pages = index.select("url").union(missing).distinct().checkpoint()
+    links = (P.extract_links(spark, root).select("page_id", F.substring_index("abs_href", "#", 1).alias("target"))
+             .distinct().join(index.select("page_id", "url"), "page_id").select("url", "target").where("url <> target").distinct()
+             .join(pages.withColumnRenamed("url", "target"), "target", "left_semi"))
+    return page_scores(pages, links).join(missing, "url", "left_semi")
+
+
 def text_digests(html: pd.Series) -> pd.Series:
     """SHA-256 of each page's visible text."""
     return html.map(lambda page: hashlib.sha256(visible_text(page).encode()).digest())

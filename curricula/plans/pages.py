@@ -564,7 +564,7 @@ def union_listings(spark: SparkSession, root: str, parsed: DataFrame | None = No
     links = X.links(elements)
     listed = X.of(elements, "listed").select("page_id", "start")
     index = pages_of(elements).select(
-        "page_id", F.regexp_extract("url", "page=([0-9]+)", 1).cast("bigint").alias("page_index"))
+        "page_id", F.regexp_extract("url", "page=([0-9]+)", 1).try_cast("bigint").alias("page_index"))
     return (links.join(listed, ["page_id", "start"], "left_semi").join(index, "page_id")
             .select(F.array(F.col("page_index"), F.col("pos").cast("bigint")).alias("pos"),
                     F.lower("text").alias("name"), "abs_href"))

@@ -21,6 +21,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``<root>/<name>.parquet`` as a stream of its files.
+
+    A streamed path must be a folder or a pattern; the pattern fits the one name, so a
+    table may be a folder of files or a single file.
+    """
+    path = table_path(root, name)
+    return spark.readStream.schema(TABLES[name]).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def successful_fetches(pages: DataFrame) -> DataFrame:
     """Fetches that returned a page: status 200 and a body."""
     return pages.where((F.col("status") == 200) & F.col("html").isNotNull())

@@ -36,7 +36,8 @@ def made_up_texts() -> list[str | None]:
             near[at] = "changed%d" % at
         out.append(" ".join(near))
     out += [out[0], out[0].replace(" ", "  \t"), out[1].upper(), "a " * 500, "one", "One", "two words", "   ", "x" * 5000,
-            " lead", "lead ", "", None, None, "### &&& a$ <b> | %", " ".join(prose(9000))]
+            " lead", "lead ", "", None, None, "### &&& a$ <b> | %", " ".join(prose(9000)),
+            "end <|endoftext|> next", "in<|startoftext|>side <|ENDOFTEXT|> <|endoftext", "<|endoftext|>"]
     return out
 
 
@@ -158,6 +159,30 @@ def test_frequent_lines_deplete_documents(spark, monkeypatch):
     assert got == {k: (60, k == 3) if k < 4 else (0, True) for k in range(8)} | {20 + k: (0, True) for k in range(5)}
 
 
+@pytest.mark.parametrize("sent", [lines.SENT_LINES, 0])
+def test_kept_documents_and_texts_equal_a_plain_count(spark, monkeypatch, sent):
+    monkeypatch.setattr(lines, "MIN_DOCUMENTS", 4)
+    r = random.Random(8)
+    known = [" ".join(f"l{k}w{i}" for i in range(r.randint(1, 40))) for k in range(12)]
+    rows = [(k, "\n".join([r.choice([x, x.upper(), f" {x}  "]) for x in r.choices(known, range(12), k=r.randint(0, 5))] + ["", " "]
+                          + [" ".join(f"own{k}w{i}" for i in range(r.randint(1, 90)))]), r.choice(["a", "b", None]), "x") for k in range(60)]
+    rows += [(100, None, "a", "x"), (101, "", None, "x"), rows[0], rows[1]]
+
+    def norm(line):
+        return " ".join(words_of(line.lower()))
+    holders = Counter((host, line) for host, text in {(h, t) for _, t, h, _ in rows if t} for line in {norm(x) for x in text.split("\n")} if line)
+    want = []
+    for i, text, host, _ in rows:
+        parts = (text or "").split("\n")
+        left = [x for x in parts if holders[host, norm(x)] < 4]
+        n, gone = len(words_of(text)), len(words_of(text)) - len(words_of(" ".join(left)))
+        want.append((i, "\n".join(left) if text else text, gone, n >= 50 and gone <= 0.5 * n))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, host string")
+    got = [(x.doc_id, x.text, x.n_frequent_words, x.kept) for x in lines.remove_frequent_lines(docs, sent_lines=sent).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert {k for *_, k in want} == {True, False} and any(g and k for _, _, g, k in want)
+
+
 def test_a_notice_is_frequent_in_a_large_host_too(spark):
     rows = [(k, f"own text {k}" + ("\nShared notice" if k < 20 else "\nRare notice" if k < 39 else ""), "a") for k in range(1000)]
     found = lines.judge_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).where("n_frequent_words > 0")
@@ -265,6 +290,19 @@ def test_licenses(spark):
     assert {r.containment for r in found if r.doc_id < 3} == {1.0} and {r.first_word for r in found if r.doc_id < 3} == {50}
 
 
+def test_license_scan_equals_a_search_of_all_windows(monkeypatch):
+    r, notices = random.Random(4), [t for texts in licenses.NOTICES.values() for t in texts]
+    texts = []
+    for _ in range(150):
+        words = " ".join(r.choices(notices, k=2)).split()
+        texts.append(" ".join(x for x in [*(f"w{i}" for i in range(r.randint(0, 30))), *words, "end"] if r.random() > 0.02))
+    scanner, column = licenses.Scanner(licenses.NOTICES), pa.array([*texts, None, ""], pa.string())
+    found = scanner.scan(column)
+    monkeypatch.setattr(scanner, "candidates", lambda values: [np.arange(-(-len(values) // licenses.STEP))] * len(scanner.sets))
+    monkeypatch.setattr(scanner, "filled", lambda values, notice, windows, size: windows)
+    assert sorted(found) == sorted(scanner.scan(column)) and len(found) > 150
+
+
 def test_usual_wordings_of_notices(spark):
     said = {
         "All rights reserved": "all-rights-reserved", "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under the MIT License.": "MIT",
