@@ -158,6 +158,14 @@ class Scanner:
                     found[i][below[k - 1] + 1 if k else start:max(end, 0)] = True
         return [np.flatnonzero(f) for f in found]
 
+    @staticmethod
+    def filled(values: np.ndarray, notice: np.ndarray, windows: np.ndarray, size: int) -> np.ndarray:
+        """Those of ``windows`` that hold enough of a notice's shingles, repeated ones counted each time."""
+        at = windows[:, None] * STEP + np.arange(size)
+        own = values[np.minimum(at, len(values) - 1)]
+        known = notice[np.minimum(np.searchsorted(notice, own), len(notice) - 1)] == own
+        return windows[(known & (at < len(values))).sum(axis=1) >= CONTAINED * len(notice)]
+
     def scan(self, texts: pa.Array) -> list[tuple[int, str, float, int, int]]:
         """``(text, license, containment, first word, last word)``: each text's best match per license."""
         values, owner, place = shingles_of(texts)
@@ -165,7 +173,7 @@ class Scanner:
         if not len(values):
             return []
         for name, notice, needed, steps, windows in zip(self.names, self.sets, self.needed, self.steps, self.candidates(values)):
-            for w in windows:
+            for w in self.filled(values, notice, windows, steps * STEP):
                 at = slice(w * STEP, (w + steps) * STEP)
                 hits = np.flatnonzero(np.isin(values[at], notice)) + w * STEP
                 for text in np.unique(owner[hits]):
