@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -48,11 +49,13 @@ class WordTokens:
     The vocabulary's splitting rules never join characters across white space, nor a
     letter or digit with the punctuation after it, so a text's ids are those of its
     words in a row and each word is encoded once. Beyond ``limit`` words the store
-    starts anew.
+    starts anew. A text with the string of a special token is encoded whole, as the
+    tokenizer looks for these strings before it splits a text.
     """
 
     def __init__(self, model: str, limit: int = 4_000_000):
         self.tokenizer, self.limit = Tokenizer.from_str(model), limit
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
     def clear(self) -> None:
@@ -78,6 +81,18 @@ class WordTokens:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text begins (one more than texts)."""
+        ids, edges = self.encode_words(texts)
+        found = np.zeros(len(texts), bool)
+        for token in self.special:
+            found |= pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
+        if found.any():
+            own = np.split(ids, edges[1:-1])
+            for i in np.flatnonzero(found):
+                own[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+            ids, edges = np.concatenate(own), np.cumsum([0, *map(len, own)])
+        return ids, edges
+
+    def encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, lower=True, marks_apart=True)
         if not len(words.begins):
             return np.zeros(0, np.uint32), np.zeros(len(words.first), np.int64)
