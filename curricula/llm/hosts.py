@@ -24,7 +24,7 @@ RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org"
 # A page is blocked if even the upper bound of its host's good rate lies below this.
 LEAST_GOOD_RATE = 0.7
 NORMAL_QUANTILE = 1.645
-# Public suffixes of two labels; all others are taken as one label.
+# Frequent public suffixes of two labels; all others are taken as one label. A complete list can be passed instead.
 LONG_SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.jp", "ac.jp", "co.nz", "com.br", "co.in", "co.za")
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -48,15 +48,17 @@ def match_rules(host: Column, path: Column, rules: Sequence[tuple[str, str, str]
     return found
 
 
-def _levels(hosts: DataFrame) -> DataFrame:
-    """``hosts`` with ``domain`` (registered domain) and ``suffix``; a port is not part of either."""
-    parts = F.split(F.regexp_replace("host", r":\d*$", ""), r"\.")
+def _levels(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
+    """``hosts`` with ``domain`` (registered domain) and ``suffix``; a port is not part of either, an IP address is both."""
+    name = F.regexp_replace("host", r":\d*$", "")
+    address = name.rlike(r"^(\d+(\.\d+){3}|\[.*\])$")
+    parts = F.split(name, r"\.")
     last = F.concat_ws(".", F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2))
-    suffix_size = F.when(last.isin(*LONG_SUFFIXES), 2).otherwise(1)
+    suffix_size = F.when(last.isin(*long_suffixes), 2).otherwise(1)
     size = F.size(parts)
 
     def tail(n: Column) -> Column:
-        return F.concat_ws(".", F.slice(parts, F.greatest(size - n + 1, F.lit(1)), n))
+        return F.when(address, name).otherwise(F.concat_ws(".", F.slice(parts, F.greatest(size - n + 1, F.lit(1)), n)))
     return hosts.withColumn("domain", tail(suffix_size + 1)).withColumn("suffix", tail(suffix_size))
 
 
@@ -72,15 +74,16 @@ def _strength(groups: DataFrame) -> float:
     return min(max(1 / alike - 1, 1.0), 1000.0) if alike > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, long_suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """``host, good_rate, upper_bound`` for every host of ``outcomes``.
 
     ``outcomes`` has one row per page: ``host`` and ``good`` (1, 0, or null if unknown).
     Hosts without a known outcome get the rate of their domain. ``upper_bound`` is the
     95% point of the posterior, by a normal distribution of its mean and variance.
+    ``long_suffixes`` are the public suffixes of two labels.
     """
     shared_dir(outcomes.sparkSession)
-    hosts = _levels(outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))).checkpoint()
+    hosts = _levels(outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")), long_suffixes).checkpoint()
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     suffixes = hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     n, good = hosts.agg(F.sum("n"), F.sum("good")).first()

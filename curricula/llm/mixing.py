@@ -119,8 +119,11 @@ def _placed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shapes: Sequenc
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: ``docs`` in training order, each row as often as it is taken, with its ``training_position``."""
-    places = _placed(docs).select("document", F.explode("positions").alias("training_position"))
+    """The mix itself: ``docs`` in training order, each row as often as it is taken, with its ``training_position``.
+
+    A column of that name is replaced.
+    """
+    places = _placed(docs.drop("training_position")).select("document", F.explode("positions").alias("training_position"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (places.repartitionByRange(tasks, "training_position")
             .sortWithinPartitions("training_position").select("document.*", "training_position"))

@@ -94,7 +94,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, tuple[
                      F.to_json(F.try_variant_get("call", "$.arguments", "variant")).alias("arguments"))
              .where("call_id is not null").groupBy("conv_id", "call_id")
              .agg(F.min(F.struct("turn", "at", "name", "arguments")).alias("c")).select("conv_id", "call_id", "c.*"))
-    calls = calls.withColumn("refs", F.coalesce(F.regexp_extract_all("arguments", F.lit(r'"\$ref":"([^"]*)"')), F.array())).checkpoint()
+    quoted = F.regexp_extract_all("arguments", F.lit(r'"\$ref":("(?:[^"\\]|\\.)*")'))
+    refs = F.transform(quoted, lambda q: F.try_variant_get(F.try_parse_json(q), "$", "string"))
+    calls = calls.withColumn("refs", F.coalesce(refs, F.array())).checkpoint()
     results = (parsed.where("role = 'tool'")
                .select("conv_id", "turn", F.try_variant_get("v", "$.tool_call_id", "string").alias("call_id"),
                        F.to_json(F.try_variant_get("v", "$.content", "variant")).alias("content"))

@@ -1,6 +1,9 @@
 """URL verdicts and linked tool calls on small made-up rows."""
 
 import json
+import random
+
+import pytest
 
 from curricula.llm import hosts, toolcalls
 
@@ -63,3 +66,74 @@ def test_page_outcomes_come_from_the_whole_text(spark):
     rows = [(k, f"<title>{same[:60]}</title><article><h1>{same[:60]}</h1><p>{same}<br>{b}</article><footer>x</footer>") for k, b in enumerate(bodies)]
     pages = spark.createDataFrame([*rows, (9, "<article></article>"), (10, None)], "page_id bigint, html string")
     assert {tuple(r) for r in hosts.page_outcomes(pages, docs, labels).collect()} == {(0, 1), (1, 0)}
+
+
+def test_addresses_are_domains_of_their_own(spark):
+    rows = [("10.0.0.7", 0)] * 100 + [("fine.com", 1)] * 100 + [("192.168.1.7", None), ("192.168.1.7:80", None), ("a.gov.xy", 0), ("b.gov.xy", None)]
+    outcomes = spark.createDataFrame(rows, "host string, good int")
+    got = {r.host: r.good_rate for r in hosts.host_reputation(outcomes).collect()}
+    assert got["10.0.0.7"] < 0.1 and 0.4 < got["192.168.1.7"] < 0.6 and got["192.168.1.7"] == pytest.approx(got["192.168.1.7:80"])
+    listed = {r.host: r.good_rate for r in hosts.host_reputation(outcomes, ["gov.xy"]).collect()}
+    assert listed["b.gov.xy"] > got["b.gov.xy"]
+
+
+def test_posterior_equals_the_formula_for_each_level(spark, monkeypatch):
+    """With a strength of 10 at every level, each rate is (10 * rate above + good) / (10 + n)."""
+    monkeypatch.setattr(hosts, "_strength", lambda groups: 10.0)
+    counts = {"a.x.com": (8, 10), "b.x.com": (0, 2), "y.com": (3, 3), "c.z.org": (1, 5), "x.y.co.uk": (2, 4)}
+    rows = [(h, int(i < good)) for h, (good, n) in counts.items() for i in range(n)]
+    levels = {"a.x.com": ("x.com", "com"), "b.x.com": ("x.com", "com"), "y.com": ("y.com", "com"), "c.z.org": ("z.org", "org"), "x.y.co.uk": ("y.co.uk", "co.uk")}
+
+    def shrunk(above, members):
+        good, n = (sum(counts[h][k] for h in members) for k in (0, 1))
+        return (10 * above + good) / (10 + n)
+    for r in hosts.host_reputation(spark.createDataFrame(rows, "host string, good int")).collect():
+        domain, suffix = levels[r.host]
+        rate = (sum(g for g, _ in counts.values()) + 1) / (len(rows) + 2)
+        for members in ([h for h in counts if levels[h][1] == suffix], [h for h in counts if levels[h][0] == domain], [r.host]):
+            rate = shrunk(rate, members)
+        n = counts[r.host][1] + 10
+        assert r.good_rate == pytest.approx(rate)
+        assert r.upper_bound == pytest.approx(min(1, rate + 1.645 * (rate * (1 - rate) / (n + 1)) ** 0.5))
+
+
+def test_references_with_escaped_characters_are_found(spark):
+    rows = [(1, 0, "assistant", json.dumps({"tool_calls": [call("find", "b", {"query": {"$ref": 'a"\\1é'}}), call("find", 'a"\\1é', {"query": "x"})]}))]
+    got = toolcalls.link_tool_calls(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), TOOLS).collect()
+    assert [(r.call_id, r.status) for r in sorted(got, key=lambda r: r.position)] == [('a"\\1é', "no_result"), ("b", "no_result")]
+
+
+def plain_links(messages):
+    """``(call, call turn, result turn, status)`` of one conversation in order, by following references call by call."""
+    calls, results = {}, {}
+    for turn, role, value in messages:
+        for c in value.get("tool_calls", []) if role == "assistant" else []:
+            calls.setdefault(c["id"], (turn, len(calls), [a["$ref"] for a in c["arguments"].values() if isinstance(a, dict)]))
+        if role == "tool":
+            results.setdefault(value["tool_call_id"], turn)
+    level, todo = {}, dict(calls)
+    while ready := [k for k, c in todo.items() if all(r in level for r in c[2])]:
+        level |= {k: 1 + max((level[r] for r in calls[k][2]), default=-1) for k in ready}
+        todo = {k: c for k, c in todo.items() if k not in ready}
+    rows = [(level.get(k, 99), turn, at, k, turn, results.get(k), "unordered" if k in todo else "linked" if k in results else "no_result")
+            for k, (turn, at, _) in calls.items()]
+    rows += [(99, turn, -1, k, None, turn, "no_call") for k, turn in results.items() if k not in calls]
+    return [r[3:] for r in sorted(rows)]
+
+
+def test_links_equal_a_plain_walk_over_random_conversations(spark):
+    rng, rows, want = random.Random(7), [], {}
+    for conv in range(40):
+        names, messages = [f"k{i}" for i in range(8)], []
+        for turn in range(6):
+            if rng.random() < 0.6:
+                made = [call("find", k, {"query": {"$ref": rng.choice(names)} if rng.random() < 0.5 else "x"}) for k in rng.sample(names, rng.randint(0, 2))]
+                messages.append((turn, "assistant", {"tool_calls": made}))
+            else:
+                messages.append((turn, "tool", {"tool_call_id": rng.choice(names), "content": turn}))
+        rows += [(conv, t, role, json.dumps(v)) for t, role, v in messages]
+        want[conv] = plain_links(messages)
+    found = {conv: [] for conv in want}
+    for r in toolcalls.link_tool_calls(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), TOOLS).orderBy("conv_id", "position").collect():
+        found[r.conv_id].append((r.call_id, r.call_turn, r.result_turn, r.status))
+    assert found == want

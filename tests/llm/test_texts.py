@@ -17,7 +17,7 @@ from curricula.llm.words import grams, split_words, within
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Columns whose names the operators use themselves.
-CLASHING = ["host", "x", "score", "bands", "group", "side", "taken", "positions", "size", "task", "owner", "row", "level"]
+CLASHING = ["host", "x", "score", "bands", "group", "side", "taken", "positions", "size", "task", "owner", "row", "level", "training_position"]
 
 
 def made_up_texts() -> list[str | None]:
