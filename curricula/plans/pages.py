@@ -216,27 +216,40 @@ def latest_of(fetches: DataFrame) -> DataFrame:
     return latest_fetch_ids(fetches).select("page_id", "url", "variant")
 
 
-def parse_layouts(spark: SparkSession, root: str, layouts: Sequence[str]) -> DataFrame:
-    """Element rows of the named layouts, written to the shared folder by ``layout``.
+def layout_fetches(pages: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Fetches with status 200 that fit some of ``layouts``, whose names are in their column ``layouts``."""
+    names = F.array_compact(F.array(*[F.when((F.col("university_id") == x.university_id) & x.url(F.col("url")), F.lit(name))
+                                      for name, x in layouts.items()]))
+    return (pages.where(F.col("university_id").isin({x.university_id for x in layouts.values()}))
+            .where(F.col("status") == 200).withColumn("layouts", names).where(F.size("layouts") > 0))
+
 
-    Every page body is read and parsed once. The latest good fetch of each URL and variant
-    is then found among the marker rows alone, and the rows of other fetches are left out.
+def latest_elements(rows: DataFrame) -> DataFrame:
+    """The element rows of each page's latest good fetch, written to the shared folder by ``layout``.
+
+    The latest fetch of each URL and variant is found among the marker rows alone.
     """
+    spark = rows.sparkSession
     folder = f"{shared_dir(spark)}/elements-{uuid.uuid4().hex}"
-    chosen = {name: LAYOUTS[name] for name in layouts}
-    names = F.array_compact(F.array(*[F.when((F.col("university_id") == x.university_id) & x.url(F.col("url")), F.lit(name))
-                                      for name, x in chosen.items()]))
-    fetches = (site_fetches(spark, root).where(F.col("university_id").isin({x.university_id for x in chosen.values()}))
-               .where(F.col("status") == 200).withColumn("layouts", names).where(F.size("layouts") > 0))
-    extract_layouts(fetches, {name: x.selectors for name, x in chosen.items()}).write.parquet(f"{folder}/read")
-    rows = spark.read.schema(LAYOUT_ELEMENTS).parquet(f"{folder}/read")
     key = ["layout", "url", "variant", "fetched_at", "page_id"]
     latest = (rows.where(F.col("selector") == PAGE_MARK).groupBy("layout", "url", "variant")
               .agg(F.max(F.struct("fetched_at", "page_id")).alias("k"))
               .select("layout", "url", "variant", "k.*").toDF(*[f"latest_{c}" for c in key]))
     same = [F.col(c).eqNullSafe(F.col(f"latest_{c}")) for c in key]
-    rows.join(latest, same, "left_semi").write.partitionBy("layout").parquet(f"{folder}/latest")
-    return spark.read.schema(LAYOUT_ELEMENTS).parquet(f"{folder}/latest")
+    rows.join(latest, same, "left_semi").write.partitionBy("layout").parquet(folder)
+    return spark.read.schema(LAYOUT_ELEMENTS).parquet(folder)
+
+
+def parse_layouts(spark: SparkSession, root: str, layouts: Sequence[str]) -> DataFrame:
+    """Element rows of the named layouts, written to the shared folder by ``layout``.
+
+    Every page body is read and parsed once; rows of superseded fetches are then left out.
+    """
+    folder = f"{shared_dir(spark)}/parsed-{uuid.uuid4().hex}"
+    chosen = {name: LAYOUTS[name] for name in layouts}
+    fetches = layout_fetches(site_fetches(spark, root), chosen)
+    extract_layouts(fetches, {name: x.selectors for name, x in chosen.items()}).write.parquet(folder)
+    return latest_elements(spark.read.schema(LAYOUT_ELEMENTS).parquet(folder))
 
 
 def parse_site(spark: SparkSession, root: str, university_id: int) -> DataFrame:

@@ -8,19 +8,24 @@ multiply) and written back one university partition at a time.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curricula.operators import store
+from curricula.operators.html import extract_layouts
+from curricula.plans import pages as P
 from curricula.plans import sites
-from curricula.sources.tables import read_table
+from curricula.schemas import LAYOUT_ELEMENTS, PAGE_MARK
+from curricula.session import shared_dir
+from curricula.sources.tables import read_table, stream_table
 
 
-def exported_sites(spark: SparkSession, root: str, university_ids: Sequence[int]) -> DataFrame:
+def exported_sites(spark: SparkSession, root: str, university_ids: Sequence[int], parsed: DataFrame | None = None) -> DataFrame:
     """The chosen sites' exported rows of all three tables in one frame, numbered by one job."""
-    return sites.number_exports(sites.staged_sites(spark, root, university_ids), materialize=False)
+    return sites.number_exports(sites.staged_sites(spark, root, university_ids, parsed), materialize=False)
 
 
 def _table_counts(spark: SparkSession, catalog: str, ids: list[int], name: str) -> DataFrame:
@@ -34,16 +39,18 @@ def _table_counts(spark: SparkSession, catalog: str, ids: list[int], name: str)
     return out
 
 
-def refresh_universities(spark: SparkSession, root: str, catalog: str, university_ids: Sequence[int]) -> DataFrame:
+def refresh_universities(spark: SparkSession, root: str, catalog: str, university_ids: Sequence[int],
+                         parsed: DataFrame | None = None) -> DataFrame:
     """Rebuild, merge and replace the partitions of the given universities.
 
     All universities go through one extraction, one merge per table and one
     partition-replacing write per table; the merges key and number per university,
     so universities never mix. Returns ``(table_name, university_id, n_before,
-    n_after)`` with a row per university and table.
+    n_after)`` with a row per university and table. ``parsed`` has the sites' element rows,
+    if their pages were parsed before.
     """
     ids = [int(i) for i in university_ids]
-    exported = exported_sites(spark, root, ids)
+    exported = exported_sites(spark, root, ids, parsed)
 
     def new(table: str) -> DataFrame:
         return exported.where(F.col("table_name") == table).withColumnRenamed("seq", "pos")
@@ -86,6 +93,47 @@ def refresh_catalog(spark: SparkSession, root: str, ids: Iterable[int] | None =
     return refresh_universities(spark, root, catalog, chosen)
 
 
+def refresh_new_pages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Keep a catalogue current by parsing only the pages stored since the last run.
+
+    A stream reads the page files that arrived, parses their pages and appends the element rows
+    to those of earlier runs; its progress is stored with them, so no page is parsed twice.
+    Universities with new pages are then rebuilt from all their element rows and merged into
+    the catalogue as ``refresh_universities`` does. The count of pages that a refresh has seen
+    is noted after it, so a run that was cut short is made up for by the next one.
+
+    ``folder`` holds the catalogue, the element rows and the progress; by default it is a folder
+    of this crawl below the shared one. Returns ``(table_name, university_id, n_before, n_after,
+    n_pages)`` of the refreshed universities, with the pages that were new to them: none when
+    nothing arrived.
+    """
+    folder = folder or f"{shared_dir(spark)}/live-catalogue-{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    catalog = store.init_catalog(spark, root, f"{folder}/catalogue")
+    arrived = P.layout_fetches(stream_table(spark, root, "site_pages"), P.LAYOUTS)
+    (extract_layouts(arrived, {name: x.selectors for name, x in P.LAYOUTS.items()})
+     .writeStream.format("parquet").option("path", f"{folder}/elements").option("checkpointLocation", f"{folder}/progress")
+     .trigger(availableNow=True).start().awaitTermination())
+    elements = spark.read.schema(LAYOUT_ELEMENTS).parquet(f"{folder}/elements")
+
+    site = F.create_map(*[F.lit(x) for name, layout in P.LAYOUTS.items() for x in (name, layout.university_id)])
+    pages = (elements.where(F.col("selector") == PAGE_MARK).select(site[F.col("layout")].cast("bigint").alias("university_id"), "page_id").distinct()
+             .groupBy("university_id").agg(F.count("*").alias("n")))
+    # One row per site and run, and one per site.
+    seen, noted = {r["university_id"]: r["n"] for r in pages.collect()}, f"{folder}/refreshed"
+    if store.path_exists(spark, noted):
+        before = {r["university_id"]: r["n"] for r in spark.read.parquet(noted).groupBy("university_id").agg(F.max("n").alias("n")).collect()}
+    else:
+        before = {}
+    registered = {r["id"] for r in store.read_catalog(spark, catalog, "university_info").where(F.col("id").isin(list(sites.SITES))).collect()}
+    new = {uid: n - before.get(uid, 0) for uid, n in seen.items() if uid in registered and n > before.get(uid, 0)}
+    schema = "table_name string, university_id bigint, n_before bigint, n_after bigint"
+    if not new:
+        return spark.createDataFrame([], f"{schema}, n_pages bigint")
+    done = refresh_universities(spark, root, catalog, sorted(new), P.latest_elements(elements))
+    spark.createDataFrame([(uid, seen[uid]) for uid in new], "university_id bigint, n bigint").coalesce(1).write.mode("append").parquet(noted)
+    return done.join(spark.createDataFrame(list(new.items()), "university_id bigint, n_pages bigint"), "university_id").select(*done.columns, "n_pages")
+
+
 def _site_universities(spark: SparkSession, root: str) -> DataFrame:
     """``(university_id, university)`` of the registered universities with a site recipe."""
     return (read_table(spark, root, "university_info").where(F.col("id").isin(list(sites.SITES)))

@@ -87,8 +87,8 @@ def _slug_pages(elements: DataFrame) -> DataFrame:
 # University 1
 
 
-def itu_bundle(spark: SparkSession, root: str) -> Bundle:
-    parsed = P.parse_site(spark, root, 1)
+def itu_bundle(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> Bundle:
+    parsed = P.parse_site(spark, root, 1) if parsed is None else parsed
     els = P.elements_of(spark, root, "itu_listing", parsed)
     programs = P.itu_programs(els).select("program", "grade", _pos(_page_index_of(F.col("url")), F.col("pos")).alias("pos"))
 
@@ -126,8 +126,8 @@ def itu_bundle(spark: SparkSession, root: str) -> Bundle:
 # University 2
 
 
-def dtu_bundle(spark: SparkSession, root: str) -> Bundle:
-    parsed = P.parse_site(spark, root, 2)
+def dtu_bundle(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> Bundle:
+    parsed = P.parse_site(spark, root, 2) if parsed is None else parsed
     banners = P.dtu_banner_labels(spark, root, parsed)
     grade = T.grade_from_url(F.col("abs_href"), R.DTU_GRADE_MARKERS)
     progs = banners.select(T.prefixed_program(grade, F.col("label")).alias("program"), grade.alias("grade"),
@@ -165,8 +165,8 @@ def au_course_text(elements: DataFrame) -> DataFrame:
                             "description")
 
 
-def au_bundle(spark: SparkSession, root: str) -> Bundle:
-    parsed = P.parse_site(spark, root, 3)
+def au_bundle(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> Bundle:
+    parsed = P.parse_site(spark, root, 3) if parsed is None else parsed
     progs = (P.au_programs(P.elements_of(spark, root, "au_listing", parsed))
              .where(~F.col("name").isin(R.AU_BLOCKED_PROGRAMS) & ~F.col("name").contains(R.AU_DANISH_ONLY))
              .select(F.col("name").alias("program"), F.lit("msc").alias("grade"), "abs_href",
@@ -193,8 +193,8 @@ def au_bundle(spark: SparkSession, root: str) -> Bundle:
 # University 4
 
 
-def ku_bundle(spark: SparkSession, root: str) -> Bundle:
-    parsed = P.parse_layouts(spark, root, ["ku_listing", "ku_program", "ku_course"])
+def ku_bundle(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> Bundle:
+    parsed = P.parse_layouts(spark, root, ["ku_listing", "ku_program", "ku_course"]) if parsed is None else parsed
     listed = P.ku_programs(P.elements_of(spark, root, "ku_listing", parsed))
     progs = listed.select("program", F.lit("msc").alias("grade"), F.col("structure_url").alias("program_url"),
                           _pos(_page_index_of(F.col("url")), F.col("pos")).alias("pos"))
@@ -228,8 +228,8 @@ def sdu_course_text(els: DataFrame) -> DataFrame:
         "page_id", F.coalesce("next_value", F.lit("")).alias("description"))
 
 
-def sdu_bundle(spark: SparkSession, root: str) -> Bundle:
-    parsed = P.parse_layouts(spark, root, ["sdu_listing", "sdu_menus", "sdu_course"])
+def sdu_bundle(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> Bundle:
+    parsed = P.parse_layouts(spark, root, ["sdu_listing", "sdu_menus", "sdu_course"]) if parsed is None else parsed
     listed = P.union_listings(spark, root, parsed).withColumn("program", T.canonical_degree_name(F.col("name")))
     progs = listed.select("program", T.grade_from_name(F.col("program")).alias("grade"), "pos", "abs_href")
     programs = progs.select(*PROGRAM_COLS)
@@ -247,8 +247,8 @@ def sdu_bundle(spark: SparkSession, root: str) -> Bundle:
 # University 6
 
 
-def cbs_bundle(spark: SparkSession, root: str) -> Bundle:
-    parsed = P.parse_site(spark, root, 6)
+def cbs_bundle(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> Bundle:
+    parsed = P.parse_site(spark, root, 6) if parsed is None else parsed
     els = P.elements_of(spark, root, "cbs_listing", parsed)
     w = Window.partitionBy("page_id", "selector").orderBy("start")
     links = (els.where(F.col("selector").isin("bachelor", "master"))
@@ -308,8 +308,8 @@ def cbs_bundle(spark: SparkSession, root: str) -> Bundle:
 # Export and registry of recipes
 
 
-# The recipe of each site, by the university id it was built for.
-SITES: dict[int, Callable[[SparkSession, str], Bundle]] = {
+# The recipe of each site, by the university id it was built for; each may be given the site's element rows.
+SITES: dict[int, Callable[..., Bundle]] = {
     1: itu_bundle, 2: dtu_bundle, 3: au_bundle, 4: ku_bundle, 5: sdu_bundle, 6: cbs_bundle,
 }
 # Tables whose rows with a NULL are dropped on export, per site.
@@ -356,7 +356,7 @@ def number_exports(staged: DataFrame, materialize: bool = True) -> DataFrame:
     return number_rows(staged, ["table_name", "university_id"], order, "seq", materialize=materialize).select(*CATALOG_COLS)
 
 
-def staged_sites(spark: SparkSession, root: str, university_ids: Sequence[int]) -> DataFrame:
+def staged_sites(spark: SparkSession, root: str, university_ids: Sequence[int], parsed: DataFrame | None = None) -> DataFrame:
     """The chosen sites' staged rows, each site run as its own job and written once.
 
     A site's recipe is a plan of many joins over parsed pages; running each site
@@ -364,6 +364,7 @@ def staged_sites(spark: SparkSession, root: str, university_ids: Sequence[int])
     checkpoint folder and are read back as one table, so the numbering that
     follows reads written rows instead of running every recipe again. Sites do not
     depend on each other, so a few run at once and fill the cluster's idle cores.
+    ``parsed`` has the element rows of all these sites, if their pages were parsed before.
     """
     folder = f"{shared_dir(spark)}/staged-sites-{uuid.uuid4().hex}"
     if not university_ids:
@@ -372,7 +373,7 @@ def staged_sites(spark: SparkSession, root: str, university_ids: Sequence[int])
 
     def stage(uid: int) -> DataFrame:
         path = f"{folder}/site={int(uid)}"
-        part = stage_exports(SITES[uid](spark, root), uid, DROP_NULLS[uid])
+        part = stage_exports(SITES[uid](spark, root, parsed), uid, DROP_NULLS[uid])
         part.write.parquet(path)
         return spark.read.schema(part.schema).parquet(path)
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:

@@ -354,3 +354,29 @@ def test_only_the_latest_fetch_of_a_page_counts(spark, scratch):
                            (4, 4, url, None, None, 200, old)], SITE_PAGES).write.parquet(f"{scratch}/site_pages.parquet")
     parsed = P.parse_site(spark, scratch, 4)
     assert rows(P.elements_of(spark, scratch, "ku_listing", parsed).where("selector = 'box'"), ["page_id", "text"]) == [(1, "new"), (4, "old")]
+
+
+def test_new_pages_keep_the_catalogue_current(spark, scratch):
+    """After each arrival the catalogue equals a full refresh, and no page is parsed twice."""
+    extra = [(4, "https://kurser.ku.example/course/3", '<div id="course-content">Three</div><div id="course-description">x</div>')]
+    arrivals, stored = [KU_SITE[:4], KU_SITE[4:] + extra, DTU_SITE], []
+    names = spark.createDataFrame([(4, "Copenhagen"), (2, "Technical")], "id bigint, university string")
+    names.write.parquet(f"{scratch}/university_info.parquet")
+    for table in CATALOG_TABLES:
+        spark.createDataFrame([], TABLES[table]).write.parquet(f"{scratch}/{table}.parquet")
+    refreshed = []
+    for site in arrivals:
+        new = [(len(stored) + i + 1, uid, url, 0, T0, 200, html) for i, (uid, url, html) in enumerate(site)]
+        stored += new
+        spark.createDataFrame(new, SITE_PAGES).write.mode("append").parquet(f"{scratch}/site_pages.parquet")
+        done = refresh.refresh_new_pages(spark, scratch, f"{scratch}/live").collect()
+        refreshed.append({(r["university_id"], r["n_pages"]) for r in done})
+        full = store.init_catalog(spark, scratch, f"{scratch}/full-{len(stored)}")
+        refresh.refresh_catalog(spark, scratch, catalog=full)
+        for table, column in (("programs_info", "grade"), ("courses_info", "description"), ("programs_courses", "course")):
+            live, want = [rows(store.read_catalog(spark, c, table), ["university_id", "program", column]) for c in (f"{scratch}/live/catalogue", full)]
+            assert live == want
+    assert refreshed[0] == {(4, 4)} and refreshed[1] == {(4, len(arrivals[1]))} and {u for u, _ in refreshed[2]} == {2}
+    assert refresh.refresh_new_pages(spark, scratch, f"{scratch}/live").count() == 0
+    marks = spark.read.parquet(f"{scratch}/live/elements").where("selector = '__page__'").groupBy("layout", "page_id").count()
+    assert marks.where("count > 1").count() == 0
