@@ -230,7 +230,10 @@ def packed_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def packed_in_order(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Every document of a mix in sequences whose ids follow the documents' ``training_position``."""
+    """Every document of a mix in sequences whose ids follow the documents' ``training_position``.
+
+    Null and empty texts take one token each; rows without a position come first.
+    """
     return pack(tokenized_pieces(docs, vocabulary, position=F.col("training_position")), documents=SEQUENCE_DOCUMENTS,
                 attention=SEQUENCE_ATTENTION, weights=SEQUENCE_WEIGHTS, in_order=True)
 

@@ -132,7 +132,10 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the classifier rejects; texts are filtered where they are read."""
+    """``docs`` without the rows that the classifier rejects; texts are filtered where they are read.
+
+    Null texts are judged as empty ones, and rows without an id like any other.
+    """
     measured = map_batches(docs.select("doc_id", "text"), _measure, "doc_id bigint, x array<double>")
     model = _fit(measured, labels)
 

@@ -229,7 +229,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
 
 def drop_near_copies(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id."""
+    """``docs`` with one document of each component: the one with the smallest id.
+
+    Documents without words are linked with nothing and stay, as do rows without an id.
+    """
     copies = near_duplicates(docs, percent).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
