@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from curricula.operators import browse, report
 from curricula.operators import summarize as sm
+from curricula.operators.dependencies import dependency_levels
+from curricula.operators.mentions import named_courses
+from curricula.operators.retrieval import best_texts
 from curricula.session import shared_dir
 from curricula.sources.tables import read_table
 
@@ -91,6 +94,35 @@ def select_courses(spark: SparkSession, root: str) -> DataFrame:
     return browse.select_courses(*requested_courses(spark, root))
 
 
+def search_courses(spark: SparkSession, root: str, queries: DataFrame | None = None) -> DataFrame:
+    """``query, rank, university_id, course, score``: the ten courses that best match each text query.
+
+    A course's text is its name and its joined descriptions. ``queries`` has a column ``query``;
+    by default the names of all stored programs are searched for.
+    """
+    if queries is None:
+        queries = _t(spark, root, "programs_info").select(F.col("program").alias("query")).distinct()
+    texts = concat_descriptions(spark, root).select(F.struct("university_id", "course").alias("doc"), F.concat_ws(" ", "course", "description").alias("text"))
+    return best_texts(queries, texts).select("query", "rank", "doc.university_id", "doc.course", "score")
+
+
+def study_order(spark: SparkSession, root: str) -> DataFrame:
+    """``university_id, course, builds_on, level, circle``: in which order each university's courses can be taken.
+
+    A course builds on the other courses that its description names. ``level`` is 0 for those that
+    build on none, else one more than the highest level they build on. Courses that build on
+    each other form a ``circle``, told by its least name, and share their level.
+    """
+    shared_dir(spark)
+    key = ["university_id", "course"]
+    texts = concat_descriptions(spark, root).select(*key, "description").checkpoint()
+    named = named_courses(texts).checkpoint()
+    placed = dependency_levels(named.select(F.struct(*key).alias("a"), F.struct("university_id", F.col("other").alias("course")).alias("b")))
+    builds_on = named.groupBy(*key).agg(F.array_sort(F.collect_set("other")).alias("builds_on"))
+    return (texts.select(*key).join(builds_on, key, "left").join(placed.select("node.*", "level", F.col("circle.course").alias("circle")), key, "left")
+            .select(*key, F.coalesce("builds_on", F.array().cast("array<string>")).alias("builds_on"), F.coalesce("level", F.lit(0)).alias("level"), "circle"))
+
+
 def count_courses(spark: SparkSession, root: str) -> DataFrame:
     """Stored course rows per university."""
     return browse.count_courses(_t(spark, root, "courses_info"))
