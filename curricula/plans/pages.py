@@ -2,9 +2,9 @@
 
 Every job narrows ``site_pages`` by university and URL before anything else (the
 filters reach the Parquet scan), parses only the successful fetches with the
-selectors it needs, and keeps the elements of the latest fetch per URL and variant
-with a window over the narrow element rows, so page bodies are read once and never
-shuffled. The rest is native DataFrame work on element rows.
+selectors it needs, and keeps the elements of the latest fetch per URL and variant, so
+page bodies are read once and never shuffled. The rest is native DataFrame work on
+element rows.
 
 What each kind of page holds is listed in ``LAYOUTS``. Jobs take ``parsed``, the written
 element rows of a whole site (``parse_site``): a site recipe parses its pages once and
@@ -167,12 +167,12 @@ _INDEXES: dict[str, tuple[tuple, DataFrame]] = {}
 
 
 def _crawl_state(spark: SparkSession, root: str) -> tuple:
-    """What changes when pages are stored: the table's files and its time of change."""
+    """What changes when pages are stored: the table's time of change, and its size and number of files as the file system tells them."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_path(root, "site_pages"))
-    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
-    files = read_table(spark, root, "site_pages").inputFiles()
-    return spark.sparkContext.applicationId, status.getModificationTime(), status.getLen(), hash(tuple(sorted(files)))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    total = fs.getContentSummary(path)
+    return spark.sparkContext.applicationId, fs.getFileStatus(path).getModificationTime(), total.getLength(), total.getFileCount()
 
 
 def page_index(spark: SparkSession, root: str) -> DataFrame:
@@ -195,15 +195,17 @@ def parse(fetches: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
     """Element rows of the latest good fetch of each URL and variant among ``fetches``.
 
     Every fetch with status 200 is parsed where it is read (a NULL body yields
-    nothing, not even its marker row). Elements of superseded fetches are then
-    dropped by a window over the narrow element rows per URL and variant, so page
-    bodies are read once and never shuffled. Marker rows of the kept fetches stay,
-    for ``pages_of``.
+    nothing, not even its marker row), and the element rows are written to the shared
+    folder. The latest fetches are then found among the marker rows alone, so page bodies
+    are read once and never shuffled, and a URL that is fetched very often is no single
+    task's work. Marker rows of the kept fetches stay, for ``pages_of``.
     """
-    elements = extract_elements(fetches.where(F.col("status") == 200), selectors)
-    key = F.struct("fetched_at", "page_id")
-    w = Window.partitionBy("url", "variant")
-    return elements.withColumn("_best", F.max(key).over(w)).where(key == F.col("_best")).drop("_best")
+    shared_dir(fetches.sparkSession)
+    elements = extract_elements(fetches.where(F.col("status") == 200), selectors).checkpoint()
+    key = ["url", "variant", "fetched_at", "page_id"]
+    latest = (elements.where(F.col("selector") == PAGE_MARK).groupBy("url", "variant").agg(F.max(F.struct("fetched_at", "page_id")).alias("k"))
+              .select("url", "variant", "k.*").toDF(*[f"latest_{c}" for c in key]))
+    return elements.join(latest, [F.col(c).eqNullSafe(F.col(f"latest_{c}")) for c in key], "left_semi")
 
 
 def pages_of(elements: DataFrame) -> DataFrame:
