@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curricula.llm.components import connected_components
@@ -133,16 +133,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(first) - 1, [None, pa.py_buffer(first.astype(np.int64) * 8), pa.py_buffer(values)])
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("doc_id", "group", "blocks")), sets.cast(pa.binary())],
-                ["doc_id", "group", "blocks", "shingles"])
+                [*(part.column(c) for c in ("doc_id", "group", "sides")), pa.array(np.diff(first).astype(np.int64)), sets.cast(pa.binary())],
+                ["doc_id", "group", "sides", "n_shingles", "shingles"])
 
 
-def linked_sets(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT, cross: np.ndarray | None = None) -> np.ndarray:
+def linked_sets(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT, known: np.ndarray | None = None,
+                cross: np.ndarray | None = None) -> np.ndarray:
     """For each set, the first set of its component under ``100 * |a & b| >= percent * |a | b|``.
 
-    A pair is skipped only if it is connected already, if its sizes or its sketches
-    rule it out, or if ``cross`` gives both the same side. The others are compared in
-    full, one set against many at a time.
+    Sets with equal numbers in ``known`` are connected from the start. A pair is skipped only
+    if it is connected already, if its sizes or its sketches rule it out, or if ``cross`` gives
+    both the same side. The others are compared in full, one set against many at a time.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -150,7 +151,7 @@ def linked_sets(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT, cross
     flat = np.concatenate(sets)
     sketches = registers(flat, first)
     limit = percent / 100 - MARGIN
-    root = np.arange(n)
+    root = np.arange(n) if known is None else first_equal(known)
     for i in range(n - 1):
         rest = i + 1 + np.flatnonzero(root[i + 1:] != root[i])
         rest = rest[100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i])]
@@ -172,15 +173,78 @@ def linked_sets(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT, cross
     return root
 
 
+def first_equal(values: np.ndarray) -> np.ndarray:
+    """For each value, the place of the first one equal to it."""
+    _, first, which = np.unique(values, return_index=True, return_inverse=True)
+    return first[which]
+
+
 def _link(table: pa.Table, percent: int) -> pa.Table:
-    """Confirmed links of one group, or of two blocks of a large one, as stars."""
-    ids = table.column("doc_id").to_numpy()
-    root = linked_sets([np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()], percent,
-                       cross=table.column("side").to_numpy() if table.column("apart")[0].as_py() else None)
-    far = np.flatnonzero(root != np.arange(len(root)))
+    """New links among the documents of one task, as stars; where some visit, they are compared with the others only."""
+    ids, known = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
+    visits = table.column("visits")
+    root = linked_sets([np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()], percent, known,
+                       cross=None if visits.null_count else visits.to_numpy())
+    far = np.flatnonzero(root != first_equal(known))
     return pa.table({"a": ids[far], "b": ids[root[far]]})
 
 
+def _compare(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the sets that share ``group``, ``side`` and ``part``; each such task is bounded."""
+    return sets.groupBy("group", "side", "part").applyInArrow(lambda table: _link(table, percent), "a bigint, b bigint")
+
+
+def _side(number: str, *keys: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", *[F.lit(k) for k in keys]), F.col(number)).cast("int")
+
+
+def _blocks(size: Column) -> Column:
+    return F.ceil(size / BLOCK_SHINGLES).cast("int")
+
+
+def unsettled(banded: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of ``components`` (``doc_id, component``) that share a band of ``banded`` with another component."""
+    rows = banded.join(apart(components, "doc_id"), "doc_id")
+    mixed = rows.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return rows.join(apart(mixed, "band"), "band").select("doc_id", "component").distinct()
+
+
+def _link_large_groups(sets: DataFrame, banded: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Components of all links, given those ``found`` within the blocks of groups that are too large for a task.
+
+    ``sets`` has the documents of these groups. First the smallest documents of their
+    components meet, in rounds, as long as a round links half of them; this joins what the
+    blocks of a large group have in common. Then only documents that share a band with
+    another component are compared: those outside a group's largest component visit all
+    blocks of the group.
+    """
+    def current(found: DataFrame) -> DataFrame:
+        return (sets.join(apart(found, "node"), F.col("doc_id") == F.col("node"), "left")
+                .select(*sets.columns, F.coalesce("component", "doc_id").alias("component")))
+
+    turn, met, linked = 0, 1, 1
+    while 2 * linked >= met > 0:
+        turn += 1
+        leads = current(found).where("component = doc_id").checkpoint()
+        counts = leads.groupBy("group").agg(_blocks(F.sum("n_shingles")).alias("sides"))
+        links = _compare(leads.join(counts, "group").withColumn("side", _side("sides", turn))
+                         .withColumn("part", F.lit(0)).withColumn("visits", F.lit(None).cast("boolean")), percent).checkpoint()
+        met, linked = leads.count(), links.count()
+        found = connected_components(links.union(found))
+    left = current(found).join(unsettled(banded, current(found).select("doc_id", "component")).select("doc_id"), "doc_id").checkpoint()
+    if left.isEmpty():
+        return found
+    sizes = left.groupBy("group", "component").agg(F.sum("n_shingles").alias("size"))
+    largest = sizes.groupBy("group").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
+                                         _blocks(F.sum("size")).alias("sides"), _blocks(F.sum("size") - F.max("size")).alias("parts"))
+    left = left.join(largest, "group")
+    home = (left.withColumn("side", _side("sides")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("visits", F.lit(False)))
+    visitors = (left.where("component <> largest").withColumn("side", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+                .withColumn("part", _side("parts")).withColumn("visits", F.lit(True)))
+    return connected_components(_compare(home.unionByName(visitors), percent).union(found))
+
+
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id, kept``.
 
@@ -193,8 +257,8 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     1. Documents with equal sets are folded into one member.
     2. Members that share a band with a bucket's smallest member are grouped; two
        members over the limit share a bucket, so no group cuts a link.
-    3. Each group is compared in one task. A group of more than ``BLOCK_SHINGLES`` is
-       split into blocks, and every two blocks meet in a task of their own.
+    3. Each group is compared in one task. A group of more than ``BLOCK_SHINGLES`` is split
+       into blocks; between blocks, only documents that are not yet connected are compared.
     """
     if percent < LEAST_PERCENT:
         raise ValueError(f"pairs below {LEAST_PERCENT}% may share no band, got a limit of {percent}%")
@@ -209,17 +273,19 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     leads = banded.groupBy("band").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n")).where("n > 1")
     groups = connected_components(banded.join(leads, "band").select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
     groups = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    blocks = (groups.join(members, "doc_id").groupBy("group")
-              .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    sets = map_batches(docs.select("doc_id", "text").join(groups.join(blocks, "group"), "doc_id"), _sets,
-                       "doc_id bigint, group bigint, blocks int, shingles binary")
-    side = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    pairs = (sets.withColumn("side", side)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other"))
-             .withColumn("apart", F.col("low") != F.col("high")))
-    links = pairs.groupBy("group", "low", "high").applyInArrow(lambda table: _link(table, percent), "a bigint, b bigint")
-    found = connected_components(links)
+    blocks = groups.join(members, "doc_id").groupBy("group").agg(_blocks(F.sum("n_shingles")).alias("sides"))
+    groups = groups.join(blocks, "group").checkpoint()
+
+    def sets_of(rows: DataFrame) -> DataFrame:
+        return map_batches(docs.select("doc_id", "text").join(rows, "doc_id"), _sets,
+                           "doc_id bigint, group bigint, sides int, n_shingles bigint, shingles binary")
+
+    alone = (sets_of(groups).withColumn("component", F.col("doc_id")).withColumn("side", _side("sides"))
+             .withColumn("part", F.lit(0)).withColumn("visits", F.lit(None).cast("boolean")))
+    found = connected_components(_compare(alone, percent))
+    large = groups.where("sides > 1")
+    if not large.isEmpty():
+        found = _link_large_groups(sets_of(large).drop("sides").checkpoint(), banded, found, percent)
     whole = members.join(found, members.doc_id == found.node, "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))
     return (sketches.drop("bands").join(apart(whole, *same), same, "left")

@@ -120,6 +120,39 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert sorted(setsketch.near_duplicates(docs).collect()) == want
 
 
+@pytest.fixture()
+def compared(monkeypatch):
+    """The ``doc_id, visits`` rows of each pass that compares sets."""
+    passes, compare = [], setsketch._compare
+
+    def spy(sets, percent):
+        passes.append(sets.select("doc_id", "visits").collect())
+        return compare(sets, percent)
+    monkeypatch.setattr(setsketch, "_compare", spy)
+    return passes
+
+
+def test_connected_documents_are_not_compared_again(spark, monkeypatch, compared):
+    monkeypatch.setattr(setsketch, "BLOCK_SHINGLES", 300)
+    words = [f"w{i}" for i in range(100)]
+    copies = [(k, " ".join([*words, f"end{k}"])) for k in range(1, 31)]
+    found = setsketch.near_duplicates(spark.createDataFrame(copies, "doc_id bigint, text string")).collect()
+    assert {r.component_id for r in found} == {1}
+    first, *rounds = compared
+    assert len(first) == 30 and sum(map(len, rounds)) < 30
+    assert all(r.visits is None for rows in compared for r in rows)
+
+
+def test_documents_that_visit_other_blocks_find_their_links(spark, monkeypatch, compared):
+    monkeypatch.setattr(setsketch, "BLOCK_SHINGLES", 150)
+    words = [f"w{i}" for i in range(120)]
+    # Made-up chains: every text shares over 85% with the next one of its chain only; the chains share half of their words.
+    chains = [(100 * c + k, " ".join(words[:60] + [f"c{c}n{i}" for i in range(4 * k, 4 * k + 60)])) for c in range(3) for k in range(1, 13)]
+    found = setsketch.near_duplicates(spark.createDataFrame(chains, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i // 100 * 100 + 1) for i, _ in chains}
+    assert any(r.visits for r in compared[-1])
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
