@@ -48,3 +48,19 @@ def test_search_courses(spark, data_dir):
     texts = [((r.university_id, r.course), f"{r.course} {r.description}") for r in catalogue.concat_descriptions(spark, root).collect()]
     queries = {r.program for r in read_table(spark, root, "programs_info").collect()}
     close(sorted((r.query, r.rank, (r.university_id, r.course), r.score) for r in catalogue.search_courses(spark, root).collect()), plain_search(queries, texts))
+
+
+def test_scores_of_single_pairs_stay_in_their_task(spark):
+    """Tasks hand on the best texts of each set of words only, also where every text holds every word."""
+    texts = spark.createDataFrame([(i, "common words " * (1 + i % 7)) for i in range(2000)], "doc long, text string")
+    queries = spark.createDataFrame([(f"common words {i}",) for i in range(50)], "query string")
+    found = best_texts(queries, texts, 3)
+    assert sorted((r.query, r.rank, r.doc) for r in found.collect()) == sorted((f"common words {i}", n + 1, doc) for i in range(50) for n, doc in enumerate((6, 13, 20)))
+    plan, most = [found._jdf.queryExecution().executedPlan()], 0
+    while plan:
+        node = plan.pop()
+        rows = node.metrics().get("numOutputRows")
+        most = max(most, rows.get().value() if rows.isDefined() else 0)
+        inner = [node.executedPlan()] if node.nodeName() == "AdaptiveSparkPlan" else [node.plan()] if "QueryStage" in node.nodeName() else []
+        plan += inner + [node.children().apply(i) for i in range(node.children().size())]
+    assert 0 < most <= 2 * 2000
