@@ -1,10 +1,12 @@
 """HTML element extraction and the page jobs on small made-up pages."""
 
 import datetime as dt
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from curricula.operators.html import Step, parse_page, select
+from curricula.operators.html import Step, parse_batches, parse_page, select
 from curricula.plans import pages as P
 from curricula.schemas import SITE_PAGES
 
@@ -108,3 +110,18 @@ def test_section_text(spark, scratch):
 def test_jobs_run_on_stored_pages(spark, data_dir, name):
     df = getattr(P, name)(spark, f"{data_dir}/sf0.001")
     assert df.count() >= 0
+
+
+def test_parsing_holds_few_pages_at_a_time():
+    """The pages of a batch, and the elements found on them, are not all in Python's memory at once."""
+    n, html = 1000, "<p>" + "text " * 10_000 + "</p>"
+    batch = pa.table({"page_id": range(n), "url": ["https://a.example/"] * n, "variant": pa.array([0] * n, "int32"),
+                      "fetched_at": pa.array([0] * n, pa.timestamp("us", "UTC")), "html": [html] * n, "layouts": [["a"]] * n}).to_batches()[0]
+    tracemalloc.start()
+    try:
+        found = sum(part.num_rows for part in parse_batches({"a": {"p": select(Step("p"))}})(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 2 * n
+    assert peak < n * len(html) / 5
