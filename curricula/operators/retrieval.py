@@ -93,6 +93,8 @@ def best_texts(queries: DataFrame, texts: DataFrame, k: int = 10) -> DataFrame:
         (F.col("no") % text_blocks).cast("int").alias("text_block"), F.explode(F.sequence(F.lit(0), F.lit(set_blocks - 1))).alias("set_block"))
     right = sets.select("set_no", "words", F.explode(F.sequence(F.lit(0), F.lit(text_blocks - 1))).alias("text_block"),
                         (F.col("set_no") % set_blocks).cast("int").alias("set_block"))
+    # The rows are few for the work they make, so Spark would merge the blocks into few tasks by their size.
+    left, right = [side.repartition(text_blocks * set_blocks, *block) for side in (left, right)]
     scored = left.groupBy(*block).cogroup(right.groupBy(*block)).applyInArrow(best_of_block(k), "set_no long, no long, score double")
     ranked = (scored.withColumn("rank", F.row_number().over(Window.partitionBy("set_no").orderBy(F.col("score").desc(), "no")))
               .where(F.col("rank") <= k).join(index.select("no", "doc"), "no"))
