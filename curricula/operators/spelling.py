same_course_names: look long names up by kinds of characters

Symptom: same_course_names shuffled 248 MB for 0.06 GB of input, and 1247 CPU seconds per GB went into it.
Evidence: similar_names made a row for every way to delete up to two characters, about 1250 rows for a name of 50 characters; these 17.4 million rows were 224 MB of the shuffle.
Fix: names of more than 10 characters are looked up by three of seven kinds of their characters, as two errors leave at least three kinds unchanged. That is 35 rows a name at any length. Shorter names are looked up as before, and distances are computed before the last shuffle.
Effect: at 1 GB of input CPU 1405 -> 586 s, shuffle 3.60 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 43 -> 16 s, peak JVM execution memory of a task 378 -> 110 MB; at 6 GB of input CPU 7240 -> 1745 s, shuffle 21.59 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 8.63 -> 8.63 GB, longest task 182 -> 26 s, peak JVM execution memory of a task 789 -> 639 MB; with hot keys, at 1 GB of input CPU 1548 -> 560 s, shuffle 3.61 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 42 -> 19 s, peak JVM execution memory of a task 378 -> 110 MB.

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_ERRORS = 2
+# A name of n characters has about n * n / 2 rests after two deletions, so only names up to this length are looked up by them.
+SHORT = 10
+# Longer names are looked up by so many kinds of their characters at a time.
+KEPT = 3
 ROMAN = r"(?iU)\b(i{1,3}|iv|vi{0,3}|ix|x)\b"
 
 
@@ -31,17 +37,40 @@ def shortened(name: Column, errors: int = MAX_ERRORS) -> Column:
     return F.array_distinct(F.transform(F.concat(*parts), lambda t: F.xxhash64(t)))
 
 
+def kinds(name: Column, errors: int = MAX_ERRORS) -> Column:
+    """A name's characters of each kind, in order; the kind is the code point modulo ``2 * errors + KEPT``.
+
+    An error takes away a character, adds one, or does both, so it changes two kinds at most.
+    Names that are up to ``errors`` errors apart therefore agree in ``KEPT`` kinds at least.
+    """
+    number = 2 * errors + KEPT
+    characters = F.split(name, "")
+    return F.array(*[F.array_join(F.filter(characters, lambda c: F.ascii(c) % number == kind), "") for kind in range(number)])
+
+
+def kept_kinds(kinds: Column, errors: int = MAX_ERRORS) -> Column:
+    """A hash for each choice of ``KEPT`` kinds of a name's characters."""
+    choices = combinations(range(2 * errors + KEPT), KEPT)
+    return F.array(*[F.xxhash64(F.lit(n), *[kinds[kind] for kind in choice]) for n, choice in enumerate(choices)])
+
+
 def similar_names(left: DataFrame, right: DataFrame, by: str, name: str) -> DataFrame:
     """``by, name, other, distance`` of names of both sides that are one or two errors apart.
 
-    An error is one character inserted, deleted or replaced. Two such names have a common
-    rest after deleting up to two characters from each, so only names that share the hash of
-    a rest are compared; frequent beginnings or words make no candidates. Names with
+    An error is one character inserted, deleted or replaced. Two short names have a common
+    rest after deleting up to two characters from each; two long ones agree in all characters
+    of some kinds. Only names that share the hash of such a part are compared; it is taken from
+    the whole name, so frequent beginnings or words make hardly any candidates. Names with
     different digits or Roman numerals are never alike.
     """
     def keyed(df: DataFrame) -> DataFrame:
-        return df.select(by, name).withColumn("numerals", numerals(F.col(name))).withColumn("rest", F.explode(shortened(F.col(name))))
-    pairs = (keyed(left).join(keyed(right).withColumnRenamed(name, "other"), [by, "numerals", "rest"])
-             .select(by, name, "other").distinct())
-    return (pairs.withColumn("distance", F.levenshtein(F.col(name), F.col("other"), MAX_ERRORS))
-            .where(F.col("distance").between(1, MAX_ERRORS)))
+        size, none = F.length(name), F.array().cast("array<bigint>")
+        # The lengths of similar names differ by MAX_ERRORS at most, so names just above SHORT are looked up both ways.
+        parts = F.concat(F.when(size <= SHORT + MAX_ERRORS, shortened(F.col(name))).otherwise(none),
+                         F.when(size > SHORT, kept_kinds(F.col("kinds"))).otherwise(none))
+        return (df.select(by, name, numerals(F.col(name)).alias("numerals"), kinds(F.col(name)).alias("kinds"))
+                .select(by, name, "numerals", F.explode(parts).alias("part")))
+    # Candidates are compared where they meet, so only similar names are shuffled again.
+    return (keyed(left).join(keyed(right).withColumnRenamed(name, "other"), [by, "numerals", "part"])
+            .select(by, name, "other", F.levenshtein(F.col(name), F.col("other"), MAX_ERRORS).alias("distance"))
+            .where(F.col("distance").between(1, MAX_ERRORS)).distinct())

@@ -8,7 +8,7 @@ import pytest
 
 from curricula.operators.asof import as_of_join
 from curricula.operators.edits import word_changes
-from curricula.operators.spelling import similar_names
+from curricula.operators.spelling import MAX_ERRORS, similar_names
 from curricula.plans import catalogue, courses, crawl
 from curricula.schemas import SITE_PAGES, TABLES
 from curricula.sources.tables import read_table
@@ -62,6 +62,42 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark):
     assert sorted(tuple(r) for r in got) == sorted(want) and len(want) > 30
 
 
+def test_similar_names_of_every_length(spark):
+    """Names without values, names that repeat, and names around the length from which they are looked up in another way."""
+    rng = random.Random(5)
+    pairs = []
+    for size in [*range(19), 60, 90]:
+        for _ in range(12):
+            name = other = "".join(rng.choices("abcdefgh klmnoprstuæøå用户", k=size))
+            for _ in range(rng.randint(1, 3)):
+                at = rng.randint(0, len(other))
+                other = other[:at] + rng.choice(["", "z", "課", " "]) + other[at + rng.randint(0, 1):]
+            pairs.append((len(pairs), name, other))
+    odd = [(None, "law"), (0, None), (None, None)]
+    left, right = ([(p[0], p[side]) for p in pairs] * 2 + odd for side in (1, 2))
+    got = similar_names(*(spark.createDataFrame(x, "u long, name string") for x in (left, right)), "u", "name").collect()
+    want = [(*p, distance(*p[1:])) for p in pairs if 0 < distance(*p[1:]) <= MAX_ERRORS]
+    assert sorted(tuple(r) for r in got) == want and len(want) > 100
+
+
+def test_rows_to_compare_names_do_not_grow_with_their_length(spark):
+    """Names that begin and end alike are told apart without comparing each pair."""
+    names = [f"introduction to {a}{b} in the digital age for all students" for a in ("law", "art", "plasma", "chemistry") for b in ("", " history", " and music")]
+    found = similar_names(*(spark.createDataFrame([(1, n + end) for n in names], "u long, name string") for end in ("", "s")), "u", "name")
+    assert sorted((r["name"], r["other"]) for r in found.collect()) == sorted((n, n + "s") for n in names)
+    plan, made = [found._jdf.queryExecution().executedPlan()], []
+    while plan:
+        node = plan.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Generate":
+            made.append(node.metrics().apply("numOutputRows").value())
+        plan += [node.children().apply(i) for i in range(node.children().size())]
+    assert len(made) == 2 and max(made) <= 40 * len(names)
+
+
 def test_word_changes_are_shortest_and_turn_old_into_new():
     rng = random.Random(3)
     for _ in range(300):
