study_order: drop words and texts that name no course before the joins

Symptom: study_order shuffled 295 MB for 0.02 GB of input, and 2728 CPU seconds per GB went into it.
Evidence: named_courses shuffled a row for every run of one to three words in a description, 18.2 million rows or 229 MB, though hardly any run begins a course name. All descriptions were shuffled once more to be searched.
Fix: both joins first drop, where they are read, the rows whose short hash no partner has. There are at most 2^19 short hashes (21 MB), however many courses there are. Descriptions that can name only their own course are not searched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1118 -> 274 s, shuffle 3.56 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 37 -> 6 s, peak JVM execution memory of a task 537 -> 70 MB; at 6 GB of input CPU 5522 -> 758 s, shuffle 21.08 -> 2.21 GB, spill 8.59 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 81 -> 13 s, peak JVM execution memory of a task 873 -> 120 MB; with hot keys, at 1 GB of input CPU 1148 -> 268 s, shuffle 3.56 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 36 -> 6 s, peak JVM execution memory of a task 537 -> 70 MB.

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from curricula.functions.text import collapse_spaces
 from curricula.operators.html import ship_package
+from curricula.session import shared_dir
 
 WORD = r"[\p{L}\p{N}]+"
 # Names are looked up by their first words, at most so many.
 FIRST_WORDS = 3
+# A table of all short hashes takes 21 MB, so every executor can have it at any number of courses.
+SHORT_HASHES = 2 ** 19
 
 
 def named_in(text: str, names: list[tuple[str, str]]) -> set[str]:
@@ -45,14 +48,25 @@ def _starts(words: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(sizes, lambda n: F.transform(places, lambda i: F.xxhash64(F.slice(words, i, n), n)))))
 
 
+def _possible(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """``rows`` without most of those whose key isn't in ``others``, so that a join on the key shuffles few of them.
+
+    Keys are compared by their short hashes, so no row that has a partner is lost.
+    """
+    short = F.pmod(F.xxhash64(*key), F.lit(SHORT_HASHES)).alias("short")
+    return rows.select("*", short).join(F.broadcast(others.select(short).distinct()), "short", "left_semi").drop("short")
+
+
 def named_courses(texts: DataFrame) -> DataFrame:
     """``university_id, course, other`` of each other course of the same university that a description names.
 
     ``texts`` has ``university_id, course, description``. Case and white-space runs don't matter.
     Names and descriptions meet by the hash of a name's first words, so the names stay
     distributed; only the few that may occur in a description are then searched for in it.
+    These few are written to the shared folder.
     """
     ship_package(texts.sparkSession)
+    shared_dir(texts.sparkSession)
     key = ["university_id", "course"]
     split = F.regexp_extract_all("name", F.lit(WORD), F.lit(0))
     names = (texts.select("university_id", F.col("course").alias("other"), F.lower(collapse_spaces(F.col("course"))).alias("name"))
@@ -61,13 +75,15 @@ def named_courses(texts: DataFrame) -> DataFrame:
     plain = texts.select(*key, F.lower(collapse_spaces(F.col("description"))).alias("text"))
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     starts = plain.withColumn("words", words).select(*key, F.explode(_starts(F.col("words"))).alias("start"))
-    likely = (starts.join(names, ["university_id", "start"]).groupBy(*key)
-              .agg(F.collect_set(F.struct("other", "name")).alias("names")))
+    # The hint keeps Spark from broadcasting the runs of words, which it takes for as small as the texts.
+    likely = (_possible(starts, names, "start").join(names.hint("merge"), ["university_id", "start"]).groupBy(*key)
+              .agg(F.collect_set(F.struct("other", "name")).alias("names"))
+              .where(F.exists("names", lambda n: n["other"] != F.col("course"))).checkpoint())
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [sorted(named_in(text, [(n["other"], n["name"]) for n in names]) - {course})
                      for course, text, names in zip(batch["course"], batch["text"], batch["names"])]
             yield batch[key].assign(others=found)
-    return (plain.join(likely, key).mapInPandas(search, "university_id bigint, course string, others array<string>")
+    return (_possible(plain, likely, *key).join(likely, key).mapInPandas(search, "university_id bigint, course string, others array<string>")
             .select(*key, F.explode("others").alias("other")))

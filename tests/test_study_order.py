@@ -3,6 +3,7 @@
 import random
 import re
 
+from curricula.operators import mentions
 from curricula.operators.dependencies import dependency_levels
 from curricula.plans import catalogue
 from curricula.schemas import TABLES
@@ -68,3 +69,20 @@ def test_study_order_of_random_texts(spark, scratch):
     levels = plain_levels(edges)
     got = {r["course"]: (r["builds_on"], r["level"], r["circle"]) for r in catalogue.study_order(spark, scratch).collect()}
     assert got == {n: (sorted(b for a, b in edges if a == n), *levels.get(n, (0, None))) for n in names}
+
+
+def test_named_courses_of_odd_rows(spark):
+    """Missing values name nothing; repeated courses are searched for each of their texts."""
+    rows = [(1, "law", "see art"), (1, "law", "see data law"), (1, "law", "see art"), (1, "art", None), (1, "data law", ""), (1, "self", "self, and self"),
+            (None, "art", "see law"), (None, "law", "see art"), (1, None, "see law"), (1, "", "see law"), (2, "music", "see law and art")]
+    found = mentions.named_courses(spark.createDataFrame(rows, "university_id long, course string, description string"))
+    assert {tuple(r) for r in found.collect()} == {(1, "law", "art"), (1, "law", "data law"), (1, "", "law")}
+    assert mentions.named_courses(spark.createDataFrame([], "university_id long, course string, description string")).isEmpty()
+
+
+def test_rows_without_a_partner_are_dropped_before_a_join(spark):
+    rows = spark.range(100_000).selectExpr("id", "id % 7 as a", "cast(id as string) as b")
+    others = rows.where("id % 500 = 0").select("a", "b")
+    kept = {r["id"] for r in mentions._possible(rows, others, "a", "b").collect()}
+    assert set(range(0, 100_000, 500)) <= kept and len(kept) < 1000
+    assert mentions._possible(rows, others.limit(0), "a", "b").isEmpty()
