@@ -41,11 +41,9 @@ def named_in(text: str, names: list[tuple[str, str]]) -> set[str]:
     return found
 
 
-def _starts(words: Column) -> Column:
-    """Hashes of all runs of one to ``FIRST_WORDS`` words."""
-    places = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)))
-    sizes = F.array(*[F.lit(n) for n in range(1, FIRST_WORDS + 1)])
-    return F.array_distinct(F.flatten(F.transform(sizes, lambda n: F.transform(places, lambda i: F.xxhash64(F.slice(words, i, n), n)))))
+def _starts(words: Column, place: Column) -> Column:
+    """Hashes of the runs of one to ``FIRST_WORDS`` words from a place on."""
+    return F.array(*[F.xxhash64(F.slice(words, place, n), F.lit(n)) for n in range(1, FIRST_WORDS + 1)])
 
 
 def _possible(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
@@ -73,8 +71,11 @@ def named_courses(texts: DataFrame) -> DataFrame:
              .withColumn("words", split).where(F.size("words") > 0)
              .select("university_id", "other", "name", F.xxhash64(F.slice("words", 1, FIRST_WORDS), F.least(F.size("words"), F.lit(FIRST_WORDS))).alias("start")))
     plain = texts.select(*key, F.lower(collapse_spaces(F.col("description"))).alias("text"))
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    starts = plain.withColumn("words", words).select(*key, F.explode(_starts(F.col("words"))).alias("start"))
+    # White space is in no word, so the words are taken from the description as it is.
+    words = F.regexp_extract_all(F.lower("description"), F.lit(WORD), F.lit(0))
+    places = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)))
+    starts = (texts.select(*key, words.alias("words")).select("*", F.explode(places).alias("place"))
+              .select(*key, F.explode(_starts(F.col("words"), F.col("place"))).alias("start")))
     # The hint keeps Spark from broadcasting the runs of words, which it takes for as small as the texts.
     likely = (_possible(starts, names, "start").join(names.hint("merge"), ["university_id", "start"]).groupBy(*key)
               .agg(F.collect_set(F.struct("other", "name")).alias("names"))

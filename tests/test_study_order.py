@@ -74,9 +74,9 @@ def test_study_order_of_random_texts(spark, scratch):
 def test_named_courses_of_odd_rows(spark):
     """Missing values name nothing; repeated courses are searched for each of their texts."""
     rows = [(1, "law", "see art"), (1, "law", "see data law"), (1, "law", "see art"), (1, "art", None), (1, "data law", ""), (1, "self", "self, and self"),
-            (None, "art", "see law"), (None, "law", "see art"), (1, None, "see law"), (1, "", "see law"), (2, "music", "see law and art")]
+            (None, "art", "see law"), (None, "law", "see art"), (1, None, "see law"), (1, "", "see law"), (1, "chess", "DATA\u2003\x1c law, data law"), (2, "music", "see law and art")]
     found = mentions.named_courses(spark.createDataFrame(rows, "university_id long, course string, description string"))
-    assert {tuple(r) for r in found.collect()} == {(1, "law", "art"), (1, "law", "data law"), (1, "", "law")}
+    assert {tuple(r) for r in found.collect()} == {(1, "law", "art"), (1, "law", "data law"), (1, "", "law"), (1, "chess", "data law")}
     assert mentions.named_courses(spark.createDataFrame([], "university_id long, course string, description string")).isEmpty()
 
 
